@@ -3,6 +3,8 @@
 from collections.abc import Callable
 
 from tollmark.jobs import extracts, incremental, loads, scheduled
+from tollmark.models import contracts, demand, misuse, recommendations, segments
+from tollmark.models import orders as order_models
 from tollmark.plans.billing import audits as billing_audits
 from tollmark.plans.billing import billable, retention, statuses
 from tollmark.plans.estimates import audiences
@@ -117,7 +119,16 @@ STREAMS = _by_name(
     order_streams.stream_order_progress,
 )
 
-MODELS = _by_name()
+MODELS = _by_name(
+    order_models.activation_propensity,
+    order_models.delivery_time_estimate,
+    contracts.contract_churn_risk,
+    contracts.replacement_risk,
+    demand.merchant_demand_forecast,
+    segments.usage_segments,
+    recommendations.merchant_recommendations,
+    misuse.tag_misuse_scores,
+)
 
 QUERIES = REPORTS | ESTIMATES | JOBS | STREAMS | MODELS
 
