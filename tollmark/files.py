@@ -22,6 +22,10 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def size(self, name: str) -> int:
+        """The length of a file in bytes."""
+        return self._system.getFileStatus(self._child(name)).getLen()
+
     def make_folder(self, name: str) -> None:
         """Create a subfolder and its parents."""
         self._system.mkdirs(self._child(name))

@@ -14,8 +14,8 @@ from tollmark.functions.money import TOTAL, total
 from tollmark.plans.billing.billable import PERIOD
 from tollmark.plans.ledger.charges import read_charges
 from tollmark.plans.parking.stays import first_entries
-from tollmark.plans.replacements.billing import replacement_billing
-from tollmark.plans.replacements.orders import billing_month
+from tollmark.plans.replacements.billing import price
+from tollmark.plans.replacements.orders import BillingRun
 from tollmark.settings import BANK_OFFER, RUN_DATE, Offer
 from tollmark.sinks.tables import PartitionedTable
 from tollmark.sources import SCHEMAS, Source, read_table
@@ -56,10 +56,11 @@ def replacement_history_refresh(
     history = PartitionedTable(spark, output_folder(spark, folder, name), SCHEMAS[name], PERIOD)
     if history.is_new():
         history.replace(read_table(spark, source, name))
-    period = billing_month(run_date)
+    run = BillingRun(spark, source, run_date, offer)
+    period = {"year": run.month.year, "month": run.month.month}
     with working_data():
-        report = replacement_billing(spark, source, run_date=run_date, offer=offer, history=history.read())
-        history.replace(report.select(*SCHEMAS[name].names).distinct(), also=[(period.year, period.month)])
+        bookings = price(run, history.read()).withColumns({part: F.lit(value) for part, value in period.items()})
+        history.replace(bookings.select(*SCHEMAS[name].names).distinct(), also=[tuple(period.values())])
     return history.read()
 
 

@@ -47,7 +47,8 @@ def with_running(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
     )
-    scanned = sliced.withColumns(
+    # Hashing would put several slices in one task and leave other tasks idle.
+    scanned = sliced.repartitionById(max(1, len(sliced.inputFiles())), "_slice").withColumns(
         {"_key": key} | {name: aggregate(value).over(in_slice) for name, (aggregate, value) in totals.items()}
     )
     merged = [

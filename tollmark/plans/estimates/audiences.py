@@ -46,7 +46,7 @@ def rolling_reach(daily_sketches: DataFrame) -> DataFrame:
     """The reach of the windows that end on each day for which there is a sketch."""
     age = F.col("age")
     reach = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("sketch")), True)).alias(f"active_{days}d")
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("sketch")))).alias(f"active_{days}d")
         for days in _REACH_DAYS
     ]
     return (

@@ -58,17 +58,18 @@ def late_posting_profile(spark: SparkSession, source: Source) -> DataFrame:
     stays = (
         known_stays(spark, source)
         .where(F.col("entered_at").isNotNull())
-        .select("transaction_id", "merchant_id", "group_id", "entered_at")
-        .distinct()
+        .groupBy("transaction_id", "group_id", day_of("entered_at").alias("entered_on"))
+        .agg(F.count_distinct("merchant_id", "entered_at").alias("stays"))
     )
+    in_later_month = F.when(month_diff("entered_on", "posted_at") > 0, F.col("stays")).otherwise(0)
     lags = (
         stays.join(read_charges(spark, source, F.col("posted_at").isNotNull()), "transaction_id")
         .groupBy(
             "group_id",
-            month_of("entered_at").alias("entry_month"),
-            F.datediff(day_of("posted_at"), day_of("entered_at")).alias("days"),
+            month_of("entered_on").alias("entry_month"),
+            F.datediff(day_of("posted_at"), "entered_on").alias("days"),
         )
-        .agg(F.count("*").alias("stays"), F.count_if(month_of("posted_at") > month_of("entered_at")).alias("later"))
+        .agg(F.sum("stays").alias("stays"), F.sum(in_later_month).alias("later"))
     )
     return exact_percentiles(
         lags,

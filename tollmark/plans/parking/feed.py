@@ -1,58 +1,47 @@
 """The feed that shows an operator its settled stays beside the requests of its gates."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollmark.functions.dates import day_of
-from tollmark.operators.joins import skew_join
-from tollmark.plans.parking.stays import group_merchants
+from tollmark.operators.joins import skew_join, stack
+from tollmark.plans.ledger.charges import read_charges
+from tollmark.plans.parking.stays import group_merchants, with_places
 from tollmark.settings import MALL_GROUP_ID, REPORTING_START
 from tollmark.sources import Source, read_table
+from tollmark.sources.schemas import DATE, LONG, MONEY, TEXT, record
 
-_COLUMNS = ["day", "transaction_id", "amount", "subscription_id"]
+FEED_SCHEMA = record(day=DATE, transaction_id=LONG, amount=MONEY, subscription_id=LONG, source=TEXT)
 
 
 def parking_feed(
     spark: SparkSession, source: Source, *, group_id: int = MALL_GROUP_ID, since: date = REPORTING_START
 ) -> DataFrame:
-    """One group's settled stays and authorization requests, each labelled with its source.
-
-    A settled stay needs a known subscription. A request does not, since the gate may have been refused.
-    """
-    return assemble_feed(
-        stays=read_table(spark, source, "parking_stays"),
-        transactions=read_table(spark, source, "tag_transactions"),
-        requests=read_table(spark, source, "auth_requests"),
-        merchants=group_merchants(spark, source, group_id),
+    """One group's settled stays and authorization requests, each once and labelled with its source."""
+    merchants = group_merchants(spark, source, group_id)
+    stays = entries_at(read_table(spark, source, "parking_stays"), merchants, since)
+    return feed_rows(
+        settled=with_places(read_charges(spark, source), stays, "day"),
+        requested=entries_at(read_table(spark, source, "auth_requests"), merchants, since),
         subscriptions=read_table(spark, source, "subscriptions"),
-        since=since,
-        once=lambda rows, keys: rows.dropDuplicates(keys),
     )
 
 
-def assemble_feed(
-    *,
-    stays: DataFrame,
-    transactions: DataFrame,
-    requests: DataFrame,
-    merchants: DataFrame,
-    subscriptions: DataFrame,
-    since: date,
-    once: Callable[[DataFrame, list[str]], DataFrame],
-) -> DataFrame:
-    """The feed from tables or streams alike. ``once`` keeps one of the rows that agree on the given columns."""
-
-    def entries(rows: DataFrame) -> DataFrame:
-        recent = rows.where(F.col("entered_at") >= since).withColumn("day", day_of("entered_at"))
-        return skew_join(recent, merchants, ["merchant_id"], "left_semi")
-
-    stay_days = once(entries(stays).select("transaction_id", "day"), ["transaction_id", "day"])
-    charged = once(transactions.drop("posted_at"), ["transaction_id"]).join(stay_days, "transaction_id")
-    settled = skew_join(charged, subscriptions, ["subscription_id"], "left_semi")
-    requested = once(entries(requests).select(*_COLUMNS), _COLUMNS)
-    return settled.select(*_COLUMNS, F.lit("transaction").alias("source")).unionByName(
-        requested.withColumn("source", F.lit("authorization"))
+def entries_at(rows: DataFrame, merchants: DataFrame, since: date) -> DataFrame:
+    """The stays or requests that entered one of the merchants from ``since`` on, with their ``day``."""
+    recent = rows.where(F.col("entered_at") >= since).withColumn("day", day_of("entered_at"))
+    return skew_join(recent, merchants, ["merchant_id"], "left_semi")
+
+
+def feed_rows(*, settled: DataFrame, requested: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Distinct settled stays and any requests as rows of the feed.
+
+    A settled stay needs a known subscription. A request does not, since the gate may have been refused.
+    """
+    known = skew_join(settled, subscriptions, ["subscription_id"], "left_semi")
+    return stack(
+        known.withColumn("source", F.lit("transaction")).select(*FEED_SCHEMA.names),
+        requested.withColumn("source", F.lit("authorization")).select(*FEED_SCHEMA.names).distinct(),
     )

@@ -5,42 +5,26 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollmark.functions.dates import day_of, in_period, moment
+from tollmark.functions.dates import in_period, moment
 from tollmark.functions.rules import first_match
 from tollmark.operators.asof import asof_join
 from tollmark.operators.joins import keep_matching, skew_join
-from tollmark.plans.replacements.eligibility import replacement_eligibility
-from tollmark.plans.replacements.orders import billing_month
-from tollmark.plans.subscriptions.activations import individual_activations
+from tollmark.plans.replacements.eligibility import assess
+from tollmark.plans.replacements.orders import BillingRun
 from tollmark.settings import BANK_OFFER, REPEAT, RUN_DATE, RUN_TIME, SPONSORED, Offer
 from tollmark.sources import Source, read_table
 from tollmark.workspace import materialize
 
 
 def replacement_fees(
-    spark: SparkSession,
-    source: Source,
-    *,
-    run_date: date = RUN_DATE,
-    offer: Offer = BANK_OFFER,
-    history: DataFrame | None = None,
+    spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, offer: Offer = BANK_OFFER
 ) -> DataFrame:
     """The month's replacements with their outcome and fee: the offer's fee, 0 for a repeat, null if ineligible.
 
     Whatever an earlier run booked for the billing month is ignored, so the month can be run any number of
-    times. An order that was also booked in another period carries that verdict as well. ``history`` takes the
-    place of the source's replacement history.
+    times. An order that was also booked in another period carries that verdict as well.
     """
-    if history is None:
-        history = read_table(spark, source, "replacement_history")
-    eligibility = replacement_eligibility(spark, source, run_date=run_date, offer=offer)
-    current = materialize(eligibility.drop("channel", "activation_date", "offer", "is_billable").distinct())
-    booked = history.where(~in_period(billing_month(run_date)) & F.col("outcome").isNotNull()).select(
-        "order_number", "order_date", "root_subscription_id", F.col("outcome").alias("reason")
-    )
-    pool = booked.unionByName(current.select(*booked.columns))
-    verdicts = _verdicts(keep_matching(pool, current, ["order_number"]), pool, offer)
-    return skew_join(current, verdicts, ["order_number"])
+    return price(BillingRun(spark, source, run_date, offer), read_table(spark, source, "replacement_history"))
 
 
 def replacement_billing(
@@ -50,28 +34,18 @@ def replacement_billing(
     run_date: date = RUN_DATE,
     run_time: time = RUN_TIME,
     offer: Offer = BANK_OFFER,
-    history: DataFrame | None = None,
 ) -> DataFrame:
     """The monthly statement of tag replacements for the sponsor, with old and new tag, outcome and fee.
 
     ``offer`` holds the offer's id, its fee and its look-back months. The stored history is only read.
     """
-    activations = individual_activations(spark, source, run_date)
-    old_tags = activations.select(
-        F.col("subscription_id").alias("replaced_subscription_id"), F.col("tag_id").alias("old_tag_id")
-    )
-    new_tags = activations.select(
-        F.col("subscription_id").alias("new_subscription_id"),
-        F.col("tag_id").alias("new_tag_id"),
-        day_of("activated_at").alias("activation_date"),
-    )
-    lines = replacement_fees(spark, source, run_date=run_date, offer=offer, history=history)
-    lines = skew_join(lines, old_tags.distinct(), ["replaced_subscription_id"], "left")
-    lines = skew_join(lines, new_tags.distinct(), ["new_subscription_id"], "left")
-    period = billing_month(run_date)
+    run = BillingRun(spark, source, run_date, offer)
+    lines = price(run, read_table(spark, source, "replacement_history"))
+    lines = skew_join(lines, run.old_tags(), ["replaced_subscription_id"], "left")
+    lines = skew_join(lines, run.new_tags(), ["new_subscription_id"], "left")
     return lines.select(
-        F.lit(period.year).alias("year"),
-        F.lit(period.month).alias("month"),
+        F.lit(run.month.year).alias("year"),
+        F.lit(run.month.month).alias("month"),
         "card_bin",
         "old_tag_id",
         "order_date",
@@ -87,6 +61,31 @@ def replacement_billing(
     ).distinct()
 
 
+def price(run: BillingRun, history: DataFrame) -> DataFrame:
+    """The run's orders judged against each other and against what ``history`` has booked in other periods."""
+    current = materialize(
+        assess(run)
+        .select(
+            "order_number",
+            "order_date",
+            "is_free",
+            "replaced_subscription_id",
+            "new_subscription_id",
+            "origin",
+            "root_subscription_id",
+            "card_bin",
+            "reason",
+        )
+        .distinct()
+    )
+    booked = history.where(~in_period(run.month) & F.col("outcome").isNotNull()).select(
+        "order_number", "order_date", "root_subscription_id", F.col("outcome").alias("reason")
+    )
+    pool = booked.unionByName(current.select(*booked.columns))
+    verdicts = _verdicts(keep_matching(pool, current, ["order_number"]), pool, run.offer)
+    return skew_join(current, verdicts, ["order_number"])
+
+
 def _verdicts(orders: DataFrame, pool: DataFrame, offer: Offer) -> DataFrame:
     """An eligible order is a repeat unless it has the lowest number of its contract since the look-back began."""
     is_eligible = F.col("reason") == SPONSORED

@@ -5,89 +5,93 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tollmark.functions.dates import day_of, first_midnight
+from tollmark.functions.dates import first_midnight
 from tollmark.functions.rules import first_match
 from tollmark.operators.joins import flag_matching, keep_matching, skew_join, stack
-from tollmark.plans.replacements.orders import billing_month, replacement_orders
-from tollmark.plans.replacements.origin import contract_origins, inherit_origin
-from tollmark.plans.subscriptions.activations import individual_activations
-from tollmark.plans.subscriptions.cards import approved_tokens, customer_documents, offer_bins, stored_cards
+from tollmark.plans.replacements.orders import BillingRun
+from tollmark.plans.replacements.origin import inherit_origin
+from tollmark.plans.subscriptions.cards import approved_tokens, offer_bins, stored_cards
 from tollmark.settings import BANK_OFFER, RUN_DATE, SPONSORED, Offer
 from tollmark.sources import Source, read_table
 
+_ORDER_COLUMNS = ["order_number", "order_date", "channel", "is_free", "replaced_subscription_id", "new_subscription_id"]
+
 
 def card_at_order(
     spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, offer: Offer = BANK_OFFER
 ) -> DataFrame:
     """The BIN of the card that was on file when the day of each of the month's replacement orders began."""
-    return _cards_on_file(spark, source, replacement_orders(spark, source, run_date=run_date, offer=offer), run_date)
+    return _cards_on_file(BillingRun(spark, source, run_date, offer))
 
 
 def replacement_eligibility(
     spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, offer: Offer = BANK_OFFER
 ) -> DataFrame:
-    """Each of the month's replacements with the first reason against billing it, or ``OK``.
+    """Each of the month's replacements with the first reason against billing it, or ``OK``."""
+    run = BillingRun(spark, source, run_date, offer)
+    started = run.new_tags().drop("new_tag_id").distinct()
+    return skew_join(assess(run), started, ["new_subscription_id"], "left").select(
+        *_ORDER_COLUMNS,
+        "activation_date",
+        "origin",
+        "root_subscription_id",
+        "card_bin",
+        F.when(F.col("in_offer"), "added").otherwise("removed").alias("offer"),
+        (F.col("reason") == SPONSORED).cast("int").alias("is_billable"),
+        "reason",
+    )
+
 
-    The contract and its origin are those of the subscription that the order says it replaces.
+def assess(run: BillingRun) -> DataFrame:
+    """The run's orders with their contract, origin, card and ``reason``.
+
+    The contract is that of the subscription which the order says it replaces.
     """
-    orders = replacement_orders(spark, source, run_date=run_date, offer=offer)
-    activations = individual_activations(spark, source, run_date)
-    contracts = activations.select(F.col("subscription_id").alias("replaced_subscription_id"), "root_subscription_id")
-    replaced = inherit_origin(contracts.distinct(), contract_origins(spark, source, run_date, offer))
-    started = activations.select(
-        F.col("subscription_id").alias("new_subscription_id"), day_of("activated_at").alias("activation_date")
+    replaced = run.subscriptions.select(
+        F.col("subscription_id").alias("replaced_subscription_id"), "root_subscription_id"
     )
+    chains = keep_matching(run.activations, replaced, ["root_subscription_id"])
+    contracts = inherit_origin(replaced.distinct(), chains, run.campaign_orders, run.offer)
 
-    own = ["order_number", "order_date", "channel", "is_free", "replaced_subscription_id", "new_subscription_id"]
-    facts = skew_join(orders.select(*own).distinct(), replaced, ["replaced_subscription_id"], "left")
-    facts = skew_join(facts, started.distinct(), ["new_subscription_id"], "left")
-    facts = skew_join(facts, _cards_on_file(spark, source, orders, run_date), ["order_number"], "left")
-    facts = flag_matching(facts, offer_bins(spark, source, offer), ["card_bin"], "in_offer")
-
+    facts = skew_join(run.orders.select(*_ORDER_COLUMNS).distinct(), contracts, ["replaced_subscription_id"], "left")
+    facts = skew_join(facts, _cards_on_file(run), ["order_number"], "left")
+    facts = flag_matching(facts, offer_bins(run.spark, run.source, run.offer), ["card_bin"], "in_offer")
     reason = first_match(
-        (F.col("channel").contains(offer.support_channel), "support"),
+        (F.col("channel").contains(run.offer.support_channel), "support"),
         (F.col("is_free") == 0, "customer_paid"),
         (F.col("replaced_subscription_id").isNull(), "no_replaced_subscription"),
         (~F.col("in_offer"), "invalid_card"),
         default=SPONSORED,
     )
-    return facts.select(
-        *own,
-        "activation_date",
-        "origin",
-        "root_subscription_id",
-        "card_bin",
-        F.when(F.col("in_offer"), "added").otherwise("removed").alias("offer"),
-        (reason == SPONSORED).cast("int").alias("is_billable"),
-        reason.alias("reason"),
-    )
+    return facts.withColumn("reason", reason)
 
 
-def _cards_on_file(spark: SparkSession, source: Source, orders: DataFrame, run_date: date) -> DataFrame:
+def _cards_on_file(run: BillingRun) -> DataFrame:
     """The distinct BINs per order: of the newest token of its buyers, or else of their newest stored card.
 
     A document leads to all its customers, and those to the tokens of all their documents. Only the best card
     per day is handed back along each of these links, with everything before the month counted on its first
-    day. A link thus carries at most 31 rows, however many customers share a document.
+    day. A link thus carries about 30 rows at most, however many customers share a document.
     """
-    links = customer_documents(spark, source, run_date)
+    links = run.activations.select("customer_id", "document").dropna()
+    buyers = keep_matching(links, run.orders, ["document"]).distinct()
+    holdings = keep_matching(links, buyers, ["customer_id"]).distinct()
     cards = (
-        read_table(spark, source, "payment_cards")
-        .where(F.col("registered_at") < run_date)
-        .withColumn("on_file_from", F.greatest(first_midnight("registered_at"), F.lit(billing_month(run_date))))
+        read_table(run.spark, run.source, "payment_cards")
+        .where(F.col("registered_at") < run.run_date)
+        .withColumn("on_file_from", F.greatest(first_midnight("registered_at"), F.lit(run.month)))
         .withColumn("card", F.struct((F.col("card_source") == "token").alias("is_token"), "card_id", "card_bin"))
     )
+    tokens = keep_matching(approved_tokens(cards), holdings, ["document"])
+    stored = keep_matching(stored_cards(cards), buyers, ["customer_id"])
 
     def best_by_day(rows: DataFrame, owner: str) -> DataFrame:
         return rows.groupBy(owner, "on_file_from").agg(F.max("card").alias("card"))
 
-    buyers = orders.groupBy("order_number", "document").agg(F.max("order_date").alias("order_date"))
-    tokens = skew_join(links, best_by_day(approved_tokens(cards), "document"), ["document"])
-    of_customers = best_by_day(stack(tokens, stored_cards(cards)), "customer_id")
-    buyer_links = keep_matching(links, buyers, ["document"])
-    of_documents = best_by_day(skew_join(buyer_links, of_customers, ["customer_id"]), "document")
+    of_customers = stack(skew_join(holdings, best_by_day(tokens, "document"), ["document"]), stored)
+    of_documents = skew_join(buyers, best_by_day(of_customers, "customer_id"), ["customer_id"])
     return (
-        skew_join(buyers, of_documents, ["document"])
+        skew_join(run.orders, best_by_day(of_documents, "document"), ["document"])
         .where(F.col("on_file_from") <= F.col("order_date"))
         .groupBy("order_number", "document")
         .agg(F.max("card").alias("card"))

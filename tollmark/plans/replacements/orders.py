@@ -1,6 +1,8 @@
 """From raw orders to the billing month's replacements."""
 
+from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from tollmark.functions.dates import day_before, day_of, month_start
 from tollmark.functions.money import from_cents
 from tollmark.functions.rules import is_true
 from tollmark.functions.text import contains_any_case, tag_or_unknown
-from tollmark.operators.joins import skew_join
+from tollmark.operators.joins import keep_matching, skew_join
 from tollmark.operators.ranking import keep_top_value
 from tollmark.plans.orders.fields import order_document
 from tollmark.plans.orders.logistics import with_code
@@ -20,30 +22,79 @@ from tollmark.sources import Source, read_table
 from tollmark.workspace import materialize
 
 
-def billing_month(run_date: date) -> date:
-    """The first day of the month that a run bills. A run on the 1st closes the month before."""
-    return month_start(day_before(run_date))
+@dataclass(frozen=True)
+class BillingRun:
+    """One run of replacement billing, with what its stages share.
 
+    The month's replacements are a small part of the sources. They are computed once, and each stage narrows
+    the large tables to them before it does anything else.
+    """
 
-def campaign_orders(spark: SparkSession, source: Source, run_date: date, offer: Offer) -> DataFrame:
-    """The offer's approved orders. Campaigns other than the lifetime and financing ones become migrated."""
-    campaign = F.col("campaign_code")
-    is_current = campaign.contains(offer.lifetime_campaign) | campaign.contains(offer.financing_campaign)
-    return (
-        read_table(spark, source, "tag_orders")
-        .where((F.col("status") == APPROVED) & (F.col("ordered_at") < run_date))
-        .where(contains_any_case(campaign, offer.intake_campaign))
-        .withColumn("campaign_code", F.when(is_current, campaign).otherwise(MIGRATED))
-    )
+    spark: SparkSession
+    source: Source
+    run_date: date
+    offer: Offer
+
+    @property
+    def month(self) -> date:
+        """The first day of the month that is billed. A run on the 1st closes the month before."""
+        return month_start(day_before(self.run_date))
+
+    @cached_property
+    def activations(self) -> DataFrame:
+        """The private customers' activations before the run date."""
+        return individual_activations(self.spark, self.source, self.run_date)
+
+    @cached_property
+    def campaign_orders(self) -> DataFrame:
+        """The offer's approved orders. Campaigns other than the lifetime and financing ones become migrated."""
+        campaign = F.col("campaign_code")
+        is_current = campaign.contains(self.offer.lifetime_campaign) | campaign.contains(self.offer.financing_campaign)
+        return (
+            read_table(self.spark, self.source, "tag_orders")
+            .where((F.col("status") == APPROVED) & (F.col("ordered_at") < self.run_date))
+            .where(contains_any_case(campaign, self.offer.intake_campaign))
+            .withColumn("campaign_code", F.when(is_current, campaign).otherwise(MIGRATED))
+        )
+
+    @cached_property
+    def parcels(self) -> DataFrame:
+        """The parcels from the systems through which replacements are ordered."""
+        parcels = read_table(self.spark, self.source, "order_shipments")
+        return parcels.where(F.col("origin_id").isin(*self.offer.replacement_origins))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """The month's replacement orders, as ``replacement_orders`` returns them."""
+        return materialize(_replacements(self, prefer_activated=False))
+
+    @cached_property
+    def subscriptions(self) -> DataFrame:
+        """Contract, tag and activation date of the subscriptions that those orders replace or begin."""
+        named = F.explode(F.array("replaced_subscription_id", "new_subscription_id")).alias("subscription_id")
+        facts = self.activations.select(
+            "subscription_id", "root_subscription_id", "tag_id", day_of("activated_at").alias("activation_date")
+        )
+        return materialize(keep_matching(facts, self.orders.select(named), ["subscription_id"]).distinct())
+
+    def old_tags(self) -> DataFrame:
+        """The distinct tags per ``replaced_subscription_id``."""
+        tags = self.subscriptions.select("subscription_id", "tag_id").distinct()
+        return tags.toDF("replaced_subscription_id", "old_tag_id")
+
+    def new_tags(self) -> DataFrame:
+        """The distinct tags and activation dates per ``new_subscription_id``."""
+        tags = self.subscriptions.select("subscription_id", "tag_id", "activation_date").distinct()
+        return tags.toDF("new_subscription_id", "new_tag_id", "activation_date")
 
 
 def approved_orders(
     spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, offer: Offer = BANK_OFFER
 ) -> DataFrame:
     """The offer's approved orders with cleaned fields, once per tag and hand-off to logistics."""
-    tags = _order_tags(campaign_orders(spark, source, run_date, offer))
-    hand_offs = _parcels(spark, source, offer).select("order_number", "integration_id", "origin_id").distinct()
-    return skew_join(tags, hand_offs, ["order_number"], "left").drop("integration_id")
+    run = BillingRun(spark, source, run_date, offer)
+    hand_offs = run.parcels.select("order_number", "integration_id", "origin_id").distinct()
+    return skew_join(_order_tags(run.campaign_orders), hand_offs, ["order_number"], "left").drop("integration_id")
 
 
 def replacement_orders(
@@ -56,18 +107,22 @@ def replacement_orders(
 ) -> DataFrame:
     """The billing month's replacement orders, each reduced to one tag and linked to the subscription it began.
 
-    Resellers' orders are left out. Among an order's tags, one that has replaced nothing yet is shown first, as
-    in the statements that the sponsor has received so far; ``prefer_activated`` turns that around.
+    Resellers' orders are left out. Among an order's tags, billing goes by one that has replaced nothing yet if
+    there is any; ``prefer_activated`` turns that around.
     """
-    orders = campaign_orders(spark, source, run_date, offer).where(
-        (F.col("ordered_at") >= billing_month(run_date))
+    return _replacements(BillingRun(spark, source, run_date, offer), prefer_activated)
+
+
+def _replacements(run: BillingRun, prefer_activated: bool) -> DataFrame:
+    orders = run.campaign_orders.where(
+        (F.col("ordered_at") >= run.month)
         & (F.col("campaign_code") != MIGRATED)
         & F.col("sale.is_replacement")
-        & ~contains_any_case("channel", offer.reseller_channel)
+        & ~contains_any_case("channel", run.offer.reseller_channel)
     )
-    origins = _parcels(spark, source, offer).select("order_number", "origin_id").distinct()
+    origins = keep_matching(run.parcels, orders, ["order_number"]).select("order_number", "origin_id").distinct()
     tags = _order_tags(orders)
-    linked = with_started_subscription(with_code(tags), individual_activations(spark, source, run_date))
+    linked = with_started_subscription(with_code(tags), run.activations.where(F.col("activated_at") >= run.month))
     candidates = skew_join(linked, origins, ["order_number"]).select(
         *tags.columns,
         "origin_id",
@@ -94,7 +149,3 @@ def _order_tags(orders: DataFrame) -> DataFrame:
         "replacement_fee",
         F.when(F.col("sale").isNotNull(), is_true("sale.is_replacement").cast("int")).alias("is_replacement"),
     )
-
-
-def _parcels(spark: SparkSession, source: Source, offer: Offer) -> DataFrame:
-    return read_table(spark, source, "order_shipments").where(F.col("origin_id").isin(*offer.replacement_origins))

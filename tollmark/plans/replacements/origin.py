@@ -8,46 +8,45 @@ from pyspark.sql import functions as F
 from tollmark.functions.text import contains_any_case
 from tollmark.operators.joins import skew_join
 from tollmark.plans.orders.logistics import with_code
-from tollmark.plans.replacements.orders import campaign_orders
-from tollmark.plans.subscriptions.activations import individual_activations
+from tollmark.plans.replacements.orders import BillingRun
 from tollmark.settings import BANK_OFFER, LANDING_PAGE, MIGRATED, RUN_DATE, Offer
 from tollmark.sources import Source
 
+_CONTRACT = "root_subscription_id"
+
 
 def subscription_origin(
     spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, offer: Offer = BANK_OFFER
 ) -> DataFrame:
     """Every private subscription attributed to the landing page or to migration, like its contract."""
-    subscriptions = individual_activations(spark, source, run_date).select(
-        "subscription_id", "root_subscription_id", "customer_id", "document"
-    )
-    return inherit_origin(subscriptions.distinct(), contract_origins(spark, source, run_date, offer))
+    run = BillingRun(spark, source, run_date, offer)
+    subscriptions = run.activations.select("subscription_id", _CONTRACT, "customer_id", "document").distinct()
+    return inherit_origin(subscriptions, run.activations, run.campaign_orders, offer)
 
 
-def contract_origins(spark: SparkSession, source: Source, run_date: date, offer: Offer) -> DataFrame:
-    """The distinct origins of each contract, going by the campaigns of its first tag.
+def inherit_origin(rows: DataFrame, activations: DataFrame, orders: DataFrame, offer: Offer) -> DataFrame:
+    """Each row once per ``origin`` of its contract, which follows from the campaigns of the first tag.
 
     Those are the campaigns of the orders for the tag or, if it was never ordered, the one-off campaigns that
-    handed it out. A tag that was ordered under both kinds of campaign gives its contract both origins.
+    handed it out. They can disagree and give a contract both origins. Without any, it counts as migrated.
     """
 
-    def origin_of(campaign: Column | str) -> Column:
+    def origin_of(campaign: str) -> Column:
         return F.when(contains_any_case(campaign, offer.landing_page_campaign), LANDING_PAGE).otherwise(MIGRATED)
 
-    ordered_tags = campaign_orders(spark, source, run_date, offer).withColumn("nfc_code", F.explode("web_tags"))
-    ordered = with_code(ordered_tags).select("code", origin_of("campaign_code").alias("ordered_as")).distinct()
-    roots = individual_activations(spark, source, run_date).where(F.col("parent_subscription_id").isNull())
+    ordered_tags = with_code(orders.withColumn("nfc_code", F.explode("web_tags")))
+    ordered = ordered_tags.select("code", origin_of("campaign_code").alias("ordered_as")).distinct()
     one_off = F.filter("tag_campaigns", lambda campaign: contains_any_case(campaign, offer.one_off_campaign))
-    first_tags = with_code(roots).select("root_subscription_id", "code", F.explode_outer(one_off).alias("handed_out"))
-    return (
+    first_tags = (
+        with_code(activations)
+        .where(F.col("parent_subscription_id").isNull())
+        .select(_CONTRACT, "code", F.explode_outer(one_off).alias("handed_out"))
+    )
+    origins = (
         skew_join(first_tags, ordered, ["code"], "left")
-        .select("root_subscription_id", F.coalesce("ordered_as", origin_of("handed_out")).alias("origin"))
+        .select(_CONTRACT, F.coalesce("ordered_as", origin_of("handed_out")).alias("origin"))
         .distinct()
     )
-
-
-def inherit_origin(subscriptions: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each row once per origin of its contract; as migrated if the contract's first tag is not known."""
-    return skew_join(subscriptions, origins, ["root_subscription_id"], "left").select(
-        *subscriptions.columns, F.coalesce("origin", F.lit(MIGRATED)).alias("origin")
+    return skew_join(rows, origins, [_CONTRACT], "left").select(
+        *rows.columns, F.coalesce("origin", F.lit(MIGRATED)).alias("origin")
     )

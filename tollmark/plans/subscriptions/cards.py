@@ -45,17 +45,12 @@ def offer_bins(spark: SparkSession, source: Source, offer: Offer) -> DataFrame:
     )
 
 
-def customer_documents(spark: SparkSession, source: Source, run_date: date) -> DataFrame:
-    """The distinct pairs of private customer and document; the document can be null."""
-    activations = individual_activations(spark, source, run_date).where(F.col("customer_id").isNotNull())
-    return activations.select("customer_id", "document").distinct()
-
-
 def card_offer_coverage(
     spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, offer: Offer = BANK_OFFER
 ) -> DataFrame:
     """Each private customer's current card, and whether it qualifies for the offer."""
-    links = customer_documents(spark, source, run_date)
+    activations = individual_activations(spark, source, run_date).where(F.col("customer_id").isNotNull())
+    links = activations.select("customer_id", "document")
     cards = (
         read_table(spark, source, "payment_cards")
         .where(F.col("registered_at") < run_date)

@@ -9,11 +9,13 @@ from tollmark.functions.dates import hour_of
 from tollmark.functions.money import total
 from tollmark.functions.rules import first_match
 from tollmark.operators.joins import stack
-from tollmark.plans.parking.feed import assemble_feed
+from tollmark.plans.parking.feed import FEED_SCHEMA, entries_at, feed_rows
 from tollmark.plans.parking.stays import group_merchants
 from tollmark.settings import MALL_GROUP_ID, REPORTING_START
+from tollmark.sinks.tables import KeyedTable
 from tollmark.sources import Source, read_table
 from tollmark.streaming.runner import CATCH_UP, Pace, StreamJob, first_arrivals
+from tollmark.workspace import materialize
 
 
 def stream_parking_feed(
@@ -25,18 +27,35 @@ def stream_parking_feed(
     folder: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """A group's feed of settled stays and requests, extended as rows arrive. A stay waits for its charge."""
+    """A group's feed of settled stays and requests, extended as rows arrive.
+
+    A stay and its charge meet in one state row per transaction, whichever comes first. That needs a third of
+    the state of two deduplicated streams in a join, and combines re-deliveries before the shuffle.
+    """
     job = StreamJob(spark, source, "parking_feed", folder, pace)
-    feed = assemble_feed(
-        stays=job.read("parking_stays"),
-        transactions=job.read("tag_transactions"),
-        requests=job.read("auth_requests"),
-        merchants=group_merchants(spark, source, group_id),
-        subscriptions=read_table(spark, source, "subscriptions"),
-        since=since,
-        once=first_arrivals,
+    feed = KeyedTable(spark, job.table_path, FEED_SCHEMA, FEED_SCHEMA.names)
+    merchants = group_merchants(spark, source, group_id)
+    stays = entries_at(job.read("parking_stays"), merchants, since).select("transaction_id", "day")
+    settled = (
+        stack(stays, job.read("tag_transactions").drop("posted_at"))
+        .groupBy("transaction_id")
+        .agg(F.collect_set("day").alias("days"), *[F.min(name).alias(name) for name in ("amount", "subscription_id")])
+        .select(F.explode("days").alias("day"), "transaction_id", "amount", "subscription_id")
     )
-    return job.append(feed)
+    requested = entries_at(job.read("auth_requests"), merchants, since).select(*settled.columns)
+
+    def append_new(arrived: DataFrame, batch: str) -> None:
+        entries = materialize(arrived)
+        rows = feed_rows(
+            settled=entries.where("is_settled"),
+            requested=entries.where("NOT is_settled"),
+            subscriptions=read_table(spark, source, "subscriptions"),
+        )
+        days = [day for (day,) in entries.select("day").distinct().collect()]
+        feed.upsert(rows.subtract(feed.read().where(F.col("day").isin(days))), batch=batch)
+
+    entries = stack(settled.withColumn("is_settled", F.lit(True)), requested.withColumn("is_settled", F.lit(False)))
+    return job.maintain(feed, entries, append_new)
 
 
 def stream_merchant_hourly(

@@ -41,11 +41,6 @@ class StreamJob:
         """A source table as a stream."""
         return read_stream(self._spark, self._source, table, self._pace.files_per_batch)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Append a stream of final rows to the job's table, exactly once, and return the table."""
-        self._run(rows.writeStream.format("parquet").option("path", self.table_path))
-        return self._spark.read.schema(rows.schema).parquet(self.table_path)
-
     def upsert(self, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Write the changed rows of a streaming aggregation to the job's table, and return the table."""
         table = KeyedTable(self._spark, self.table_path, updates.schema, keys)
