@@ -6,6 +6,7 @@ import pytest
 from tests.support.generator import awkward_tables
 from tests.support.tables import write_tables
 from tollmark.session import build_session
+from tollmark.workspace import working_data
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +72,9 @@ def empty(tmp_path_factory) -> str:
 def tables(tmp_path_factory):
     """Make a source folder from rows given as dicts. Columns and tables that are left out are null or empty."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture(autouse=True)
+def released_working_data():
+    with working_data():
+        yield

@@ -47,3 +47,8 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
 def assert_matches_definition(result: DataFrame, name: str, source: str) -> None:
     """The result is what the plain SQL statement of that name gives."""
     assert_same_rows(result, run_sql(source, sql_definition(name)))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The physical plan, as it was finally run if the DataFrame has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,10 +1,14 @@
 """Source folders made from Python rows."""
 
+from collections.abc import Iterable
+from datetime import date, datetime
 from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tollmark.sources import SCHEMAS
@@ -25,3 +29,20 @@ def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), table / f"{uuid4().hex}.parquet")
+
+
+def at(text: str) -> datetime:
+    """A timestamp from ISO text; a bare date stands for its midnight."""
+    return datetime.fromisoformat(text)
+
+
+def on(text: str) -> date:
+    """A date from ISO text."""
+    return date.fromisoformat(text)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of tuples, sent through Arrow so that no Python worker has to start."""
+    columns = T.StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

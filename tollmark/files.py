@@ -11,7 +11,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._jvm = spark._jvm
+        self._hadoop = self._jvm.org.apache.hadoop.fs
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._location = self._hadoop.Path(self.path)
         self._system = self._location.getFileSystem(self._settings)
@@ -26,6 +27,11 @@ class Folder:
         """The length of a file in bytes."""
         return self._system.getFileStatus(self._child(name)).getLen()
 
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._system.open(self._child(name))) as stream:
+            return bytes(self._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream))
+
     def make_folder(self, name: str) -> None:
         """Create a subfolder and its parents."""
         self._system.mkdirs(self._child(name))

@@ -31,30 +31,29 @@ def tag_misuse_scores(
     """Every subscription with recent charges, ranked by how unlike itself it has behaved.
 
     ``place_surprise``, ``time_surprise`` and ``amount_surprise`` say by how many bits a recent charge is less
-    expected than the subscription's earlier ones were. A fleet that has always been everywhere is therefore not
-    suspicious. ``rushed_hours`` counts hours with requests from three or more car parks, and
-    ``used_while_inactive`` tells whether the latest charge came on a day without a live activation. The
-    ``score`` adds these up, and ``position`` 1 is the first case to look into.
+    expected than the subscription's earlier ones were. ``rush_increase`` is the rise in the share of its hours
+    with requests from three or more car parks. A fleet that has always been everywhere is therefore not
+    suspicious. ``used_while_inactive`` tells whether the latest charge came after the day of cancellation, or
+    without any activation. The ``score`` adds these up, and ``position`` 1 is the first case to look into.
     """
     recent_from = run_date - timedelta(days=recent_days)
-    charges = read_charges(
-        spark, source, is_attributable(), within("posted_at", recent_from - timedelta(days=history_days), run_date)
-    )
+    start = recent_from - timedelta(days=history_days)
+    charges = read_charges(spark, source, is_attributable(), within("posted_at", start, run_date))
     habits = materialize(_habits(charges.join(first_entries(spark, source), "transaction_id", "left"), recent_from))
-    endings = activations_before(spark, source, run_date).groupBy("subscription_id").agg(F.max(ending()).alias("ending"))
+    requests = read_table(spark, source, "auth_requests").where(within("entered_at", start, run_date))
+    activations = activations_before(spark, source, run_date)
     is_inactive = F.col("ending").isNull() | is_true(day_of("ending.cancelled_at") < F.col("last_charged"))
 
-    rush = F.col("rushed_hours") / (F.col("gate_hours") + 1)
-    signs = F.sqrt(rush) + F.col("used_while_inactive").cast("int")
+    signs = F.sqrt("rush_increase") + F.col("used_while_inactive").cast("int")
     surprises = [f"{facet}_surprise" for facet in _FACETS]
     scored = (
         _surprises(habits)
-        .join(_gate_hours(spark, source, recent_from, run_date), "subscription_id", "left")
-        .join(endings, "subscription_id", "left")
-        .fillna(0, ["rushed_hours", "gate_hours"])
+        .join(_rushes(requests, recent_from), "subscription_id", "left")
+        .join(activations.groupBy("subscription_id").agg(F.max(ending()).alias("ending")), "subscription_id", "left")
+        .fillna(0, "rush_increase")
         .withColumn("used_while_inactive", is_inactive)
         .withColumn("score", F.bround(sum(map(F.col, surprises)) + _SIGN_WEIGHT * signs, 6))
-        .select("subscription_id", "score", "recent_charges", *surprises, "rushed_hours", "used_while_inactive")
+        .select("subscription_id", "score", "recent_charges", *surprises, "rush_increase", "used_while_inactive")
     )
     return number_rows(scored, [F.desc("score"), "subscription_id"], "position").select("position", *scored.columns)
 
@@ -118,13 +117,16 @@ def _surprises(habits: DataFrame) -> DataFrame:
     )
 
 
-def _gate_hours(spark: SparkSession, source: Source, start: date, end: date) -> DataFrame:
-    """Per subscription, the clock hours in which it asked at any gate, and those in which it asked at many."""
+def _rushes(requests: DataFrame, recent_from: date) -> DataFrame:
+    """Per subscription, how much more often than before an hour with any request had them from many merchants."""
+
+    def rushed_share(period: Column) -> Column:
+        return F.count_if(period & (F.col("merchants") >= _RUSH_MERCHANTS)) / (F.count_if(period) + 1)
+
+    increase = rushed_share(F.col("hour") >= recent_from) - rushed_share(F.col("hour") < recent_from)
     return (
-        read_table(spark, source, "auth_requests")
-        .where(within("entered_at", start, end))
-        .groupBy("subscription_id", hour_of("entered_at"))
+        requests.groupBy("subscription_id", hour_of("entered_at").alias("hour"))
         .agg(F.count_distinct("merchant_id").alias("merchants"))
         .groupBy("subscription_id")
-        .agg(F.count("*").alias("gate_hours"), F.count_if(F.col("merchants") >= _RUSH_MERCHANTS).alias("rushed_hours"))
+        .agg(F.greatest(increase, F.lit(0.0)).alias("rush_increase"))
     )

@@ -69,4 +69,5 @@ def _by_moment(
 
 
 def _time_order(direction: str) -> Column:
-    return F.asc("_time") if direction == "backward" else F.desc("_time")
+    """Rows without a time come first, where they have passed no candidate yet."""
+    return F.asc_nulls_first("_time") if direction == "backward" else F.desc_nulls_first("_time")

@@ -11,7 +11,7 @@ _MEMBERS_PER_PRODUCT = 1024
 
 
 def shared_members(
-    memberships: DataFrame, member: str, item: str, *, items_per_band: int = 2048, rows_per_block: int = 500_000
+    memberships: DataFrame, member: str, item: str, *, items_per_band: int = 2048, rows_per_block: int = 250_000
 ) -> DataFrame:
     """``item_a < item_b`` and their number of ``shared`` members, for all items that share any.
 

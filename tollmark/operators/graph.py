@@ -32,7 +32,8 @@ def follow_links(links: DataFrame, node: str, successor: str) -> DataFrame:
         )
     )
     finished: list[DataFrame] = []
-    while all(walks.agg(F.count_if(unfinished), F.count("walk")).first()):
+    is_progressing = True
+    while is_progressing:
         ahead = stack(walks, *finished).select(
             F.col(node).alias("last_node"), F.struct("last_node", "steps", "walk").alias("ahead")
         )
@@ -45,6 +46,8 @@ def follow_links(links: DataFrame, node: str, successor: str) -> DataFrame:
                 F.when(F.col("ahead").isNull(), BROKEN).otherwise(F.col("ahead.walk")).alias("walk"),
             )
         )
+        still_open, just_finished = walks.agg(F.count_if(unfinished), F.count("walk")).first()
+        is_progressing = still_open > 0 and just_finished > 0
     ended = F.col("walk") == ENDED
     return stack(walks, *finished).select(
         node,

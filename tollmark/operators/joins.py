@@ -17,11 +17,12 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 
     Adaptive execution splits an oversized partition only if both sides come straight from a shuffle. A side
     that was just aggregated on the key keeps its partitioning, which silently rules the split out. Joining on
-    a derived column as well gives both sides a shuffle of their own without changing the result.
+    an extra column as well gives both sides a shuffle of their own without changing the result.
 
     Reduce ``right`` to what is needed per key beforehand: every piece of a split key reads all its matches.
     """
-    route = F.hash(*keys)
+    # Always 0, but in a form that the optimizer does not fold away.
+    route = F.hash(*keys) % 1
     joined = left.withColumn("_route", route).join(right.withColumn("_route", route), [*keys, "_route"], how)
     return joined.drop("_route")
 

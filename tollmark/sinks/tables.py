@@ -4,10 +4,12 @@ Overwriting Parquet in place deletes before it writes, and cannot record a batch
 every write goes to a new version folder, and counts only once an empty file of the same name appears in
 ``_commits``. A stop before that changes nothing, and a batch that is offered again after it is skipped.
 
-A table has one writer at a time. Old versions are never deleted; ``obsolete_folders`` lists them for whoever
-manages retention.
+Read a table with ``read_stored_table``, since its folder also holds the old versions. Those are never deleted;
+``obsolete_folders`` lists them for whoever manages retention. A table has one writer at a time.
 """
 
+import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -21,6 +23,7 @@ from tollmark.operators.joins import keep_matching, stack
 from tollmark.operators.ranking import latest_per_key
 
 _FAN_IN = 8
+_LAYOUT_FILE = "_layout.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -30,7 +33,9 @@ class _Version(NamedTuple):
     folder: str
 
 
-class _VersionedTable:
+class VersionedTable(ABC):
+    """What both kinds of table share: version folders and their commits."""
+
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.schema = schema.toNullable()
         self._spark = spark
@@ -49,16 +54,12 @@ class _VersionedTable:
         live = {name.partition("/")[0] for name in self._live_folders()}
         return [f"{self._root.path}/{old.folder}" for old in self._versions() if old.folder not in live]
 
+    @abstractmethod
     def _live_folders(self) -> list[str]:
-        raise NotImplementedError
+        """The folders that make up the table now, relative to its root."""
 
     def _versions(self) -> list[_Version]:
-        versions = []
-        for marker in self._root.names("_commits/version=*"):
-            folder = marker.removeprefix("_commits/")
-            number, _, batch = folder.removeprefix("version=").split("_", 2)
-            versions.append(_Version(int(number), batch, folder))
-        return sorted(versions)
+        return _committed_versions(self._root)
 
     def _next_version(self, batch: str) -> _Version | None:
         """The version to write, or None if the batch is already in the table."""
@@ -68,7 +69,9 @@ class _VersionedTable:
         number = len(versions) + 1
         return _Version(number, batch, f"version={number:08d}_{uuid4().hex[:12]}_{batch}")
 
-    def _commit(self, version: _Version) -> None:
+    def _commit(self, version: _Version, **layout: list[str]) -> None:
+        description = json.dumps({"schema": self.schema.jsonValue(), **layout})
+        self._root.make_file(f"{version.folder}/{_LAYOUT_FILE}", description.encode())
         self._root.make_file(f"_commits/{version.folder}")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ class _VersionedTable:
         return reader.parquet(*[f"{self._root.path}/{folder}" for folder in folders]).select(*schema.names)
 
 
-class PartitionedTable(_VersionedTable):
+class PartitionedTable(VersionedTable):
     """A table that is replaced partition by partition, or as a whole if it has no partition columns.
 
     Partition columns hold integers or dates.
@@ -106,7 +109,7 @@ class PartitionedTable(_VersionedTable):
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
         rows.write.mode("append").partitionBy(*self._partition_by).parquet(f"{self._root.path}/{version.folder}")
-        self._commit(version)
+        self._commit(version, partition_by=self._partition_by)
 
     def _partition_folder(self, values: Sequence) -> str:
         pairs = zip(self._partition_by, values, strict=True)
@@ -123,7 +126,7 @@ class PartitionedTable(_VersionedTable):
         return list(newest.values())
 
 
-class KeyedTable(_VersionedTable):
+class KeyedTable(VersionedTable):
     """A table with one row per key, to which each write adds only the rows that changed.
 
     Reading takes each key's newest row. To keep that cheap, every 8th write absorbs the seven before it,
@@ -156,7 +159,7 @@ class KeyedTable(_VersionedTable):
             parts.append(self._read(absorbed, self._stored))
         changes = latest_per_key(stack(*parts), self._keys, "_version", ["_removed"]) if parts[1:] else parts[0]
         changes.write.parquet(f"{self._root.path}/{version.folder}")
-        self._commit(version)
+        self._commit(version, keys=self._keys)
 
     def _newest(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         folders = self._live_folders()
@@ -186,3 +189,28 @@ def replace_table(path: str, rows: DataFrame) -> DataFrame:
     table = PartitionedTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def open_table(spark: SparkSession, path: str) -> PartitionedTable | KeyedTable:
+    """The table that a job has written to ``path``, with the layout of its last write."""
+    root = Folder(spark, path)
+    versions = _committed_versions(root)
+    if not versions:
+        raise FileNotFoundError(f"No table has been committed in {path}")
+    layout = json.loads(root.read_file(f"{versions[-1].folder}/{_LAYOUT_FILE}"))
+    kind = KeyedTable if "keys" in layout else PartitionedTable
+    return kind(spark, path, T.StructType.fromJson(layout.pop("schema")), **layout)
+
+
+def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table that a job has written to ``path``."""
+    return open_table(spark, path).read()
+
+
+def _committed_versions(root: Folder) -> list[_Version]:
+    versions = []
+    for marker in root.names("_commits/version=*"):
+        folder = marker.removeprefix("_commits/")
+        number, _, batch = folder.removeprefix("version=").split("_", 2)
+        versions.append(_Version(int(number), batch, folder))
+    return sorted(versions)
