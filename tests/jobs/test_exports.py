@@ -7,7 +7,12 @@ from tests.support.faults import stops_at
 from tests.support.tables import at, on
 from tollmark.files import Folder
 from tollmark.jobs.extracts import billable_tags_backfill, billable_tags_weekly_export, capped_history_export
-from tollmark.jobs.scheduled import export_billable_tags, export_order_funnel, reconcile_daily_exports, run_daily_exports
+from tollmark.jobs.scheduled import (
+    export_billable_tags,
+    export_order_funnel,
+    reconcile_daily_exports,
+    run_daily_exports,
+)
 from tollmark.settings import RUN_DATE, RUN_TIME
 from tollmark.sinks.export_log import ExportLog
 from tollmark.sinks.exports import read_export
@@ -31,7 +36,8 @@ def test_on_the_first_the_files_are_dated_in_one_month_and_hold_the_next(spark,
         export_billable_tags(spark, source, run_date=on(run_date), run_time=time(5), **target(tmp_path))
 
     assert list(exported(tmp_path)) == ["20240830_active_inactive000.csv", "20240831_active_inactive000.csv"]
-    assert (tmp_path / "20240831_active_inactive000.csv").read_text().splitlines()[1:] == ["2024,9,migrated,,9,,,,,,,,,1"]
+    lines = (tmp_path / "20240831_active_inactive000.csv").read_text().splitlines()
+    assert lines[1:] == ["2024,9,migrated,,9,,,,,,,,,1"]
     assert tuples(ExportLog(spark, f"{tmp_path}/log").read()) == [
         (f"{tmp_path}/20240830_active_inactive", "billable_tags", at("2024-08-31 05:00")),
         *[(f"{tmp_path}/20240831_active_inactive", "billable_tags", at("2024-09-01 05:00"))] * 2,
@@ -92,7 +98,8 @@ def test_the_history_manifest_describes_files_that_hold_the_whole_table(spark, a
         manifest = tuples(capped_history_export(spark, awkward, folder=tmp_path, max_file_bytes=cap))
         assert len(manifest) > 1
         assert [row[:2] for row in manifest] == list(enumerate(exported(tmp_path)))
-        assert all(records > 0 and size == (tmp_path / name).stat().st_size <= cap for _, name, records, size in manifest)
+        for _, name, records, size in manifest:
+            assert records > 0 and size == (tmp_path / name).stat().st_size <= cap
         assert sum(row[2] for row in manifest) == history.count()
         files = read_export(spark, f"{tmp_path}/20240820_billing_history", history.schema, SEMICOLON_SEPARATED)
         assert_same_rows(files, history)

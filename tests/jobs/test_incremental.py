@@ -36,7 +36,7 @@ def test_snapshots_can_be_merged_in_any_order_and_again(spark, awkward, tmp_path
 def test_a_late_posting_corrects_its_day_and_rewrites_no_other_month(spark, tables, tmp_path):
     entries = {1: "2024-01-31", 2: "2024-02-10", 3: "2024-01-31"}
     source = tables(
-        parking_stays=[dict(transaction_id=number, merchant_id=1, entered_at=at(day)) for number, day in entries.items()],
+        parking_stays=[dict(transaction_id=key, merchant_id=1, entered_at=at(day)) for key, day in entries.items()],
         tag_transactions=[dict(transaction_id=number, posted_at=at(entries[number])) for number in (1, 2)],
     )
     parking_revenue_incremental(spark, source, folder=tmp_path)

@@ -28,10 +28,13 @@ def test_reloading_a_period_replaces_it_in_both_tables_and_leaves_the_others(spa
     for _ in range(2):
         counts = billing_snapshot_load(spark, corrected, folder=tmp_path).select("month", "verdict", "row_count")
         assert tuples(counts) == [(1, "duplicate", 1), (1, "loaded", 1), (2, "loaded", 2)]
-    assert tuples(read_stored_table(spark, f"{tmp_path}/snapshots").select("month", "tag_id")) == [(1, 1), (2, 7), (2, 8)]
+    loaded = read_stored_table(spark, f"{tmp_path}/snapshots")
+    assert tuples(loaded.select("month", "tag_id")) == [(1, 1), (2, 7), (2, 8)]
 
 
-@pytest.mark.parametrize(("load", "table"), [(billing_snapshot_load, "billing_history"), (order_validation, "tag_orders")])
+@pytest.mark.parametrize(
+    ("load", "table"), [(billing_snapshot_load, "billing_history"), (order_validation, "tag_orders")]
+)
 def test_a_drifted_source_stops_a_load_before_it_writes(spark, sample, tmp_path, load, table):
     with pytest.raises(SchemaMismatch, match="channel is missing"):
         load(spark, {table: read_table(spark, sample, table).drop("channel")}, folder=tmp_path)

@@ -20,7 +20,7 @@ CLASSIFIERS = {
     "contract_churn_risk": ("churn_outcomes", "churned", 0.03),
     "replacement_risk": ("replacement_outcomes", "replaced", 0.03),
 }
-# Per model: that statement; its label and prediction; and the metric it is judged by.
+# Per model: that statement; its label and prediction; and the metric it is measured by.
 REGRESSIONS = {
     "delivery_time_estimate": ("delivery_outcomes", "actual_days", "predicted_days", "mae"),
     "merchant_demand_forecast": ("demand_outcomes", "actual_stays", "forecast", "rmse"),

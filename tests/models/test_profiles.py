@@ -42,8 +42,8 @@ def test_segments_are_a_stable_clustering_that_improves_on_a_fixed_split(spark,
 
 def test_two_kinds_of_subscriber_give_two_segments(spark, tables):
     charges = [
-        dict(transaction_id=number, subscription_id=number, posted_at=at("2024-01-01") + timedelta(hours=number % 2 * 20))
-        for number in range(10)
+        dict(transaction_id=number, subscription_id=number, posted_at=at(f"2024-01-01 {hour}:00"))
+        for number, hour in enumerate([10, 20] * 5)
     ]
     segments = usage_segments(spark, tables(tag_transactions=charges))
     assert segments.select("evening_share", "segment").distinct().count() == 2
@@ -88,7 +88,8 @@ def test_changed_habits_outrank_steady_ones_and_a_busy_fleet(spark, tables):
     rows = defaultdict(list)
     for subscription in range(60):
         ended = at("2024-07-01") if subscription == cancelled else None
-        rows["activations"].append(dict(subscription_id=subscription, activated_at=at("2023-01-01"), cancelled_at=ended))
+        activation = dict(subscription_id=subscription, activated_at=at("2023-01-01"), cancelled_at=ended)
+        rows["activations"].append(activation)
         for days_ago in list(range(1, 200, 3)) * (20 if subscription == fleet else 1):
             changed = subscription if days_ago <= 30 else None
             merchant = rng.randrange(30) if changed == place or subscription == fleet else subscription % 10
@@ -101,7 +102,8 @@ def test_changed_habits_outrank_steady_ones_and_a_busy_fleet(spark, tables):
             )
             rows["parking_stays"].append(dict(transaction_id=number, merchant_id=merchant, entered_at=when))
             for gate in range(3 if changed == cloned else 1):
-                rows["auth_requests"].append(dict(subscription_id=subscription, merchant_id=merchant + gate, entered_at=when))
+                request = dict(subscription_id=subscription, merchant_id=merchant + gate, entered_at=when)
+                rows["auth_requests"].append(request)
 
     ranking = tag_misuse_scores(spark, tables(**rows)).toPandas().sort_values("position").set_index("subscription_id")
     assert list(ranking.position) == list(range(1, 61)) and ranking.score.is_monotonic_decreasing

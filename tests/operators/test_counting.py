@@ -30,7 +30,8 @@ def test_frequent_items_keep_their_bounds_when_counts_are_forgotten(spark, confi
     found = tuples(frequent_items(table, "month", "id", share=0.02, error=0.01, rows_per_summary=300))
 
     exact, sizes = Counter(rows), Counter(month for month, _ in rows)
-    assert {(month, item) for month, item, *_ in found} >= {key for key, n in exact.items() if n >= 0.02 * sizes[key[0]]}
+    heavy = {(month, item) for (month, item), count in exact.items() if count >= 0.02 * sizes[month]}
+    assert heavy <= {row[:2] for row in found}
     assert any(estimate < exact[month, item] for month, item, estimate, _ in found)
     for month, item, estimate, size in found:
         assert size == sizes[month]

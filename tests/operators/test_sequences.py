@@ -100,7 +100,8 @@ def test_lookback_bounds_by_date_and_orders_by_number(spark, rng):
             since = (own_day - pd.DateOffset(months=12)).date()
             priors = {n for k, n, d in rows if k == key and n < number and d and d >= since}
         expected.append((key, number, own_day, max(priors, default=None), len(priors)))
-    assert_same_rows(result, frame(spark, expected, "key int, number long, day date, prior_number long, prior_count long"))
+    schema = "key int, number long, day date, prior_number long, prior_count long"
+    assert_same_rows(result, frame(spark, expected, schema))
 
 
 def test_spans_that_overlap_or_touch_are_fused(spark):

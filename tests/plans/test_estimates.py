@@ -42,7 +42,8 @@ def test_subscribers_by_month_and_for_all_time(spark, source):
 
 def test_rolling_reach_from_one_small_sketch_per_day(spark, source, tmp_path):
     exact = """
-        WITH used AS (SELECT DISTINCT posted_at::DATE AS day, subscription_id AS id FROM tag_transactions WHERE id NOT NULL)
+        WITH used AS (
+            SELECT DISTINCT posted_at::DATE AS day, subscription_id AS id FROM tag_transactions WHERE id NOT NULL)
         SELECT d.day, count(DISTINCT id) FILTER (u.day = d.day), count(DISTINCT id) FILTER (u.day > d.day - 7),
                count(DISTINCT id)
         FROM (SELECT DISTINCT day FROM used) d JOIN used u ON u.day BETWEEN d.day - 29 AND d.day GROUP BY ALL"""

@@ -49,7 +49,8 @@ def test_a_late_charge_joins_two_trips(spark, tables, tmp_path):
     def charge(number, when):
         return dict(transaction_id=number, subscription_id=1, posted_at=at(when), amount=Decimal(1))
 
-    source = tables(tag_transactions=[charge(1, "2024-01-01 10:00"), charge(2, "2024-01-01 12:00"), charge(3, "2024-08-01")])
+    charges = [charge(1, "2024-01-01 10:00"), charge(2, "2024-01-01 12:00"), charge(3, "2024-08-01")]
+    source = tables(tag_transactions=charges)
     assert stream_trip_sessions(spark, source, folder=tmp_path).count() == 3
     add_file(source, "tag_transactions", [charge(4, "2024-01-01 11:00"), charge(1, "2024-01-01 10:00")])
     assert tuples(stream_trip_sessions(spark, source, folder=tmp_path)) == [
@@ -72,9 +73,8 @@ def test_an_order_catches_up_with_events_that_came_before_it(spark, tables, tmp_
 
 def test_with_an_interval_a_stream_keeps_running(spark, tables, tmp_path):
     source = tables(tag_transactions=[dict(transaction_id=1)])
-    job = threading.Thread(
-        target=stream_subscription_totals, args=(spark, source), kwargs=dict(folder=tmp_path, pace=Pace(interval="1 second"))
-    )
+    options = dict(folder=tmp_path, pace=Pace(interval="1 second"))
+    job = threading.Thread(target=stream_subscription_totals, args=(spark, source), kwargs=options)
 
     def wait_for_batch(number):
         deadline = time.monotonic() + 120

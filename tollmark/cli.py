@@ -20,7 +20,7 @@ _READERS = {date: date.fromisoformat, time: time.fromisoformat, int: int, float:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Rows are written to ``--output`` as Parquet or else previewed; a status is printed."""
+    """Run one command. Rows are written to ``--output`` as Parquet or else the first are shown; a status is printed."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tollmark").setLevel(logging.INFO)

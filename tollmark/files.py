@@ -23,6 +23,10 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._system.exists(self._child(name))
+
     def size(self, name: str) -> int:
         """The length of a file in bytes."""
         return self._system.getFileStatus(self._child(name)).getLen()
@@ -41,6 +45,11 @@ class Folder:
         with closing(self._system.create(self._child(name), False)) as stream:
             stream.write(content)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is still free."""
+        if self.exists(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")
+
     def move_in(self, source: str, name: str) -> None:
         """Rename the file ``source`` to ``name`` in this folder, taking the place of a namesake."""
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)

@@ -58,12 +58,12 @@ def billing_snapshot_load(spark: SparkSession, source: Source, *, folder: str |
     verdict = F.coalesce("defect", F.when(F.col("is_first"), LOADED).otherwise("duplicate"))
 
     with working_data():
-        judged = materialize(ranked.select(*history.columns, verdict.alias("verdict")))
-        periods = judged.select(*PERIOD).distinct().collect()
+        assessed = materialize(ranked.select(*history.columns, verdict.alias("verdict")))
+        periods = assessed.select(*PERIOD).distinct().collect()
         snapshots = PartitionedTable(spark, f"{folder}/snapshots", history.schema, PERIOD)
-        quarantine = PartitionedTable(spark, f"{folder}/quarantine", judged.schema, PERIOD)
-        quarantine.replace(judged.where(F.col("verdict") != LOADED), also=periods)
-        snapshots.replace(judged.where(F.col("verdict") == LOADED), also=periods)
+        quarantine = PartitionedTable(spark, f"{folder}/quarantine", assessed.schema, PERIOD)
+        quarantine.replace(assessed.where(F.col("verdict") != LOADED), also=periods)
+        snapshots.replace(assessed.where(F.col("verdict") == LOADED), also=periods)
     return (
         stack(snapshots.read().withColumn("verdict", F.lit(LOADED)), quarantine.read())
         .groupBy(*PERIOD, "verdict")
@@ -97,13 +97,13 @@ def order_validation(spark: SparkSession, source: Source, *, folder: str | None
     )
 
     with working_data():
-        judged = materialize(
+        assessed = materialize(
             flag_matching(merged, known, ["replaced_subscription_id"], "is_known").withColumn("verdict", verdict)
         )
-        rejected = judged.where(F.col("verdict") != VALID).select("order_number", "verdict")
+        rejected = assessed.where(F.col("verdict") != VALID).select("order_number", "verdict")
         replace_table(f"{folder}/quarantine", skew_join(orders, rejected, ["order_number"]))
-        replace_table(f"{folder}/clean", judged.where(F.col("verdict") == VALID).select(*orders.columns))
-        return replace_table(f"{folder}/verdicts", judged.select("order_number", "row_count", "verdict"))
+        replace_table(f"{folder}/clean", assessed.where(F.col("verdict") == VALID).select(*orders.columns))
+        return replace_table(f"{folder}/verdicts", assessed.select("order_number", "row_count", "verdict"))
 
 
 def ingest_billing_files(spark: SparkSession, files: str, *, folder: str | None = None) -> DataFrame:

@@ -120,7 +120,7 @@ def reconcile_daily_exports(spark: SparkSession, *, run_date: date, folder: str,
         stack(*counts)
         .join(entries, "prefix", "left")
         .groupBy(F.substr("prefix", F.lit(len(folder) + 2)).alias("prefix"), "exported_rows")
-        .agg(F.count("label").alias("log_rows"), F.max("label").alias("label"), F.max("exported_at").alias("exported_at"))
+        .agg(F.count("label").alias("log_rows"), *[F.max(name).alias(name) for name in ("label", "exported_at")])
     )
 
 

@@ -1,5 +1,5 @@
 """Predictions and scores.
 
-A model learns from the time before a cut-off and is judged on the time after it, beside the simple rule that
+A model learns from the time before a cut-off and is measured on the time after it, beside the simple rule that
 it has to beat. Its ``folder`` receives the tables ``predictions`` and ``evaluation``.
 """

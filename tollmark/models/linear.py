@@ -27,7 +27,8 @@ class Predictors(NamedTuple):
 def predict_probability(training: DataFrame, scoring: DataFrame, label: str, predictors: Predictors) -> DataFrame:
     """Add to ``scoring`` the ``probability`` of a boolean label, by logistic regression."""
     estimator = LogisticRegression(probabilityCol="prediction", predictionCol="", rawPredictionCol="")
-    return _fit_and_score(estimator, training, scoring, label, predictors).withColumnRenamed("prediction", "probability")
+    scored = _fit_and_score(estimator, training, scoring, label, predictors)
+    return scored.withColumnRenamed("prediction", "probability")
 
 
 def predict_value(training: DataFrame, scoring: DataFrame, label: str, predictors: Predictors) -> DataFrame:

@@ -96,11 +96,12 @@ def _surprises(habits: DataFrame) -> DataFrame:
 
     def mean_bits(charges: Column, left_out: int, prior_bits: Column) -> Column:
         """The mean of -log2(chance) over the charges, with the prior's charges at ``prior_bits`` each."""
-        numerators = F.sum(F.when(charges > 0, charges * F.log2(earlier - left_out + _PRIOR_CHARGES * share)).otherwise(0))
-        bits = F.sum(charges) * F.log2(F.sum(earlier) - left_out + _PRIOR_CHARGES) - numerators
+        weight = earlier - left_out + _PRIOR_CHARGES * share
+        all_weights = F.sum(earlier) - left_out + _PRIOR_CHARGES
+        bits = F.sum(charges) * F.log2(all_weights) - F.sum(F.when(charges > 0, charges * F.log2(weight)).otherwise(0))
         return (bits + _PRIOR_CHARGES * prior_bits) / (F.sum(charges) + _PRIOR_CHARGES)
 
-    # An earlier charge is judged without itself, as it would have been when it was new.
+    # An earlier charge is measured without itself, as it would have been when it was new.
     usual_bits = mean_bits(earlier, 1, F.max("entropy"))
     excess = F.greatest(mean_bits(recent, 0, usual_bits) - usual_bits, F.lit(0.0))
     surprises = [

@@ -47,7 +47,8 @@ def activation_propensity(
         )
         examples = materialize(orders.withColumn("activated", is_true(in_time)))
         training = examples.where(F.col("ordered_at") < train_before)
-        scored = predict_probability(training, examples.where(F.col("ordered_at") >= score_from), "activated", predictors)
+        scoring = examples.where(F.col("ordered_at") >= score_from)
+        scored = predict_probability(training, scoring, "activated", predictors)
         compared = with_group_mean(scored, training, "channel", "activated")
         return publish(
             output_folder(spark, folder, "activation_propensity"),
@@ -94,7 +95,8 @@ def delivery_time_estimate(
     with working_data():
         examples = materialize(deliveries)
         training = examples.where(F.col("delivered_at") < cutoff)
-        scored = predict_value(training, examples.where(within("ordered_at", cutoff, score_before)), "log_days", predictors)
+        scoring = examples.where(within("ordered_at", cutoff, score_before))
+        scored = predict_value(training, scoring, "log_days", predictors)
         predicted_days = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days")
         compared = with_group_mean(scored, training, "origin_id", "actual_days")
         return publish(

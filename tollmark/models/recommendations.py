@@ -34,7 +34,7 @@ def merchant_recommendations(
 
     This is item-based collaborative filtering. Each visited merchant votes for its nearest ``neighbours`` with
     the share of its visitors who also went there, the more so the more often it was visited. Popularity ranks
-    all other merchants, so every list is full. The baseline suggests by popularity alone, and both are judged
+    all other merchants, so every list is full. The baseline suggests by popularity alone, and both are measured
     by the subscriptions that later visit one of their suggestions.
     """
     is_known = F.col("posted_at") < cutoff
@@ -46,7 +46,9 @@ def merchant_recommendations(
         merchants = materialize(number_rows(audiences, [F.desc("audience"), "merchant_id"], "rank"))
 
         votes = skew_join(known, _neighbours(known, merchants, neighbours), ["merchant_id"]).select(
-            "subscription_id", F.col("neighbour").alias("merchant_id"), (F.log1p("visits") * F.col("share")).alias("vote")
+            "subscription_id",
+            F.col("neighbour").alias("merchant_id"),
+            (F.log1p("visits") * F.col("share")).alias("vote"),
         )
         popular = _popular(known, merchants, places)
         unvisited = (

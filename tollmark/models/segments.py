@@ -35,8 +35,8 @@ def usage_segments(
     with working_data():
         points = materialize(profiles)
         segments = replace_table(f"{folder}/segments", points.withColumn("segment", _learn(points, tolerance)))
-    centres = segments.groupBy("segment").agg(F.count("*").alias("size"), *[F.avg(name).alias(name) for name in _SHARES])
-    replace_table(f"{folder}/centres", centres)
+    means = [F.avg(name).alias(name) for name in _SHARES]
+    replace_table(f"{folder}/centres", segments.groupBy("segment").agg(F.count("*").alias("size"), *means))
     return segments
 
 

@@ -39,9 +39,13 @@ def with_running(
     With no keys the whole table is one sequence. Rows that tie on keys and order stay in one slice, so end
     the order with a column that tells rows apart.
     """
+    is_keyed = bool(keys)
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    if not is_keyed:
+        ranged, keys = ranged.withColumn("_table", F.lit(0)), ["_table"]
     # Slice boundaries are sampled. Writing the slices down makes every reader and every retry see the same.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    key = F.struct(*keys) if keys else F.lit(0)
+    sliced = materialize(ranged)
+
     in_slice = (
         Window.partitionBy("_slice", *keys)
         .orderBy(*order)
@@ -49,14 +53,17 @@ def with_running(
     )
     # Hashing would put several slices in one task and leave other tasks idle.
     scanned = sliced.repartitionById(max(1, len(sliced.inputFiles())), "_slice").withColumns(
-        {"_key": key} | {name: aggregate(value).over(in_slice) for name, (aggregate, value) in totals.items()}
+        {name: aggregate(value).over(in_slice) for name, (aggregate, value) in totals.items()}
     )
+    carried = _carried(sliced.withColumn("_key", F.struct(*keys)), totals, is_keyed)
     merged = [
-        _MERGE[aggregate](F.col(f"_before_{name}"), F.col(name)).alias(name)
-        for name, (aggregate, _) in totals.items()
+        _MERGE[aggregate](F.col(f"_before_{name}"), F.col(name)).alias(name) for name, (aggregate, _) in totals.items()
     ]
-    carried = _carried(sliced.withColumn("_key", key), totals, keyed=bool(keys))
-    return scanned.join(F.broadcast(carried), ["_slice", "_key"], "left").select(*rows.columns, *merged)
+    return (
+        scanned.withColumn("_key", F.struct(*keys))
+        .join(F.broadcast(carried), ["_slice", "_key"], "left")
+        .select(*rows.columns, *merged)
+    )
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -64,13 +71,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return with_running(rows, [], order, {name: Running(F.sum, F.lit(1))})
 
 
-def _carried(sliced: DataFrame, totals: Mapping[str, Running], keyed: bool) -> DataFrame:
+def _carried(sliced: DataFrame, totals: Mapping[str, Running], is_keyed: bool) -> DataFrame:
     """What each key brings into a slice from earlier ones.
 
     Only the last key of a slice can continue in the next, so this has at most two rows per slice whatever the
     size of the data. That bound is what allows the broadcasts.
     """
-    if keyed:
+    if is_keyed:
         last_keys = sliced.groupBy("_slice").agg(F.max("_key").alias("_key")).select("_key")
         sliced = sliced.join(F.broadcast(last_keys), "_key", "left_semi")
     per_slice = sliced.groupBy("_slice", "_key").agg(

@@ -61,12 +61,18 @@ def dormant_billable_tags(
         .groupBy("subscription_id")
         .agg(day_of(F.max("posted_at")).alias("last_used"))
     )
-    billed = read_billable(spark, source).where(in_period(run_date) & F.col("tag_id").isNotNull())
+    latest = [F.max(name).alias(name) for name in ("activation_date", "remuneration")]
+    billed = (
+        read_billable(spark, source)
+        .where(in_period(run_date) & F.col("tag_id").isNotNull())
+        .groupBy("tag_id", "subscription_id")
+        .agg(*latest)
+    )
     idle = F.datediff(F.lit(run_date), F.greatest("last_used", "activation_date"))
     return (
         skew_join(billed, last_use, ["subscription_id"], "left")
         .groupBy("tag_id")
-        .agg(*[F.max(name).alias(name) for name in ("activation_date", "last_used", "remuneration")])
+        .agg(*latest, F.max("last_used").alias("last_used"))
         .where(idle >= idle_days)
         .select("tag_id", "activation_date", "last_used", idle.alias("idle_days"), "remuneration")
     )

@@ -54,13 +54,12 @@ def charges_outside_subscription(spark: SparkSession, source: Source) -> DataFra
     started = F.col("first.activated_at") <= posted_at
     not_ended = F.col("ending.is_open") | (F.col("ending.cancelled_at") > posted_at)
 
-    transactions = read_table(spark, source, "tag_transactions").where(is_attributable())
+    charges = read_charges(spark, source, is_attributable())
     suspects = (
-        skew_join(transactions, first_spans, ["subscription_id"], "left")
+        skew_join(charges, first_spans, ["subscription_id"], "left")
         .withColumn("ending", F.col("first.ending"))
         .where(~is_true(started & not_ended))
-        .select(*transactions.columns, started.alias("started"))
-        .distinct()
+        .select(*charges.columns, started.alias("started"))
     )
     checked = asof_join(
         suspects,
@@ -75,4 +74,4 @@ def charges_outside_subscription(spark: SparkSession, source: Source) -> DataFra
     reason = first_match(
         (F.col("started"), "after_cancellation"), (~F.col("started"), "before_activation"), default="never_activated"
     )
-    return checked.where(~is_true(not_ended)).select(*transactions.columns, reason.alias("reason"))
+    return checked.where(~is_true(not_ended)).select(*charges.columns, reason.alias("reason"))

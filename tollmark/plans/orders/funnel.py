@@ -77,8 +77,10 @@ def funnel_conversion(spark: SparkSession, source: Source, *, run_date: date = R
 
     last_activation = F.max("activated_at").alias("activated_at")
     activations = with_code(activations_before(spark, source, run_date)).groupBy("code").agg(last_activation)
+    parcels = read_table(spark, source, "order_shipments")
+    tags = parcel_tags(parcels).select("order_number", "shipment_id", "delivered_at", "code")
     progress = (
-        skew_join(parcel_tags(read_table(spark, source, "order_shipments")), activations, ["code"], "left")
+        skew_join(tags.distinct(), activations, ["code"], "left")
         .groupBy("order_number")
         .agg(F.max("shipment_id").alias("shipment_id"), F.min("delivered_at").alias("delivered_at"), last_activation)
     )
@@ -97,10 +99,10 @@ def funnel_conversion(spark: SparkSession, source: Source, *, run_date: date = R
 
 def _first_activated_tags(spark: SparkSession, source: Source, run_date: date, offer: Offer) -> DataFrame:
     """Per order, the dates of the tag that was activated first. A reused tag counts with its latest use."""
-    current = latest_per_key(with_code(activations_before(spark, source, run_date)), ["tag_id"], "activated_at", ["code"])
+    activations = with_code(activations_before(spark, source, run_date))
+    current = latest_per_key(activations, ["tag_id"], "activated_at", ["code"])
     activated = current.groupBy("code").agg(day_of(F.min("activated_at")).alias("activation_date"))
     parcels = read_table(spark, source, "order_shipments").where(F.col("origin_id").isin(*offer.funnel_origins))
-    tags = skew_join(parcel_tags(parcels), activated, ["code"], "left").select(
-        "order_number", "activation_date", day_of("delivered_at").alias("delivery_date")
-    )
-    return earliest_per_key(tags, ["order_number"], "activation_date", ["delivery_date"])
+    tags = parcel_tags(parcels).select("order_number", "code", day_of("delivered_at").alias("delivery_date"))
+    dated = skew_join(tags.distinct(), activated, ["code"], "left")
+    return earliest_per_key(dated, ["order_number"], "activation_date", ["delivery_date"]).drop("code")

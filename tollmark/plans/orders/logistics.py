@@ -15,6 +15,8 @@ from tollmark.plans.subscriptions.activations import activations_before
 from tollmark.settings import RUN_DATE, UNKNOWN_TAG
 from tollmark.sources import Source, read_table
 
+_AGE_BANDS = {"week": 7, "month": 30, "quarter": 90}
+
 
 def parcel_tags(shipments: DataFrame) -> DataFrame:
     """Each parcel once per tag in it, with the upper-cased ``code``. An empty parcel has a null code."""
@@ -60,14 +62,20 @@ def unactivated_tag_backlog(spark: SparkSession, source: Source, *, run_date: da
     parcels = read_table(spark, source, "order_shipments").where(
         F.col("order_number").isNotNull() & (F.col("delivered_at") < run_date)
     )
-    delivered = parcel_tags(parcels).where(F.col("code") != UNKNOWN_TAG)
-    waiting = F.datediff(F.lit(run_date), "delivery_date")
-    age_band = first_match((waiting <= 7, "week"), (waiting <= 30, "month"), (waiting <= 90, "quarter"), default="older")
-    return (
-        drop_matching(delivered, with_code(activations_before(spark, source, run_date)), ["code"])
-        .groupBy("order_number", F.col("code").alias("nfc_code"))
+    delivered = (
+        parcel_tags(parcels)
+        .where(F.col("code") != UNKNOWN_TAG)
+        .groupBy("order_number", "code")
         .agg(day_of(F.min("delivered_at")).alias("delivery_date"))
-        .withColumns({"days_waiting": waiting, "age_band": age_band})
+    )
+    waiting = F.datediff(F.lit(run_date), "delivery_date")
+    age_band = first_match(*[(waiting <= days, band) for band, days in _AGE_BANDS.items()], default="older")
+    return drop_matching(delivered, with_code(activations_before(spark, source, run_date)), ["code"]).select(
+        "order_number",
+        F.col("code").alias("nfc_code"),
+        "delivery_date",
+        waiting.alias("days_waiting"),
+        age_band.alias("age_band"),
     )
 
 

@@ -36,9 +36,9 @@ def with_first_activation(orders: DataFrame, tags: DataFrame, activations: DataF
 
     ``orders`` has one row per order number, and ``tags`` and ``activations`` have a ``code``.
     """
-    shipped = skew_join(tags.select("order_number", "code"), orders.select("order_number", "ordered_at"), ["order_number"])
+    codes = tags.select("order_number", "code").dropna().distinct()
     activated = asof_join(
-        shipped.dropna().distinct(),
+        skew_join(codes, orders.select("order_number", "ordered_at"), ["order_number"]),
         activations,
         ["code"],
         left_time="ordered_at",

@@ -11,7 +11,7 @@ from tollmark.functions.rules import first_match
 from tollmark.operators.joins import keep_matching, skew_join, stack
 from tollmark.operators.series import exact_percentiles, fill_gaps
 from tollmark.plans.ledger.charges import read_charges
-from tollmark.plans.parking.stays import group_merchants, known_stays
+from tollmark.plans.parking.stays import group_merchants, known_stays, with_places
 from tollmark.settings import MALL_GROUP_ID, RUN_DATE
 from tollmark.sources import Source, read_table
 
@@ -22,8 +22,7 @@ def month_coverage(
     """The months that begin after ``after`` and hold parking transactions of one group, in order."""
     merchants = group_merchants(spark, source, group_id)
     stays = skew_join(read_table(spark, source, "parking_stays"), merchants, ["merchant_id"], "left_semi")
-    recent = read_table(spark, source, "tag_transactions").where(F.col("posted_at") >= month_start(after, 1))
-    parked = keep_matching(recent, stays, ["transaction_id"])
+    parked = with_places(read_charges(spark, source, F.col("posted_at") >= month_start(after, 1)), stays)
     return parked.select(month_of("posted_at").alias("month")).distinct().orderBy("month")
 
 

@@ -62,7 +62,7 @@ def replacement_billing(
 
 
 def price(run: BillingRun, history: DataFrame) -> DataFrame:
-    """The run's orders judged against each other and against what ``history`` has booked in other periods."""
+    """The run's orders priced against each other and against what ``history`` has booked in other periods."""
     current = materialize(
         assess(run)
         .select(

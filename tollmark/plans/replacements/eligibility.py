@@ -73,9 +73,9 @@ def _cards_on_file(run: BillingRun) -> DataFrame:
     per day is handed back along each of these links, with everything before the month counted on its first
     day. A link thus carries about 30 rows at most, however many customers share a document.
     """
-    links = run.activations.select("customer_id", "document").dropna()
-    buyers = keep_matching(links, run.orders, ["document"]).distinct()
-    holdings = keep_matching(links, buyers, ["customer_id"]).distinct()
+    links = run.activations.select("customer_id", "document").dropna().distinct()
+    buyers = keep_matching(links, run.orders, ["document"])
+    holdings = keep_matching(links, buyers, ["customer_id"])
     cards = (
         read_table(run.spark, run.source, "payment_cards")
         .where(F.col("registered_at") < run.run_date)

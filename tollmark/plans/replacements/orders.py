@@ -27,7 +27,7 @@ class BillingRun:
     """One run of replacement billing, with what its stages share.
 
     The month's replacements are a small part of the sources. They are computed once, and each stage narrows
-    the large tables to them before it does anything else.
+    the large tables to them before it combines any.
     """
 
     spark: SparkSession
@@ -75,7 +75,7 @@ class BillingRun:
         facts = self.activations.select(
             "subscription_id", "root_subscription_id", "tag_id", day_of("activated_at").alias("activation_date")
         )
-        return materialize(keep_matching(facts, self.orders.select(named), ["subscription_id"]).distinct())
+        return materialize(keep_matching(facts.distinct(), self.orders.select(named), ["subscription_id"]))
 
     def old_tags(self) -> DataFrame:
         """The distinct tags per ``replaced_subscription_id``."""
@@ -120,8 +120,8 @@ def _replacements(run: BillingRun, prefer_activated: bool) -> DataFrame:
         & F.col("sale.is_replacement")
         & ~contains_any_case("channel", run.offer.reseller_channel)
     )
-    origins = keep_matching(run.parcels, orders, ["order_number"]).select("order_number", "origin_id").distinct()
-    tags = _order_tags(orders)
+    origins = run.parcels.select("order_number", "origin_id").distinct()
+    tags = _order_tags(orders).distinct()
     linked = with_started_subscription(with_code(tags), run.activations.where(F.col("activated_at") >= run.month))
     candidates = skew_join(linked, origins, ["order_number"]).select(
         *tags.columns,
@@ -131,7 +131,7 @@ def _replacements(run: BillingRun, prefer_activated: bool) -> DataFrame:
     )
     newest_first = F.desc_nulls_last if prefer_activated else F.desc_nulls_first
     order = [newest_first("actual_replaced_subscription_id"), F.asc_nulls_last(F.upper("nfc_code"))]
-    return keep_top_value(materialize(candidates.distinct()), ["order_number"], tag_or_unknown("nfc_code"), order)
+    return keep_top_value(materialize(candidates), ["order_number"], tag_or_unknown("nfc_code"), order)
 
 
 def _order_tags(orders: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ def inherit_origin(rows: DataFrame, activations: DataFrame, orders: DataFrame, o
         with_code(activations)
         .where(F.col("parent_subscription_id").isNull())
         .select(_CONTRACT, "code", F.explode_outer(one_off).alias("handed_out"))
+        .distinct()
     )
     origins = (
         skew_join(first_tags, ordered, ["code"], "left")

@@ -8,7 +8,7 @@ WITH facts AS (
     LEFT JOIN subscription_origin s ON s.subscription_id = replaced_subscription_id
     LEFT JOIN activation_base a ON a.subscription_id = new_subscription_id
     LEFT JOIN card_at_order USING (order_number)
-), judged AS (
+), assessed AS (
     SELECT *, CASE WHEN contains(channel, 'Support') THEN 'support'
                    WHEN is_free = 0 THEN 'customer_paid'
                    WHEN replaced_subscription_id IS NULL THEN 'no_replaced_subscription'
@@ -16,4 +16,4 @@ WITH facts AS (
                    ELSE 'OK' END AS reason
     FROM facts
 )
-SELECT DISTINCT * EXCLUDE (reason), (reason = 'OK')::INT AS is_billable, reason FROM judged
+SELECT DISTINCT * EXCLUDE (reason), (reason = 'OK')::INT AS is_billable, reason FROM assessed

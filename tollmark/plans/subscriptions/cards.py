@@ -50,7 +50,7 @@ def card_offer_coverage(
 ) -> DataFrame:
     """Each private customer's current card, and whether it qualifies for the offer."""
     activations = individual_activations(spark, source, run_date).where(F.col("customer_id").isNotNull())
-    links = activations.select("customer_id", "document")
+    links = activations.select("customer_id", "document").distinct()
     cards = (
         read_table(spark, source, "payment_cards")
         .where(F.col("registered_at") < run_date)
@@ -58,9 +58,8 @@ def card_offer_coverage(
     )
     newest = F.max("card").alias("card")
     tokens = skew_join(links, approved_tokens(cards).groupBy("document").agg(newest), ["document"])
-    current = prefer_source(
-        tokens.groupBy("customer_id").agg(newest), stored_cards(cards).groupBy("customer_id").agg(newest), ["customer_id"]
-    )
+    stored = stored_cards(cards).groupBy("customer_id").agg(newest)
+    current = prefer_source(tokens.groupBy("customer_id").agg(newest), stored, ["customer_id"])
     customers = links.select("customer_id").distinct().join(current, "customer_id", "left")
     return flag_matching(
         customers.select("customer_id", "card.*"), offer_bins(spark, source, offer), ["card_bin"], "in_offer"

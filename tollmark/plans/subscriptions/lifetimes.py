@@ -76,7 +76,10 @@ def contract_lifetime_summary(spark: SparkSession, source: Source) -> DataFrame:
     subscriptions = (
         read_table(spark, source, "activations")
         .groupBy("subscription_id")
-        .agg(F.coalesce(F.min(contract), "subscription_id").alias(contract), F.min("activated_at").alias("activated_at"))
+        .agg(
+            F.coalesce(F.min(contract), "subscription_id").alias(contract),
+            F.min("activated_at").alias("activated_at"),
+        )
         .join(usage, "subscription_id", "left")
     )
     payments = (

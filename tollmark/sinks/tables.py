@@ -1,15 +1,16 @@
 """Parquet tables that can be updated safely by a job that may stop at any moment.
 
 Overwriting Parquet in place deletes before it writes, and cannot record a batch together with its data. Here
-every write goes to a new version folder, and counts only once an empty file of the same name appears in
-``_commits``. A stop before that changes nothing, and a batch that is offered again after it is skipped.
+every write goes to a new version folder. It takes effect when the next numbered file in ``_commits`` lists the
+folders that now make up the table. A stop before that changes nothing, and a batch that is offered again after
+it is skipped.
 
 Read a table with ``read_stored_table``, since its folder also holds the old versions. Those are never deleted;
 ``obsolete_folders`` lists them for whoever manages retention. A table has one writer at a time.
 """
 
 import json
-from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -23,56 +24,45 @@ from tollmark.operators.joins import keep_matching, stack
 from tollmark.operators.ranking import latest_per_key
 
 _FAN_IN = 8
-_LAYOUT_FILE = "_layout.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class _Version(NamedTuple):
+class _Commit(NamedTuple):
     number: int
-    batch: str
-    folder: str
+    folders: list[str]
+    batches: list[str]
+    layout: dict
 
 
-class VersionedTable(ABC):
+class VersionedTable:
     """What both kinds of table share: version folders and their commits."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, **layout: list[str]):
         self.schema = schema.toNullable()
         self._spark = spark
         self._root = Folder(spark, path)
+        self._layout = {"schema": self.schema.jsonValue(), **layout}
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return not self._versions()
+        return _last_commit(self._root).number == 0
 
-    def batches(self) -> set[str]:
-        """Names of the batches that have been committed."""
-        return {version.batch for version in self._versions() if version.batch}
+    def batches(self) -> list[str]:
+        """Names of the batches that a write would skip."""
+        return _last_commit(self._root).batches
 
     def obsolete_folders(self) -> list[str]:
-        """Committed version folders that no longer contribute to the table."""
-        live = {name.partition("/")[0] for name in self._live_folders()}
-        return [f"{self._root.path}/{old.folder}" for old in self._versions() if old.folder not in live]
-
-    @abstractmethod
-    def _live_folders(self) -> list[str]:
-        """The folders that make up the table now, relative to its root."""
-
-    def _versions(self) -> list[_Version]:
-        return _committed_versions(self._root)
-
-    def _next_version(self, batch: str) -> _Version | None:
-        """The version to write, or None if the batch is already in the table."""
-        versions = self._versions()
-        if batch and any(version.batch == batch for version in versions):
-            return None
-        number = len(versions) + 1
-        return _Version(number, batch, f"version={number:08d}_{uuid4().hex[:12]}_{batch}")
-
-    def _commit(self, version: _Version, **layout: list[str]) -> None:
-        description = json.dumps({"schema": self.schema.jsonValue(), **layout})
-        self._root.make_file(f"{version.folder}/{_LAYOUT_FILE}", description.encode())
-        self._root.make_file(f"_commits/{version.folder}")
+        """Folders of earlier versions and failed attempts that do not contribute to the table."""
+        last = _last_commit(self._root)
+        live = {name.partition("/")[0] for name in last.folders}
+        earlier = [name for name in self._root.names("version=*") if name < _version_name(last.number + 1)]
+        return [f"{self._root.path}/{name}" for name in earlier if name not in live]
+
+    def _commit(self, version: str, number: int, folders: list[str], batches: list[str]) -> None:
+        commit = _Commit(number, folders, [batch for batch in batches if batch], self._layout)
+        self._root.make_file(f"{version}/_commit.json", json.dumps(commit._asdict()).encode())
+        self._root.make_folder("_commits")
+        self._root.rename(f"{version}/_commit.json", _commit_name(number))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
@@ -87,55 +77,48 @@ class VersionedTable(ABC):
 class PartitionedTable(VersionedTable):
     """A table that is replaced partition by partition, or as a whole if it has no partition columns.
 
-    Partition columns hold integers or dates.
+    Partition columns hold integers or dates. The table remembers the names of all its batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()):
-        super().__init__(spark, path, schema)
         self._partition_by = list(partition_by)
+        super().__init__(spark, path, schema, partition_by=self._partition_by)
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not affect the returned DataFrame."""
-        return self._read(self._live_folders(), self.schema)
+        return self._read(_last_commit(self._root).folders, self.schema)
 
     def replace(self, rows: DataFrame, *, also: Iterable[Sequence] = (), batch: str = "") -> None:
         """Replace the partitions that occur in ``rows``, and empty those in ``also`` that do not."""
-        version = self._next_version(batch)
-        if version is None:
+        last = _last_commit(self._root)
+        if batch in last.batches:
             return
-        for values in also:
-            self._root.make_folder(f"{version.folder}/{self._partition_folder(values)}")
+        version = _new_version(last)
         rows = self._conform(rows)
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.mode("append").partitionBy(*self._partition_by).parquet(f"{self._root.path}/{version.folder}")
-        self._commit(version, partition_by=self._partition_by)
+        rows.write.partitionBy(*self._partition_by).parquet(f"{self._root.path}/{version}")
 
-    def _partition_folder(self, values: Sequence) -> str:
+        written = self._root.names("/".join([version, *[f"{name}=*" for name in self._partition_by]]))
+        replaced = {name.partition("/")[2] for name in written} | {self._partition_name(values) for values in also}
+        kept = [name for name in last.folders if name.partition("/")[2] not in replaced]
+        self._commit(version, last.number + 1, kept + written, [*last.batches, batch])
+
+    def _partition_name(self, values: Sequence) -> str:
         pairs = zip(self._partition_by, values, strict=True)
         return "/".join(f"{name}={_NULL_PARTITION if value is None else value}" for name, value in pairs)
 
-    def _live_folders(self) -> list[str]:
-        committed = {version.folder for version in self._versions()}
-        pattern = "/".join(f"{name}=*" for name in ["version", *self._partition_by])
-        newest = {}
-        for name in self._root.names(pattern):
-            folder, _, partition = name.partition("/")
-            if folder in committed:
-                newest[partition] = name
-        return list(newest.values())
-
 
 class KeyedTable(VersionedTable):
     """A table with one row per key, to which each write adds only the rows that changed.
 
     Reading takes each key's newest row. To keep that cheap, every 8th write absorbs the seven before it,
-    every 64th the 63 before it, and so on.
+    every 64th the 63 before it, and so on. The table remembers its last batch, the only one a stream replays.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
         self._keys = list(keys)
+        super().__init__(spark, path, schema, keys=self._keys)
         self._stored = T.StructType([*self.schema]).add("_version", "long").add("_removed", "boolean")
 
     def read(self) -> DataFrame:
@@ -148,41 +131,28 @@ class KeyedTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, *, remove: DataFrame | None = None, batch: str = "") -> None:
         """Insert or update ``rows``, which have distinct keys, and drop the other keys listed in ``remove``."""
-        version = self._next_version(batch)
-        if version is None:
+        last = _last_commit(self._root)
+        if batch in last.batches:
             return
-        stamp = F.lit(version.number).cast("long").alias("_version")
+        number, version = last.number + 1, _new_version(last)
+        stamp = F.lit(number).cast("long").alias("_version")
         parts = [self._conform(rows).select("*", stamp, F.lit(False).alias("_removed"))]
         if remove is not None:
             parts.append(remove.select(*self._keys, stamp, F.lit(True).alias("_removed")))
-        if absorbed := self._live_folders(after=version.number - self._span(version.number)):
+        kept = len(last.folders) - _absorbed_folders(number)
+        if absorbed := last.folders[kept:]:
             parts.append(self._read(absorbed, self._stored))
         changes = latest_per_key(stack(*parts), self._keys, "_version", ["_removed"]) if parts[1:] else parts[0]
-        changes.write.parquet(f"{self._root.path}/{version.folder}")
-        self._commit(version, keys=self._keys)
+        changes.write.parquet(f"{self._root.path}/{version}")
+        self._commit(version, number, [*last.folders[:kept], version], [batch])
 
     def _newest(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        folders = self._live_folders()
+        folders = _last_commit(self._root).folders
         rows = narrow(self._read(folders, self._stored))
         if len(folders) > 1:
             rows = latest_per_key(rows, self._keys, "_version")
         return rows.where(~F.col("_removed")).select(*self.schema.names)
 
-    def _span(self, number: int) -> int:
-        """How many writes a version holds: the largest power of the fan-in that divides its number."""
-        span = 1
-        while number % (span * _FAN_IN) == 0:
-            span *= _FAN_IN
-        return span
-
-    def _live_folders(self, after: int = 0) -> list[str]:
-        versions = self._versions()
-        folders, number = [], len(versions)
-        while number > after:
-            folders.append(versions[number - 1].folder)
-            number -= self._span(number)
-        return folders
-
 
 def replace_table(path: str, rows: DataFrame) -> DataFrame:
     """Make ``rows`` the whole content of the unpartitioned table at ``path``, and return them as stored."""
@@ -192,12 +162,10 @@ def replace_table(path: str, rows: DataFrame) -> DataFrame:
 
 
 def open_table(spark: SparkSession, path: str) -> PartitionedTable | KeyedTable:
-    """The table that a job has written to ``path``, with the layout of its last write."""
-    root = Folder(spark, path)
-    versions = _committed_versions(root)
-    if not versions:
+    """The table that a job has written to ``path``."""
+    layout = _last_commit(Folder(spark, path)).layout
+    if not layout:
         raise FileNotFoundError(f"No table has been committed in {path}")
-    layout = json.loads(root.read_file(f"{versions[-1].folder}/{_LAYOUT_FILE}"))
     kind = KeyedTable if "keys" in layout else PartitionedTable
     return kind(spark, path, T.StructType.fromJson(layout.pop("schema")), **layout)
 
@@ -207,10 +175,26 @@ def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
     return open_table(spark, path).read()
 
 
-def _committed_versions(root: Folder) -> list[_Version]:
-    versions = []
-    for marker in root.names("_commits/version=*"):
-        folder = marker.removeprefix("_commits/")
-        number, _, batch = folder.removeprefix("version=").split("_", 2)
-        versions.append(_Version(int(number), batch, folder))
-    return sorted(versions)
+def _last_commit(root: Folder) -> _Commit:
+    """Found by bisection, because a stream that has run for long has too many commits to list."""
+    beyond = 1
+    while root.exists(_commit_name(beyond)):
+        beyond *= 2
+    number = bisect_left(range(1, beyond), True, key=lambda candidate: not root.exists(_commit_name(candidate)))
+    return _Commit(**json.loads(root.read_file(_commit_name(number)))) if number else _Commit(0, [], [], {})
+
+
+def _absorbed_folders(number: int) -> int:
+    return 0 if number % _FAN_IN else _FAN_IN - 1 + _absorbed_folders(number // _FAN_IN)
+
+
+def _new_version(last: _Commit) -> str:
+    return f"{_version_name(last.number + 1)}_{uuid4().hex[:12]}"
+
+
+def _version_name(number: int) -> str:
+    return f"version={number:010d}"
+
+
+def _commit_name(number: int) -> str:
+    return f"_commits/{number:010d}.json"

@@ -11,7 +11,7 @@ from tollmark.sources import Source
 from tollmark.sources.schemas import BOOLEAN, LONG, TEXT, record
 from tollmark.streaming.runner import CATCH_UP, Pace, StreamJob
 
-CURRENT_TOKEN_SCHEMA = record(document=TEXT, attempts=LONG, approvals=LONG, card_id=LONG, card_bin=TEXT, in_offer=BOOLEAN)
+TOKEN_SCHEMA = record(document=TEXT, attempts=LONG, approvals=LONG, card_id=LONG, card_bin=TEXT, in_offer=BOOLEAN)
 
 
 def stream_current_token(
@@ -19,7 +19,7 @@ def stream_current_token(
 ) -> DataFrame:
     """Each document's registration attempts, its current approved token and whether that is in the offer."""
     job = StreamJob(spark, source, "current_token", folder, pace)
-    table = KeyedTable(spark, job.table_path, CURRENT_TOKEN_SCHEMA, ["document"])
+    table = KeyedTable(spark, job.table_path, TOKEN_SCHEMA, ["document"])
     documents = (
         token_attempts(job.read("payment_cards"))
         .where(F.col("document").isNotNull())

@@ -111,25 +111,19 @@ def stream_velocity_alerts(
 ) -> DataFrame:
     """Hours, starting every quarter, in which one subscription entered several car parks: a sign of cloning.
 
-    Merchants are counted as they first appear in a window, so no state row holds a growing set of them.
+    A window's state is the set of its merchants, not of its requests, so the number of car parks bounds it even
+    for the busiest fleet.
     """
     job = StreamJob(spark, source, "velocity_alerts", folder, pace)
-    alert = ["subscription_id", "window_start"]
-    entries = (
-        job.read("auth_requests")
-        .select("subscription_id", "merchant_id", "entered_at")
-        .dropna()
-        .withColumn("window_start", F.window("entered_at", "60 minutes", "15 minutes")["start"])
-    )
-    new_merchants = first_arrivals(entries.drop("entered_at"), [*alert, "merchant_id"])
     alerts = (
-        stack(entries.drop("merchant_id"), new_merchants)
-        .groupBy(*alert)
+        job.read("auth_requests")
+        .dropna(subset=["subscription_id", "merchant_id", "entered_at"])
+        .groupBy("subscription_id", F.window("entered_at", "60 minutes", "15 minutes")["start"].alias("window_start"))
         .agg(
-            F.count("merchant_id").alias("merchant_count"),
+            F.size(F.collect_set("merchant_id")).cast("long").alias("merchant_count"),
             F.min("entered_at").alias("first_entered_at"),
             F.max("entered_at").alias("last_entered_at"),
         )
         .where(F.col("merchant_count") >= least_merchants)
     )
-    return job.upsert(alerts, alert)
+    return job.upsert(alerts, ["subscription_id", "window_start"])
