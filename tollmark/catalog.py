@@ -46,6 +46,7 @@ REPORTS = _by_name(
     billable.sponsor_monthly_statement,
     billing_audits.billing_activation_audit,
     billing_audits.dormant_billable_tags,
+    billing_audits.billable_tags_outside_offer,
     retention.billable_tag_movement,
     retention.billing_retention_cohorts,
     statuses.tag_status_periods,
@@ -67,6 +68,8 @@ REPORTS = _by_name(
     billing.replacement_billing,
     replacement_audits.replacement_lookback,
     replacement_audits.sponsor_fee_replay,
+    replacement_audits.replaced_subscription_mismatches,
+    replacement_audits.replacement_booking_changes,
     cohorts.replacement_cohorts,
     cohorts.cohort_replacement_curve,
     activations.activation_base,

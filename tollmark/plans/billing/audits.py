@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollmark.functions.dates import day_of, in_period, month_of
+from tollmark.functions.money import total_or_zero
 from tollmark.functions.rules import first_match
 from tollmark.operators.asof import asof_join
-from tollmark.operators.joins import flag_matching, skew_join
-from tollmark.plans.billing.billable import read_billable
+from tollmark.operators.joins import drop_matching, flag_matching, skew_join
+from tollmark.plans.billing.billable import billable_tags, read_billable
 from tollmark.plans.subscriptions.activations import ending
-from tollmark.settings import RUN_DATE
+from tollmark.plans.subscriptions.cards import offer_bins
+from tollmark.settings import BANK_OFFER, RUN_DATE, Offer
 from tollmark.sources import Source, read_table
 
 
@@ -76,3 +78,15 @@ def dormant_billable_tags(
         .where(idle >= idle_days)
         .select("tag_id", "activation_date", "last_used", idle.alias("idle_days"), "remuneration")
     )
+
+
+def billable_tags_outside_offer(
+    spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, offer: Offer = BANK_OFFER
+) -> DataFrame:
+    """Per card BIN that the offer does not allow, the tags exported this month and the remuneration at stake."""
+    per_bin = (
+        billable_tags(spark, source, run_date=run_date, offer=offer)
+        .groupBy("card_bin")
+        .agg(F.count("*").alias("tags"), total_or_zero("remuneration").alias("remuneration"))
+    )
+    return drop_matching(per_bin, offer_bins(spark, source, offer), ["card_bin"])

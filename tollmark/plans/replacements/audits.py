@@ -1,11 +1,17 @@
-"""Second opinions on the replacements that have been booked."""
+"""Second opinions on replacement billing."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollmark.operators.joins import skew_join
+from tollmark.functions.dates import in_period
+from tollmark.functions.rules import first_match
+from tollmark.operators.joins import skew_join, stack
 from tollmark.operators.lookback import lookback_prior
-from tollmark.settings import BANK_OFFER, REPEAT, SPONSORED, Offer
+from tollmark.plans.replacements.billing import price
+from tollmark.plans.replacements.orders import BillingRun, replacement_orders
+from tollmark.settings import BANK_OFFER, REPEAT, RUN_DATE, SPONSORED, Offer
 from tollmark.sources import Source, read_table
 
 _CONTRACT = "root_subscription_id"
@@ -68,5 +74,42 @@ def sponsor_fee_replay(spark: SparkSession, source: Source, *, offer: Offer = BA
     )
 
 
+def replaced_subscription_mismatches(
+    spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, offer: Offer = BANK_OFFER
+) -> DataFrame:
+    """The month's activated replacements that replaced another subscription than their order says.
+
+    Billing goes by what the order says, so these may be charged to the wrong contract or not at all.
+    """
+    declared, actual = F.col("replaced_subscription_id"), F.col("actual_replaced_subscription_id")
+    finding = first_match((declared.isNull(), "undeclared"), (actual.isNull(), "new_contract"), default="other_parent")
+    return (
+        replacement_orders(spark, source, run_date=run_date, offer=offer, prefer_activated=True)
+        .where(F.col("new_subscription_id").isNotNull() & ~declared.eqNullSafe(actual))
+        .select("order_number", "new_subscription_id", declared, actual, finding.alias("finding"))
+        .distinct()
+    )
+
+
+def replacement_booking_changes(
+    spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, offer: Offer = BANK_OFFER
+) -> DataFrame:
+    """The orders whose fee would change if the billing month were booked again now; to read before a refresh."""
+    run = BillingRun(spark, source, run_date, offer)
+    history = read_table(spark, source, "replacement_history")
+    fee = F.when(F.col("outcome") == SPONSORED, offer.replacement_fee)
+    fees = stack(
+        history.where(in_period(run.month)).select("order_number", fee.alias("booked_fee")),
+        price(run, history).select("order_number", fee.alias("current_fee")),
+    )
+    return (
+        fees.fillna(0)
+        .groupBy("order_number")
+        .agg(*[F.max(name).alias(name) for name in ("booked_fee", "current_fee")])
+        .withColumn("adjustment", F.col("current_fee") - F.col("booked_fee"))
+        .where(F.col("adjustment") != 0)
+    )
+
+
 def _last(payments: Column) -> Column:
     return F.try_element_at(payments, F.lit(-1))
