@@ -119,7 +119,7 @@ def parking_revenue_incremental(spark: SparkSession, source: Source, *, folder:
         )
     )
     with working_data():
-        for batch, rows in _monthly_batches(additions, "posting_month"):
+        for batch, rows in _monthly_batches(additions.hint("rebalance", "posting_month"), "posting_month"):
             add_revenue(table, rows, batch)
     return table.read().drop("entry_month")
 
@@ -145,6 +145,6 @@ def _is_pending(table: PartitionedTable, time: str) -> Column:
 
 def _monthly_batches(rows: DataFrame, time: str) -> Iterator[tuple[str, DataFrame]]:
     """The name and rows of each month, oldest first. The input is scanned once, however many months it has."""
-    staged = materialize(rows.withColumn("batch", month_of(time)).hint("rebalance", "batch"), ["batch"])
+    staged = materialize(rows.withColumn("batch", month_of(time)), ["batch"])
     for (month,) in sorted(staged.select("batch").distinct().collect()):
         yield month.isoformat(), staged.where(F.col("batch") == month)

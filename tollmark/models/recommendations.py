@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tollmark.models.evaluation import publish
 from tollmark.operators.cooccurrence import shared_members
 from tollmark.operators.joins import skew_join, stack
+from tollmark.operators.ranking import top_per_key
 from tollmark.operators.running import number_rows
 from tollmark.plans.ledger.charges import is_attributable, read_charges
 from tollmark.plans.parking.stays import known_stays, with_places
@@ -19,6 +20,8 @@ _VISIT = ["subscription_id", "merchant_id"]
 _PRIOR_AUDIENCE = 10
 # The most that popularity adds to a score: enough to order the merchants that nothing else speaks for.
 _POPULARITY_WEIGHT = 0.01
+# Votes are whole millionths. They add up the same in any order, so near-ties keep their places between runs.
+_VOTE_UNITS = 1_000_000
 
 
 def merchant_recommendations(
@@ -44,30 +47,19 @@ def merchant_recommendations(
         known = visits.where(F.col("visits") > 0)
         audiences = known.groupBy("merchant_id").agg(F.count("*").alias("audience"))
         merchants = materialize(number_rows(audiences, [F.desc("audience"), "merchant_id"], "rank"))
-
-        votes = skew_join(known, _neighbours(known, merchants, neighbours), ["merchant_id"]).select(
-            "subscription_id",
-            F.col("neighbour").alias("merchant_id"),
-            (F.log1p("visits") * F.col("share")).alias("vote"),
-        )
-        popular = _popular(known, merchants, places)
-        unvisited = (
-            stack(votes, popular, known)
-            .groupBy(*_VISIT)
-            # Decimals add up the same in any order, which keeps near-ties from changing places between runs.
-            .agg(F.sum(F.col("vote").cast("decimal(8,6)")).alias("votes"), F.max("visits").alias("visits"))
-            .where(F.col("visits").isNull())
-        )
-        score = F.coalesce(F.col("votes").cast("double"), F.lit(0.0)) + _POPULARITY_WEIGHT / F.col("rank")
-        scored = skew_join(unvisited, merchants, ["merchant_id"]).withColumn("score", score)
-        suggestions = _best(scored, "subscription_id", [F.desc("score"), "merchant_id"], places)
-
-        baseline = _best(popular.join(known, _VISIT, "left_anti"), "subscription_id", ["rank"], places)
+        nearest = materialize(_neighbours(known, merchants, neighbours))
+
+        # While the merchants are few enough to broadcast, votes are cast, added and ranked without a shuffle.
+        baskets = known.repartition("subscription_id")
+        popular = _popular(baskets, merchants, places)
+        scores = _scores(baskets, popular, nearest, merchants)
+        best_first = [F.desc("score"), F.asc("merchant_id")]
+        suggestions = top_per_key(scores, ["subscription_id"], best_first, places, "position")
         later = visits.where(F.col("visits") == 0)
         return publish(
             output_folder(spark, folder, "recommendations"),
             suggestions.select("subscription_id", "position", "merchant_id", "score"),
-            lambda predictions: stack(_hits(predictions, later, "model"), _hits(baseline, later, "baseline")),
+            lambda predictions: stack(_hits(predictions, later, "model"), _hits(popular, later, "baseline")),
         )
 
 
@@ -77,21 +69,39 @@ def _neighbours(known: DataFrame, merchants: DataFrame, count: int) -> DataFrame
         F.struct(F.col("item_b").alias("merchant_id"), F.col("item_a").alias("neighbour")),
     )
     pairs = shared_members(known, *_VISIT).select(F.inline(both_ways), "shared")
-    nearest = _best(pairs, "merchant_id", [F.desc("shared"), "neighbour"], count)
+    nearest = top_per_key(pairs, ["merchant_id"], [F.desc("shared"), F.asc("neighbour")], count, "position")
     share = F.col("shared") / (F.col("audience") + _PRIOR_AUDIENCE)
     return nearest.join(merchants, "merchant_id").select("merchant_id", "neighbour", share.alias("share"))
 
 
 def _popular(known: DataFrame, merchants: DataFrame, places: int) -> DataFrame:
-    """Enough of the most popular merchants for each subscription that ``places`` of them are new to it."""
-    needed = known.groupBy("subscription_id").agg((F.count("*") + places).alias("needed"))
-    ranks = needed.select("subscription_id", F.explode(F.sequence(F.lit(1), "needed")).alias("rank"))
-    return skew_join(ranks, merchants, ["rank"]).select(*_VISIT, "rank")
+    """For each subscription, the ``places`` most popular merchants that are new to it."""
+    visited = F.collect_list("rank")
+    unvisited = F.array_except(F.sequence(F.lit(1), F.count("*") + places), visited)
+    ranks = (
+        skew_join(known, merchants, ["merchant_id"])
+        .groupBy("subscription_id")
+        .agg(F.slice(unvisited, 1, places).alias("ranks"))
+        .select("subscription_id", F.explode("ranks").alias("rank"))
+    )
+    return skew_join(ranks, merchants, ["rank"]).select(*_VISIT)
 
 
-def _best(rows: DataFrame, key: str, order: list[Column | str], count: int) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+def _scores(known: DataFrame, popular: DataFrame, nearest: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The score of every unvisited merchant that has a vote or could make a list by popularity alone."""
+    votes = skew_join(known, nearest, ["merchant_id"]).select(
+        "subscription_id",
+        F.col("neighbour").alias("merchant_id"),
+        (F.log1p("visits") * F.col("share") * _VOTE_UNITS).cast("long").alias("vote"),
+    )
+    unvisited = (
+        stack(votes, popular, known)
+        .groupBy(*_VISIT)
+        .agg(F.coalesce(F.sum("vote"), F.lit(0)).alias("votes"), F.max("visits").alias("visits"))
+        .where(F.col("visits").isNull())
+    )
+    score = F.col("votes") / _VOTE_UNITS + _POPULARITY_WEIGHT / F.col("rank")
+    return skew_join(unvisited, merchants, ["merchant_id"]).withColumn("score", score)
 
 
 def _hits(suggestions: DataFrame, later_visits: DataFrame, scorer: str) -> DataFrame:

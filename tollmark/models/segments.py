@@ -10,6 +10,8 @@ from tollmark.workspace import materialize, output_folder, working_data
 
 _SHARES = ["parking_share", "weekend_share", "evening_share"]
 _SEGMENTS = 4
+# A squared distance that the twelve decimals of a centre can account for.
+_SAME_POINT = 1e-18
 
 
 def usage_segments(
@@ -48,23 +50,29 @@ def _learn(points: DataFrame, tolerance: float) -> Column:
     makes the result independent of how the data is partitioned.
     """
     segment = (F.col("parking_share") >= 0.5).cast("int") * 2 + (F.col("weekend_share") >= 0.5).cast("int")
-    previous = F.lit(-1)
     centre = F.array([F.avg(F.col(name).cast("decimal(13,12)")).cast("double") for name in _SHARES]).alias("centre")
+    previous, previous_count = F.lit(-1), 0
     while True:
         groups = (
             points.groupBy(segment.alias("segment"))
             .agg(centre, F.count("*").alias("size"), F.count_if(segment != previous).alias("moved"))
             .collect()
         )
-        moved, size = sum(group.moved for group in groups), sum(group.size for group in groups)
-        centres = {group.segment: group.centre for group in groups}
-        if moved == 0 or (moved <= tolerance * size and sum(group.moved < group.size for group in groups) == _SEGMENTS):
+        # The points that moved are those that were nearer to another mean of the previous segments.
+        allowed = tolerance * sum(group.size for group in groups) if previous_count == _SEGMENTS else 0
+        if sum(group.moved for group in groups) <= allowed:
             return previous
-        if unused := set(range(_SEGMENTS)) - centres.keys():
-            farthest = points.agg(F.max(F.struct(_nearest(centres)["distance"], *_SHARES))).first()[0]
-            if farthest[0] > 1e-18:
-                centres[min(unused)] = list(farthest[1:])
-        previous, segment = segment, _nearest(centres)["segment"]
+        centres = _refilled({group.segment: group.centre for group in groups}, points)
+        previous, previous_count, segment = segment, len(groups), _nearest(centres)["segment"]
+
+
+def _refilled(centres: dict[int, list[float]], points: DataFrame) -> dict[int, list[float]]:
+    """The centres, with one empty segment restarted at the point that is farthest from all of them."""
+    if unused := set(range(_SEGMENTS)) - centres.keys():
+        distance, *farthest = points.agg(F.max(F.struct(_nearest(centres)["distance"], *_SHARES))).first()[0]
+        if distance > _SAME_POINT:
+            return centres | {min(unused): farthest}
+    return centres
 
 
 def _nearest(centres: dict[int, list[float]]) -> Column:

@@ -16,13 +16,18 @@ def ascending(*columns: Column | str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in columns]
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each key in the given order; null is a key like any other.
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, name: str) -> DataFrame:
+    """The first ``count`` rows of each key, with their position as ``name``; null is a key like any other.
 
-    Spark pushes this limit below the shuffle, so each task sends one row per key however hot the key is.
+    Spark pushes this limit below the shuffle, so a task sends no more rows than that however hot the key is.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
+    return rows.withColumn(name, position).where(F.col(name) <= count)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each key in the given order."""
+    return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str] = ()) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tollmark.functions.dates import day_of, in_period, month_of
 from tollmark.functions.money import total_or_zero
-from tollmark.functions.rules import first_match
-from tollmark.operators.asof import asof_join
+from tollmark.functions.rules import first_match, is_true
 from tollmark.operators.joins import drop_matching, flag_matching, skew_join
 from tollmark.plans.billing.billable import billable_tags, read_billable
 from tollmark.plans.subscriptions.activations import ending
@@ -18,39 +17,36 @@ from tollmark.sources import Source, read_table
 
 
 def billing_activation_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Billed tag-months during which no activation of that tag and subscription was live, with the reason."""
+    """Billed tag-months during which no activation of that tag and subscription was live, with the reason.
+
+    Both sides are reduced to months before they meet, so the calendar bounds every key.
+    """
+    holder = ["subscription_id", "tag_id"]
     billed = (
         read_billable(spark, source)
         .where(F.col("reference_date").isNotNull())
-        .select(F.last_day("reference_date").alias("last_day"), "tag_id", "subscription_id")
+        .select(month_of("reference_date").alias("month"), *holder)
         .distinct()
     )
-    activations = (
-        read_table(spark, source, "activations")
-        .where(F.col("activated_at").isNotNull())
-        .select("subscription_id", "tag_id", day_of("activated_at").alias("activated_on"), ending().alias("ending"))
+    activations = read_table(spark, source, "activations").where(F.col("activated_at").isNotNull())
+    spans = (
+        activations.groupBy(*holder, month_of("activated_at").alias("first_month"))
+        .agg(F.max(ending())["cancelled_at"].alias("cancelled_at"))
+        .groupBy(*holder)
+        .agg(F.sort_array(F.collect_list(F.struct("first_month", "cancelled_at"))).alias("spans"))
     )
-    month = month_of("last_day")
-    unbacked = asof_join(
-        billed,
-        activations,
-        ["subscription_id", "tag_id"],
-        left_time="last_day",
-        right_time="activated_on",
-        direction="backward",
-        pick=F.max,
-        value="ending",
-    ).where(F.col("ending").isNull() | (F.col("ending.cancelled_at") < month))
-
-    explained = flag_matching(unbacked, activations, ["subscription_id"], "has_activation")
-    explained = flag_matching(explained, activations, ["subscription_id", "tag_id"], "has_tag")
+    month = F.col("month")
+    is_backed = F.exists("spans", lambda span: (span["first_month"] <= month) & ~is_true(span["cancelled_at"] < month))
+    unbacked = billed.join(spans, holder, "left").where(~is_true(is_backed))
     finding = first_match(
         (~F.col("has_activation"), "no_activation"),
-        (~F.col("has_tag"), "other_tag"),
-        (F.col("ending").isNull(), "not_yet_active"),
+        (F.col("spans").isNull(), "other_tag"),
+        (F.col("spans")[0]["first_month"] > month, "not_yet_active"),
         default="already_cancelled",
     )
-    return explained.select(month.alias("month"), "tag_id", "subscription_id", finding.alias("finding"))
+    return flag_matching(unbacked, activations, ["subscription_id"], "has_activation").select(
+        month, "tag_id", "subscription_id", finding.alias("finding")
+    )
 
 
 def dormant_billable_tags(

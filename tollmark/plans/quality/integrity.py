@@ -1,6 +1,6 @@
 """How far the sources are from having keys and foreign keys."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollmark.operators.joins import stack
@@ -16,15 +16,17 @@ PRESUMED_KEYS = {
     "replacement_history": ["year", "month", "order_number"],
 }
 
+# Each key with the columns that refer to it.
 FOREIGN_KEYS = {
-    "parking_stays.transaction_id": "tag_transactions.transaction_id",
-    "auth_requests.transaction_id": "tag_transactions.transaction_id",
-    "parking_stays.merchant_id": "merchants.merchant_id",
-    "tag_transactions.subscription_id": "subscriptions.subscription_id",
-    "order_shipments.order_number": "tag_orders.order_number",
-    "activations.parent_subscription_id": "activations.subscription_id",
-    "tag_orders.replaced_subscription_id": "activations.subscription_id",
-    "billing_history.root_subscription_id": "activations.subscription_id",
+    "tag_transactions.transaction_id": ["parking_stays.transaction_id", "auth_requests.transaction_id"],
+    "merchants.merchant_id": ["parking_stays.merchant_id"],
+    "subscriptions.subscription_id": ["tag_transactions.subscription_id"],
+    "tag_orders.order_number": ["order_shipments.order_number"],
+    "activations.subscription_id": [
+        "activations.parent_subscription_id",
+        "tag_orders.replaced_subscription_id",
+        "billing_history.root_subscription_id",
+    ],
 }
 
 
@@ -44,11 +46,8 @@ def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
         table, name = qualified_name.split(".")
         return read_table(spark, source, table).select(F.col(name).alias("value"))
 
-    audits = [
-        _orphans(values(link), values(target)).select(F.lit(link).alias("link"), "*")
-        for link, target in FOREIGN_KEYS.items()
-    ]
-    return stack(*audits)
+    audits = [_orphans(values(key), {link: values(link) for link in links}) for key, links in FOREIGN_KEYS.items()]
+    return stack(*audits).fillna(0)
 
 
 def key_profile(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -71,17 +70,28 @@ def key_profile(rows: DataFrame, keys: list[str]) -> DataFrame:
     ).fillna(0)
 
 
-def _orphans(values: DataFrame, targets: DataFrame) -> DataFrame:
+def _orphans(keys: DataFrame, links: dict[str, DataFrame]) -> DataFrame:
+    """One row per link. The key and all that refer to it are counted per value in a single shuffle."""
+    uses = [values.withColumn("link", F.lit(index)) for index, values in enumerate(links.values())]
     per_value = (
-        stack(values.withColumn("uses", F.lit(1)), targets.withColumn("exists", F.lit(True)))
+        stack(keys, *uses)
         .groupBy("value")
-        .agg(F.count("uses").alias("uses"), F.max("exists").alias("exists"))
+        .agg(
+            F.bool_or(F.col("link").isNull()).alias("exists"),
+            F.array([F.count_if(F.col("link") == index) for index in range(len(links))]).alias("uses"),
+        )
     )
     is_null = F.col("value").isNull()
-    is_orphan = ~is_null & F.col("exists").isNull()
-    return per_value.agg(
-        F.sum("uses").alias("row_count"),
-        F.sum(F.when(is_null, F.col("uses"))).alias("null_rows"),
-        F.sum(F.when(is_orphan, F.col("uses"))).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_values"),
-    ).fillna(0)
+    is_orphan = ~is_null & ~F.col("exists")
+
+    def figures(link: str, rows: Column) -> Column:
+        return F.struct(
+            F.lit(link).alias("link"),
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(is_null, rows)).alias("null_rows"),
+            F.sum(F.when(is_orphan, rows)).alias("orphan_rows"),
+            F.count_if(is_orphan & (rows > 0)).alias("orphan_values"),
+        )
+
+    audits = F.array([figures(link, F.col("uses")[index]) for index, link in enumerate(links)])
+    return per_value.agg(audits.alias("audits")).select(F.inline("audits"))

@@ -143,6 +143,8 @@ class KeyedTable(VersionedTable):
         if absorbed := last.folders[kept:]:
             parts.append(self._read(absorbed, self._stored))
         changes = latest_per_key(stack(*parts), self._keys, "_version", ["_removed"]) if parts[1:] else parts[0]
+        if not kept:
+            changes = changes.where(~F.col("_removed"))
         changes.write.parquet(f"{self._root.path}/{version}")
         self._commit(version, number, [*last.folders[:kept], version], [batch])
 
