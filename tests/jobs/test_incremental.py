@@ -33,6 +33,12 @@ def test_snapshots_can_be_merged_in_any_order_and_again(spark, awkward, tmp_path
     assert_matches_definition(table.read().drop("order_date"), "tag_state_upsert", awkward)
 
 
+def test_placeholder_dates_form_batches_like_any_other(spark, tables):
+    days = [on("0001-01-01"), on("9999-12-31")]
+    source = tables(billing_history=[dict(tag_id=1, reference_date=day) for day in days])
+    assert tuples(tag_state_upsert(spark, source).select("first_seen", "last_seen")) == [tuple(days)]
+
+
 def test_a_late_posting_corrects_its_day_and_rewrites_no_other_month(spark, tables, tmp_path):
     entries = {1: "2024-01-31", 2: "2024-02-10", 3: "2024-01-31"}
     source = tables(

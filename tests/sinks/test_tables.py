@@ -27,7 +27,9 @@ def test_only_the_given_partitions_are_replaced(spark, tmp_path):
 
     table.replace(rows(spark), also=[(1,), (None,)])
     assert tuples(table.read()) == [(2, "new")]
-    assert len(table.obsolete_folders()) == 1
+    (live_file,) = table.read().inputFiles()
+    unread = [str(folder) for folder in sorted(tmp_path.glob("version=*")) if folder.name not in live_file]
+    assert len(unread) == 2 and table.obsolete_folders() == unread
 
 
 def test_a_write_counts_only_once_it_is_committed_and_a_batch_only_once(spark, tmp_path):
@@ -35,7 +37,7 @@ def test_a_write_counts_only_once_it_is_committed_and_a_batch_only_once(spark, t
     table.replace(rows(spark, (1, "first")), batch="2024-01")
     with stops_at_commit():
         table.replace(rows(spark, (1, "lost")), batch="2024-02")
-    assert (tuples(table.read()), table.batches()) == ([(1, "first")], {"2024-01"})
+    assert (tuples(table.read()), table.batches()) == ([(1, "first")], ["2024-01"])
 
     table.replace(rows(spark, (1, "second")), batch="2024-02")
     table.replace(rows(spark, (1, "replayed")), batch="2024-01")

@@ -40,7 +40,7 @@ class Folder:
         """Create a subfolder and its parents."""
         self._system.mkdirs(self._child(name))
 
-    def make_file(self, name: str, content: bytes = b"") -> None:
+    def make_file(self, name: str, content: bytes) -> None:
         """Create a small file, and fail if it is already there."""
         with closing(self._system.create(self._child(name), False)) as stream:
             stream.write(content)
@@ -53,6 +53,7 @@ class Folder:
     def move_in(self, source: str, name: str) -> None:
         """Rename the file ``source`` to ``name`` in this folder, taking the place of a namesake."""
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
+        # The option has to be passed in a Java array, which a slice of the enum's values is.
         options = self._hadoop.Options.Rename.values()
         overwrite = self._hadoop.Options.Rename.OVERWRITE.ordinal()
         context.rename(self._hadoop.Path(source), self._child(name), options[overwrite : overwrite + 1])

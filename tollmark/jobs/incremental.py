@@ -127,10 +127,10 @@ def parking_revenue_incremental(spark: SparkSession, source: Source, *, folder:
 def add_revenue(table: PartitionedTable, additions: DataFrame, batch: str) -> None:
     """Add a batch's figures per day and merchant to the table, rewriting only the months that it touches."""
     additions = additions.withColumn("entry_month", month_of("day")).select(*DAILY_REVENUE_SCHEMA.names)
-    touched = [month for (month,) in additions.select("entry_month").distinct().collect()]
+    touched = [month for (month,) in additions.select(_month_name("day")).distinct().collect()]
     merged = (
         table.read()
-        .where(F.col("entry_month").isin(touched))
+        .where(_month_name("entry_month").isin(touched))
         .unionByName(additions)
         .groupBy("entry_month", "day", "merchant_id")
         .agg(*[F.sum(name).alias(name) for name in ("transaction_count", "amount", "late_count")])
@@ -138,13 +138,16 @@ def add_revenue(table: PartitionedTable, additions: DataFrame, batch: str) -> No
     table.replace(merged, batch=batch)
 
 
+def _month_name(time: str) -> Column:
+    return month_of(time).cast("string")
+
+
 def _is_pending(table: PartitionedTable, time: str) -> Column:
-    applied = [date.fromisoformat(batch) for batch in table.batches()]
-    return F.col(time).isNotNull() & ~month_of(time).isin(applied)
+    return F.col(time).isNotNull() & ~_month_name(time).isin(table.batches())
 
 
 def _monthly_batches(rows: DataFrame, time: str) -> Iterator[tuple[str, DataFrame]]:
     """The name and rows of each month, oldest first. The input is scanned once, however many months it has."""
-    staged = materialize(rows.withColumn("batch", month_of(time)), ["batch"])
-    for (month,) in sorted(staged.select("batch").distinct().collect()):
-        yield month.isoformat(), staged.where(F.col("batch") == month)
+    staged = materialize(rows.withColumn("batch", _month_name(time)), ["batch"])
+    for (batch,) in sorted(staged.select("batch").distinct().collect()):
+        yield batch, staged.where(F.col("batch") == batch)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollmark.models.evaluation import publish
@@ -75,7 +75,10 @@ def _neighbours(known: DataFrame, merchants: DataFrame, count: int) -> DataFrame
 
 
 def _popular(known: DataFrame, merchants: DataFrame, places: int) -> DataFrame:
-    """For each subscription, the ``places`` most popular merchants that are new to it."""
+    """For each subscription, the ``places`` most popular merchants that are new to it.
+
+    What a subscription has visited is gathered in one row, which the merchant register bounds.
+    """
     visited = F.collect_list("rank")
     unvisited = F.array_except(F.sequence(F.lit(1), F.count("*") + places), visited)
     ranks = (

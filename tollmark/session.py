@@ -15,7 +15,9 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    # Replacement billing alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -45,7 +45,8 @@ def read_stream(spark: SparkSession, source: Source, name: str, files_per_batch:
     if isinstance(source, Mapping):
         table = source[name]
         return read_table(spark, {name: spark.readStream.table(table) if isinstance(table, str) else table}, name)
-    reader = spark.readStream.schema(schema)
+    # By default a file is ignored if it is a week older than the newest, as one restored from a backup may be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, whereas a glob may also match a single file.
