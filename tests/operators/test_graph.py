@@ -29,6 +29,22 @@ def test_a_chain_of_any_length_is_followed_to_its_end(spark):
     assert tuples(follow_links(chain, "id", "parent")) == [(node, 0, node, "ended") for node in range(1500)]
 
 
+def test_random_links_against_walking_them_one_by_one(spark, scattered):
+    rng = random.Random(8)
+    links = {node: rng.choice([node - rng.randint(1, 3)] * 60 + [None, -1, node + 4]) for node in range(2000)}
+
+    def walk(start):
+        path = [start]
+        while (following := links[path[-1]]) is not None:
+            if following in path or following not in links:
+                return start, None, None, "cycle" if following in path else "broken"
+            path.append(following)
+        return start, path[-1], len(path) - 1, "ended"
+
+    walks = follow_links(frame(spark, links.items(), "id long, parent long"), "id", "parent")
+    assert tuples(walks) == [walk(node) for node in links]
+
+
 def test_components_of_a_long_path_a_star_and_scattered_edges(spark):
     rng = random.Random(3)
     path = rng.sample(range(200), 200)

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import tuples
+from tests.support.compare import assert_matches_definition, physical_plan, tuples
 from tests.support.tables import frame
+from tollmark.plans.billing.billable import billable_tags
 from tollmark.sources import SCHEMAS, SchemaMismatch, read_checked_table, read_stream, read_table
 
 
@@ -20,6 +21,14 @@ def test_a_catalog_table_is_bound_by_column_name(spark):
         assert tuples(criteria) == [(315, "Bin", "1")]
 
 
+def test_a_history_that_is_partitioned_by_period_is_pruned(spark, sample, tmp_path):
+    history = read_table(spark, sample, "billing_history")
+    history.write.partitionBy("year", "month").parquet(str(tmp_path / "billing_history.parquet"))
+    assert read_checked_table(spark, tmp_path, "billing_history").schema == history.schema
+    assert "PartitionFilters: [(year" in physical_plan(billable_tags(spark, tmp_path))
+    assert_matches_definition(billable_tags(spark, tmp_path), "billable_tags", sample)
+
+
 def test_a_drifted_table_is_refused_with_every_problem_named(spark, sample, tmp_path):
     merchants = read_table(spark, sample, "merchants")
     drifted = merchants.drop("trade_name").withColumn("group_id", F.col("group_id").cast("string"))

@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, command in _COMMANDS.items():
         description = inspect.getdoc(command)
         options = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        options.formatter_class = argparse.RawDescriptionHelpFormatter
         options.add_argument("source", help="folder that holds the input")
         if inspect.signature(command).return_annotation is DataFrame:
             options.add_argument("--output", help="new folder for the result, as Parquet")

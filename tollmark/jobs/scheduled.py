@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tollmark.operators.joins import stack
 from tollmark.plans.billing.billable import TAG_LINE_SCHEMA, billable_tags
 from tollmark.plans.orders.funnel import FUNNEL_SCHEMA, order_funnel
-from tollmark.settings import RUN_DATE, RUN_TIME
+from tollmark.settings import BANK_OFFER, RUN_DATE, RUN_TIME, Offer
 from tollmark.sinks.export_log import ExportLog
 from tollmark.sinks.exports import MAX_FILE_BYTES, dated_prefix, export_csv, read_export
 from tollmark.sources import Source
@@ -46,12 +46,13 @@ def export_billable_tags(
     run_time: time,
     folder: str,
     log: str,
+    offer: Offer = BANK_OFFER,
     max_file_bytes: int = MAX_FILE_BYTES,
 ) -> str:
     """Export the run month's billable tags, log the export and return a status message."""
     prefix = billable_tags_prefix(folder, run_date)
     with working_data():
-        count = _deliver(billable_tags(spark, source, run_date=run_date), [prefix], [], max_file_bytes)
+        count = _deliver(billable_tags(spark, source, run_date=run_date, offer=offer), [prefix], [], max_file_bytes)
     ExportLog(spark, log).append([prefix], BILLABLE_TAGS, datetime.combine(run_date, run_time))
     return f"Exported {count} billable tags to {prefix}"
 
@@ -64,12 +65,14 @@ def export_order_funnel(
     run_time: time,
     folder: str,
     log: str,
+    offer: Offer = BANK_OFFER,
     max_file_bytes: int = MAX_FILE_BYTES,
 ) -> str:
     """Export the order funnel twice, newest order first, log the archive copy and return a status message."""
     prefixes = order_funnel_prefixes(folder, run_date)
     with working_data():
-        count = _deliver(order_funnel(spark, source, run_date=run_date), prefixes, [F.desc("seq")], max_file_bytes)
+        funnel = order_funnel(spark, source, run_date=run_date, offer=offer)
+        count = _deliver(funnel, prefixes, [F.desc("seq")], max_file_bytes)
     ExportLog(spark, log).append(prefixes[:1], ORDER_FUNNEL, datetime.combine(run_date, run_time))
     return f"Exported {count} orders to {' and '.join(prefixes)}"
 
@@ -82,23 +85,23 @@ def run_daily_exports(
     run_time: time,
     folder: str,
     log: str,
+    offer: Offer = BANK_OFFER,
     stop_after: str | None = None,
 ) -> str:
     """Run those of the day's exports that are not in the log yet, and return a status line for each.
 
     ``stop_after`` ends the run early, after the export with that label.
     """
-    exports = [
-        (BILLABLE_TAGS, export_billable_tags),
-        (ORDER_FUNNEL, export_order_funnel),
-    ]
-    logged_prefixes = _daily_prefixes(folder, run_date)[: len(exports)]
-    pending = ExportLog(spark, log).pending(logged_prefixes)
+    run = {"run_date": run_date, "run_time": run_time, "log": log, "offer": offer}
+    tags_prefix, funnel_prefix, _ = _daily_prefixes(folder, run_date)
+    pending = ExportLog(spark, log).pending([tags_prefix, funnel_prefix])
     messages = []
-    for (label, export), prefix in zip(exports, logged_prefixes, strict=True):
+    for label, prefix, export in [
+        (BILLABLE_TAGS, tags_prefix, export_billable_tags),
+        (ORDER_FUNNEL, funnel_prefix, export_order_funnel),
+    ]:
         if prefix in pending:
-            target = f"{folder}/{_SUBFOLDERS[label]}"
-            messages.append(export(spark, source, run_date=run_date, run_time=run_time, folder=target, log=log))
+            messages.append(export(spark, source, folder=f"{folder}/{_SUBFOLDERS[label]}", **run))
         else:
             messages.append(f"Skipped {label}: {prefix} is already in the log")
         if label == stop_after:

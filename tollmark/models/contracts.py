@@ -13,6 +13,7 @@ from tollmark.functions.dates import day_of, within
 from tollmark.functions.rules import is_true
 from tollmark.models.evaluation import area_under_roc, publish
 from tollmark.models.linear import Predictors, predict_probability, with_group_mean
+from tollmark.operators.joins import skew_join
 from tollmark.plans.ledger.charges import read_charges
 from tollmark.sources import Source, read_table
 from tollmark.workspace import materialize, output_folder, working_data
@@ -130,8 +131,7 @@ def _recent_usage(spark: SparkSession, source: Source, activations: DataFrame, *
     )
     members = activations.where(F.col("activated_at") < F.col("cutoff")).select(_CONTRACT, "subscription_id", "cutoff")
     return (
-        members.distinct()
-        .join(usage, ["subscription_id", "cutoff"])
+        skew_join(members.distinct(), usage, ["subscription_id", "cutoff"])
         .groupBy(_CONTRACT, "cutoff")
         .agg(*[F.sum(name).alias(name) for name in usage.columns[2:]])
     )

@@ -22,8 +22,8 @@ def follow_links(links: DataFrame, node: str, successor: str) -> DataFrame:
     leaves only cycles.
     """
     has_link = F.col(successor).isNotNull()
-    unfinished = F.col("walk").isNull()
-    walks = materialize(
+    is_finished = F.col("walk").isNotNull()
+    walks = reachable = materialize(
         links.select(
             node,
             F.coalesce(successor, node).alias("last_node"),
@@ -34,25 +34,15 @@ def follow_links(links: DataFrame, node: str, successor: str) -> DataFrame:
     finished: list[DataFrame] = []
     is_progressing = True
     while is_progressing:
-        ahead = stack(walks, *finished).select(
-            F.col(node).alias("last_node"), F.struct("last_node", "steps", "walk").alias("ahead")
-        )
-        finished.append(walks.where(~unfinished))
-        walks = materialize(
-            skew_join(walks.where(unfinished), ahead, ["last_node"], "left").select(
-                node,
-                "ahead.last_node",
-                (F.col("steps") + F.col("ahead.steps")).alias("steps"),
-                F.when(F.col("ahead").isNull(), BROKEN).otherwise(F.col("ahead.walk")).alias("walk"),
-            )
-        )
-        still_open, just_finished = walks.agg(F.count_if(unfinished), F.count("walk")).first()
+        finished.append(walks.where(is_finished))
+        walks, reachable = _jump(walks.where(~is_finished), reachable, node)
+        still_open, just_finished = walks.agg(F.count_if(~is_finished), F.count_if(is_finished)).first()
         is_progressing = still_open > 0 and just_finished > 0
-    ended = F.col("walk") == ENDED
+    has_ended = F.col("walk") == ENDED
     return stack(walks, *finished).select(
         node,
-        F.when(ended, F.col("last_node")).alias("last_node"),
-        F.when(ended, F.col("steps")).alias("steps"),
+        F.when(has_ended, F.col("last_node")).alias("last_node"),
+        F.when(has_ended, F.col("steps")).alias("steps"),
         F.coalesce("walk", F.lit(CYCLE)).alias("walk"),
     )
 
@@ -70,6 +60,25 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
     return graph.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
+def _jump(walks: DataFrame, reachable: DataFrame, node: str) -> tuple[DataFrame, DataFrame]:
+    """The unfinished walks after one pass, and the walks of all nodes that they can have reached by then.
+
+    A walk only ever moves to where another unfinished one stood. Of the nodes that finished earlier, just those
+    that ended a walk in this pass are needed again, so the work shrinks with the number of unfinished walks.
+    """
+    progress = ["last_node", "steps", "walk"]
+    ahead = reachable.select(F.col(node).alias("via"), F.struct(*progress).alias("ahead"))
+    jumps = materialize(skew_join(walks.select(node, F.col("last_node").alias("via"), "steps"), ahead, ["via"], "left"))
+    advanced = jumps.select(
+        node,
+        "ahead.last_node",
+        (F.col("steps") + F.col("ahead.steps")).alias("steps"),
+        F.when(F.col("ahead").isNull(), BROKEN).otherwise(F.col("ahead.walk")).alias("walk"),
+    )
+    ends = jumps.where(F.col("ahead.walk").isNotNull()).select(F.col("via").alias(node), "ahead.*").distinct()
+    return advanced, stack(advanced, ends)
+
+
 def _large_star(graph: DataFrame) -> DataFrame:
     """Move the lower end of every edge to that node's smallest neighbour, if it has a smaller one."""
     smallest = graph.groupBy("high").agg(F.min("low").alias("smallest")).withColumnRenamed("high", "low")
