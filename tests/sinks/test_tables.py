@@ -1,9 +1,12 @@
 import random
+from unittest.mock import patch
+
+import pytest
 
 from tests.support.compare import physical_plan, tuples
 from tests.support.faults import stops_at_commit
 from tests.support.tables import frame
-from tollmark.sinks.tables import KeyedTable, PartitionedTable
+from tollmark.sinks.tables import KeyedTable, PartitionedTable, read_stored_table
 from tollmark.sources.schemas import INT, TEXT, record
 
 SCHEMA = record(key=INT, value=TEXT)
@@ -44,12 +47,30 @@ def test_a_write_counts_only_once_it_is_committed_and_a_batch_only_once(spark, t
     assert tuples(table.read()) == [(1, "second")]
 
 
+def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, tmp_path):
+    slow, fast = PartitionedTable(spark, tmp_path, SCHEMA), PartitionedTable(spark, tmp_path, SCHEMA)
+    commit = slow._commit
+
+    def overtaken(*arguments):
+        fast.replace(rows(spark, (1, "fast")))
+        commit(*arguments)
+
+    with patch.object(slow, "_commit", overtaken), pytest.raises(OSError):
+        slow.replace(rows(spark, (1, "slow")))
+    assert tuples(read_stored_table(spark, tmp_path)) == [(1, "fast")]
+
+
+def test_a_folder_without_commits_is_no_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_stored_table(spark, tmp_path)
+
+
 def test_a_keyed_table_behaves_like_a_dict_across_compactions(spark, tmp_path):
     rng = random.Random(2)
     table, expected = KeyedTable(spark, tmp_path, SCHEMA, ["key"]), {}
     for step in range(18):
-        changed = dict.fromkeys(rng.sample([None, *range(12)], 3), f"v{step}")
-        removed = rng.sample([None, *range(12)], 2)
+        keys = rng.sample([None, *range(12)], 5)
+        changed, removed = dict.fromkeys(keys[:3], f"v{step}"), keys[3:]
         table.upsert(rows(spark, *changed.items()), remove=rows(spark, *[(key, None) for key in removed]))
         expected = {key: value for key, value in expected.items() if key not in removed} | changed
         assert sorted(tuples(table.read()), key=str) == sorted(expected.items(), key=str)

@@ -135,7 +135,10 @@ def job_billable_tags(
     run_time: time = RUN_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Run the billable-tag export with a log in the same folder, and return what the files hold."""
+    """Run the billable-tag export with a log in the same folder, and return what the files hold.
+
+    The default is a run on the 1st, whose files are dated 30 June and hold July.
+    """
     folder = output_folder(spark, folder, BILLABLE_TAGS)
     export_billable_tags(spark, source, run_date=run_date, run_time=run_time, folder=folder, log=log_in(folder))
     return read_export(spark, billable_tags_prefix(folder, run_date), TAG_LINE_SCHEMA, COMMA_SEPARATED)

@@ -130,19 +130,19 @@ class KeyedTable(VersionedTable):
         return self._newest(lambda changes: keep_matching(changes, wanted, keys))
 
     def upsert(self, rows: DataFrame, *, remove: DataFrame | None = None, batch: str = "") -> None:
-        """Insert or update ``rows``, which have distinct keys, and drop the other keys listed in ``remove``."""
+        """Insert or update ``rows`` and drop the keys in ``remove``. No key may occur twice among the two."""
         last = _last_commit(self._root)
         if batch in last.batches:
             return
         number, version = last.number + 1, _new_version(last)
-        stamp = F.lit(number).cast("long").alias("_version")
-        parts = [self._conform(rows).select("*", stamp, F.lit(False).alias("_removed"))]
+        changes = self._conform(rows).withColumn("_removed", F.lit(False))
         if remove is not None:
-            parts.append(remove.select(*self._keys, stamp, F.lit(True).alias("_removed")))
+            changes = stack(changes, remove.select(*self._keys, F.lit(True).alias("_removed")))
+        changes = changes.withColumn("_version", F.lit(number).cast("long"))
+
         kept = len(last.folders) - _absorbed_folders(number)
         if absorbed := last.folders[kept:]:
-            parts.append(self._read(absorbed, self._stored))
-        changes = latest_per_key(stack(*parts), self._keys, "_version", ["_removed"]) if parts[1:] else parts[0]
+            changes = latest_per_key(stack(changes, self._read(absorbed, self._stored)), self._keys, "_version")
         if not kept:
             changes = changes.where(~F.col("_removed"))
         changes.write.parquet(f"{self._root.path}/{version}")

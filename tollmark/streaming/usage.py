@@ -72,27 +72,24 @@ def _extend_trips(trips: KeyedTable, charges: DataFrame, batch: str) -> None:
     earliest = legs.agg(F.min("trip_start")).first()[0]
     if earliest is None:
         return
-    stored = (
-        trips.lookup(legs, ["subscription_id"])
-        .where(F.col("trip_end") >= moment(earliest) - _LONGEST_PAUSE)
-        .withColumn("is_stored", F.lit(True))
-    )
+    recent = trips.lookup(legs, ["subscription_id"]).where(F.col("trip_end") >= moment(earliest) - _LONGEST_PAUSE)
 
     timeline = Window.partitionBy("subscription_id").orderBy("trip_start", "trip_end")
     reached = F.max("trip_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    continues = is_true(F.col("trip_start") - reached <= _LONGEST_PAUSE)
-    has_new_leg = F.bool_or(F.col("is_stored").isNull()).over(Window.partitionBy("subscription_id", "trip"))
-    pieces = (
-        stack(legs, stored)
-        .withColumn("starts_trip", ~continues)
+    changed = materialize(
+        stack(legs, recent.withColumn("stored_end", F.col("trip_end")))
+        .withColumn("starts_trip", ~is_true(F.col("trip_start") - reached <= _LONGEST_PAUSE))
         .withColumn("trip", F.count_if("starts_trip").over(timeline))
-        .withColumn("is_changed", has_new_leg)
-        .where("is_changed")
-    )
-    merged = pieces.groupBy("subscription_id", "trip").agg(
-        F.min("trip_start").alias("trip_start"),
-        F.max("trip_end").alias("trip_end"),
-        F.sum("charge_count").alias("charge_count"),
-        F.sum("amount").alias("amount"),
+        .groupBy("subscription_id", "trip")
+        .agg(
+            F.min("trip_start").alias("trip_start"),
+            F.max("trip_end").alias("trip_end"),
+            F.sum("charge_count").alias("charge_count"),
+            F.sum("amount").alias("amount"),
+            F.collect_list("stored_end").alias("stored_ends"),
+            F.bool_or(F.col("stored_end").isNull()).alias("has_new_leg"),
+        )
+        .where("has_new_leg")
     )
-    trips.upsert(merged, remove=pieces.where("is_stored"), batch=batch)
+    superseded = F.explode(F.array_remove("stored_ends", F.col("trip_end"))).alias("trip_end")
+    trips.upsert(changed, remove=changed.select("subscription_id", superseded), batch=batch)
