@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import physical_plan, tuples
 from tests.support.tables import frame
-from tollmark.operators.joins import drop_matching, flag_matching, keep_matching, prefer_source, skew_join
+from tollmark.operators.joins import drop_matching, flag_matching, keep_matching, skew_join
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -38,9 +38,3 @@ def test_membership_ignores_repeats_and_nulls_on_the_other_side(spark):
 
 def test_keys_of_different_widths_still_match(spark):
     assert tuples(skew_join(frame(spark, [(7,)], "key int"), frame(spark, [(7,)], "key long"), ["key"])) == [(7,)]
-
-
-def test_a_primary_row_wins_even_with_a_null_value(spark):
-    primary = frame(spark, [(1, None)], "key int, value string")
-    fallback = frame(spark, [(1, "older"), (2, "only")], "key int, value string")
-    assert tuples(prefer_source(primary, fallback, ["key"])) == [(1, None), (2, "only")]

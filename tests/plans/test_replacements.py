@@ -12,6 +12,7 @@ from tollmark.plans.replacements.audits import sponsor_fee_replay
 from tollmark.plans.replacements.billing import replacement_billing
 from tollmark.plans.replacements.cohorts import replacement_cohorts
 from tollmark.plans.replacements.orders import replacement_orders
+from tollmark.plans.subscriptions.cards import card_offer_coverage
 from tollmark.settings import BANK_OFFER
 from tollmark.sources import SCHEMAS, read_table
 from tollmark.workspace import materialize
@@ -164,6 +165,15 @@ def test_a_token_without_a_bin_still_beats_a_stored_card(statement):
     assert (statement[80].card_bin, statement[80].outcome) == (None, "invalid_card")
 
 
+def test_a_customers_current_card_is_the_stored_one_only_without_any_token(spark, source):
+    cards = card_offer_coverage(spark, source, run_date=JUNE_RUN).where("customer_id IN (7, 8, 9)")
+    assert tuples(cards) == [
+        (7, 1007, "stored", GOOD_BIN, True),
+        (8, 1, "token", None, False),
+        (9, 6, "token", OTHER_BIN, False),
+    ]
+
+
 def test_the_largest_token_id_on_file_at_midnight_counts(statement):
     assert statement[90].card_bin == GOOD_BIN
 

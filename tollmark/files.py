@@ -3,6 +3,7 @@
 from contextlib import closing
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -23,8 +24,8 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def exists(self, name: str) -> bool:
-        """Whether there is a file or folder of that name."""
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder has an entry of that name or, without one, exists itself."""
         return self._system.exists(self._child(name))
 
     def size(self, name: str) -> int:
@@ -58,7 +59,7 @@ class Folder:
         overwrite = self._hadoop.Options.Rename.OVERWRITE.ordinal()
         context.rename(self._hadoop.Path(source), self._child(name), options[overwrite : overwrite + 1])
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop.Path(f"{self.path}/{name}")
 
 

@@ -22,7 +22,7 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     Reduce ``right`` to what is needed per key beforehand: every piece of a split key reads all its matches.
     """
     # Always 0, but in a form that the optimizer does not fold away.
-    route = F.hash(*keys) % 1
+    route = F.hash(*keys).bitwiseAND(0)
     joined = left.withColumn("_route", route).join(right.withColumn("_route", route), [*keys, "_route"], how)
     return joined.drop("_route")
 
@@ -43,11 +43,6 @@ def flag_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag:
     return skew_join(rows, members, keys, "left").select(*rows.columns, is_true(flag).alias(flag))
 
 
-def prefer_source(primary: DataFrame, fallback: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All primary rows, and the fallback's rows for keys without any. A primary row of nulls still wins."""
-    return primary.unionByName(drop_matching(fallback, primary, keys))
-
-
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

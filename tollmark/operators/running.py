@@ -52,7 +52,8 @@ def with_running(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
     )
     # Hashing would put several slices in one task and leave other tasks idle.
-    scanned = sliced.repartitionById(max(1, len(sliced.inputFiles())), "_slice").withColumns(
+    tasks = max(len(sliced.inputFiles()), rows.sparkSession.sparkContext.defaultMinPartitions)
+    scanned = sliced.repartitionById(tasks, "_slice").withColumns(
         {name: aggregate(value).over(in_slice) for name, (aggregate, value) in totals.items()}
     )
     carried = _carried(sliced.withColumn("_key", F.struct(*keys)), totals, is_keyed)

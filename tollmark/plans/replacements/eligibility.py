@@ -10,7 +10,7 @@ from tollmark.functions.rules import first_match
 from tollmark.operators.joins import flag_matching, keep_matching, skew_join, stack
 from tollmark.plans.replacements.orders import BillingRun
 from tollmark.plans.replacements.origin import inherit_origin
-from tollmark.plans.subscriptions.cards import approved_tokens, offer_bins, stored_cards
+from tollmark.plans.subscriptions.cards import approved_tokens, offer_bins, ranked_card, stored_cards
 from tollmark.settings import BANK_OFFER, RUN_DATE, SPONSORED, Offer
 from tollmark.sources import Source, read_table
 
@@ -80,7 +80,7 @@ def _cards_on_file(run: BillingRun) -> DataFrame:
         read_table(run.spark, run.source, "payment_cards")
         .where(F.col("registered_at") < run.run_date)
         .withColumn("on_file_from", F.greatest(first_midnight("registered_at"), F.lit(run.month)))
-        .withColumn("card", F.struct((F.col("card_source") == "token").alias("is_token"), "card_id", "card_bin"))
+        .withColumn("card", ranked_card())
     )
     tokens = keep_matching(approved_tokens(cards), holdings, ["document"])
     stored = keep_matching(stored_cards(cards), buyers, ["customer_id"])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollmark.functions.text import strip_zeros
-from tollmark.operators.joins import flag_matching, prefer_source, skew_join
+from tollmark.operators.joins import flag_matching, skew_join, stack
 from tollmark.plans.subscriptions.activations import individual_activations
 from tollmark.settings import BANK_OFFER, RUN_DATE, Offer
 from tollmark.sources import Source, read_table
@@ -36,6 +36,11 @@ def stored_cards(cards: DataFrame) -> DataFrame:
     return cards.where(F.col("card_source") == "stored")
 
 
+def ranked_card() -> Column:
+    """A card as ``(is_token, card_id, card_bin, card_source)``; the largest of a holder's is the current one."""
+    return F.struct((F.col("card_source") == "token").alias("is_token"), "card_id", "card_bin", "card_source")
+
+
 def offer_bins(spark: SparkSession, source: Source, offer: Offer) -> DataFrame:
     """The issuer prefixes, as ``card_bin``, of the cards that qualify for an offer."""
     return (
@@ -54,13 +59,15 @@ def card_offer_coverage(
     cards = (
         read_table(spark, source, "payment_cards")
         .where(F.col("registered_at") < run_date)
-        .withColumn("card", F.struct("card_id", "card_source", "card_bin"))
+        .withColumn("card", ranked_card())
     )
-    newest = F.max("card").alias("card")
-    tokens = skew_join(links, approved_tokens(cards).groupBy("document").agg(newest), ["document"])
-    stored = stored_cards(cards).groupBy("customer_id").agg(newest)
-    current = prefer_source(tokens.groupBy("customer_id").agg(newest), stored, ["customer_id"])
-    customers = links.select("customer_id").distinct().join(current, "customer_id", "left")
-    return flag_matching(
-        customers.select("customer_id", "card.*"), offer_bins(spark, source, offer), ["card_bin"], "in_offer"
+    current = F.max("card").alias("card")
+    tokens = skew_join(links, approved_tokens(cards).groupBy("document").agg(current), ["document"], "left")
+    customers = (
+        stack(tokens.withColumn("is_private", F.lit(True)), stored_cards(cards))
+        .groupBy("customer_id")
+        .agg(current, F.max("is_private").alias("is_private"))
+        .where("is_private")
+        .select("customer_id", "card.card_id", "card.card_source", "card.card_bin")
     )
+    return flag_matching(customers, offer_bins(spark, source, offer), ["card_bin"], "in_offer")

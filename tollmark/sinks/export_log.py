@@ -31,7 +31,7 @@ class ExportLog:
 
     def read(self) -> DataFrame:
         """All entries so far."""
-        paths = [self._folder.path] if self._folder.names() else []
+        paths = [self._folder.path] if self._folder.exists() else []
         return self._spark.read.schema(LOG_SCHEMA).parquet(*paths)
 
     def pending(self, prefixes: Sequence[str]) -> list[str]:
