@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollmark.operators.joins import skew_join
+from tollmark.workspace import materialize
 
 _FEATURE_SLOTS = 2**14
 # The weight of the prior that a predictor has no effect, in rows. It fades as the training set grows.
@@ -52,11 +53,13 @@ def _fit_and_score(
     label: str,
     predictors: Predictors,
 ) -> DataFrame:
-    labelled = training.withColumn("label", F.col(label).cast("double"))
-    rows, lowest, highest = labelled.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    """Equal examples are fitted as one weighted row, so the many passes of the optimizer run over few rows."""
+    example = [*predictors.categories, *predictors.numbers, F.col(label).cast("double").alias("label")]
+    labelled = materialize(training.groupBy(*example).count())
+    rows, lowest, highest = labelled.agg(F.sum("count"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return scoring.withColumn("prediction", F.lit(lowest or 0.0))
-    estimator.setParams(regParam=_PRIOR_ROWS / rows, standardization=False)
+    estimator.setParams(weightCol="count", regParam=_PRIOR_ROWS / rows, standardization=False)
     scored = estimator.fit(_with_features(labelled, predictors)).transform(_with_features(scoring, predictors))
     is_classifier = isinstance(estimator, LogisticRegression)
     prediction = vector_to_array(F.col("prediction"))[1] if is_classifier else F.col("prediction")

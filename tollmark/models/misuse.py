@@ -79,6 +79,7 @@ def _habits(charges: DataFrame, recent_from: date) -> DataFrame:
             F.count_if(is_recent).alias("recent"),
             day_of(F.max("posted_at")).alias("last_charged"),
         )
+        # In a struct, a null value joins like any other.
         .withColumn("value", F.struct("value"))
     )
 

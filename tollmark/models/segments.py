@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollmark.functions.money import ratio
 from tollmark.plans.ledger.charges import is_attributable, read_charges
 from tollmark.sinks.tables import replace_table
 from tollmark.sources import Source, read_table
@@ -35,27 +36,33 @@ def usage_segments(
         )
     )
     with working_data():
-        points = materialize(profiles)
-        segments = replace_table(f"{folder}/segments", points.withColumn("segment", _learn(points, tolerance)))
+        profiles = materialize(profiles)
+        points = materialize(profiles.groupBy(*_SHARES).count())
+        segments = replace_table(f"{folder}/segments", profiles.withColumn("segment", _learn(points, tolerance)))
     means = [F.avg(name).alias(name) for name in _SHARES]
     replace_table(f"{folder}/centres", segments.groupBy("segment").agg(F.count("*").alias("size"), *means))
     return segments
 
 
 def _learn(points: DataFrame, tolerance: float) -> Column:
-    """The segment of a point after k-means, one aggregation per step.
+    """The segment of a point after k-means over distinct points and their ``count``, one aggregation per step.
 
     MLlib's k-means starts from random points, so segment numbers would change their meaning between runs. This
     starts from the split into mostly parking or not and mostly weekend or not, and averages in decimals, which
     makes the result independent of how the data is partitioned.
     """
     segment = (F.col("parking_share") >= 0.5).cast("int") * 2 + (F.col("weekend_share") >= 0.5).cast("int")
-    centre = F.array([F.avg(F.col(name).cast("decimal(13,12)")).cast("double") for name in _SHARES]).alias("centre")
+    weight = F.col("count")
+    centre = F.array([ratio(F.sum(F.col(name).cast("decimal(13,12)") * weight), F.sum(weight)) for name in _SHARES])
     previous, previous_count = F.lit(-1), 0
     while True:
         groups = (
             points.groupBy(segment.alias("segment"))
-            .agg(centre, F.count("*").alias("size"), F.count_if(segment != previous).alias("moved"))
+            .agg(
+                centre.alias("centre"),
+                F.sum(weight).alias("size"),
+                F.sum(F.when(segment != previous, weight).otherwise(0)).alias("moved"),
+            )
             .collect()
         )
         # The points that moved are those that were nearer to another mean of the previous segments.

@@ -43,6 +43,7 @@ def activation_base(
 
 def latest_activation_per_tag(spark: SparkSession, source: Source, *, run_date: date = RUN_DATE) -> DataFrame:
     """The subscription that holds each physical tag, and how many subscriptions have used the tag."""
+    # Rows without a tag id count as one tag. In a struct, that null joins like any other value.
     activations = activations_before(spark, source, run_date).withColumn("tag", F.struct("tag_id"))
     holders = latest_per_key(activations, ["tag"], "activated_at", ["subscription_id", "nfc_code"])
     usage = activations.groupBy("tag").agg(F.count_distinct("subscription_id").alias("subscription_count"))

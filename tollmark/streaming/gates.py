@@ -29,8 +29,8 @@ def stream_parking_feed(
 ) -> DataFrame:
     """A group's feed of settled stays and requests, extended as rows arrive.
 
-    A stay and its charge meet in one state row per transaction, whichever comes first. That needs a third of
-    the state of two deduplicated streams in a join, and combines re-deliveries before the shuffle.
+    A stay and its charge meet in one state row per transaction, whichever comes first. That needs less state
+    than a join of two deduplicated streams, and combines re-deliveries before the shuffle.
     """
     job = StreamJob(spark, source, "parking_feed", folder, pace)
     feed = KeyedTable(spark, job.table_path, FEED_SCHEMA, FEED_SCHEMA.names)
