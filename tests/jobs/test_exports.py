@@ -2,12 +2,15 @@ import csv
 from datetime import time
 from pathlib import Path
 
+import pytest
+
 from tests.support.compare import assert_matches_definition, assert_same_rows, tuples
 from tests.support.faults import stops_at
 from tests.support.tables import at, on
 from tollmark.files import Folder
 from tollmark.jobs.extracts import billable_tags_backfill, billable_tags_weekly_export, capped_history_export
 from tollmark.jobs.scheduled import (
+    IncompleteExport,
     export_billable_tags,
     export_order_funnel,
     reconcile_daily_exports,
@@ -74,6 +77,20 @@ def test_a_run_that_stops_between_the_funnels_copies_logs_nothing_for_it_and_res
     assert_matches_definition(reconcile_daily_exports(spark, **run), "daily_export_run", awkward)
 
 
+def test_an_export_that_does_not_read_back_in_full_is_not_logged(spark, awkward, tmp_path, monkeypatch):
+    move_in = Folder.move_in
+
+    def losing_a_file(folder, source, name):
+        if not name.endswith("001.csv"):
+            move_in(folder, source, name)
+
+    monkeypatch.setattr(Folder, "move_in", losing_a_file)
+    run = dict(run_date=RUN_DATE, run_time=RUN_TIME, **target(tmp_path))
+    with pytest.raises(IncompleteExport):
+        export_billable_tags(spark, awkward, max_file_bytes=2000, **run)
+    assert ExportLog(spark, run["log"]).read().isEmpty()
+
+
 def test_a_stopped_backfill_skips_what_it_has_logged(spark, awkward, tmp_path):
     with stops_at(ExportLog, "append", call=2):
         billable_tags_backfill(spark, awkward, folder=tmp_path, periods_per_pass=8)

@@ -62,8 +62,9 @@ def test_a_late_charge_joins_two_trips(spark, tables, tmp_path):
 def test_an_order_catches_up_with_events_that_came_before_it(spark, tables, tmp_path):
     source = tables(activations=[dict(subscription_id=1, nfc_code="ab", activated_at=at("2024-01-05"))])
     arrivals = [
-        ("order_shipments", dict(integration_id=1, order_number=7, shipment_id=1, nfc_codes=["AB"]), []),
-        ("tag_orders", dict(order_number=7, status=6, ordered_at=at("2024-01-06")), [("shipped",)]),
+        ("order_shipments", dict(integration_id=1, order_number=7), []),
+        ("tag_orders", dict(order_number=7, status=6, ordered_at=at("2024-01-06")), [("handed_off",)]),
+        ("order_shipments", dict(integration_id=1, order_number=7, shipment_id=1, nfc_codes=["AB"]), [("shipped",)]),
         ("tag_orders", dict(order_number=7, status=3, ordered_at=at("2024-01-05")), [("activated",)]),
     ]
     for table, row, stages in arrivals:
