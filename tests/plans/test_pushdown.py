@@ -1,11 +1,12 @@
-"""The large tables are read with their filters and without their other columns."""
+"""The large tables are read with their filters, without their other columns and in their stored layout."""
 
 import re
 
 import pytest
 
-from tests.support.compare import physical_plan
+from tests.support.compare import assert_matches_definition, physical_plan
 from tollmark.catalog import REPORTS
+from tollmark.sources import SCHEMAS, read_table
 
 
 @pytest.mark.parametrize(
@@ -29,3 +30,24 @@ def test_scan(spark, sample, configure, report, table, pushed_filter, unread_col
         filters, columns = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", scan).groups()
         assert pushed_filter in filters
         assert unread_column not in columns
+
+
+@pytest.fixture(scope="module")
+def bucketed(spark, sample):
+    source = {name: read_table(spark, sample, name) for name in SCHEMAS}
+    for name in ("tag_transactions", "parking_stays"):
+        source[name].write.bucketBy(8, "transaction_id").saveAsTable(f"bucketed_{name}")
+        source[name] = f"spark_catalog.default.bucketed_{name}"
+    return source
+
+
+@pytest.mark.parametrize(
+    "report", ["parking_revenue", "parking_revenue_rollup", "month_coverage", "parking_feed", "late_posting_profile"]
+)
+def test_tables_bucketed_by_transaction_meet_without_a_shuffle(spark, sample, bucketed, configure, report):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    result = REPORTS[report](spark, bucketed)
+    plan = physical_plan(result)
+    assert "SortMergeJoin [transaction_id" in plan
+    assert "Exchange hashpartitioning(transaction_id" not in plan
+    assert_matches_definition(result, report, sample)
