@@ -53,6 +53,17 @@ def test_a_late_posting_corrects_its_day_and_rewrites_no_other_month(spark, tabl
     assert [len(list(tmp_path.glob(f"*/entry_month=2024-0{month}-01"))) for month in (1, 2)] == [2, 1]
 
 
+def test_an_open_month_waits_until_it_is_complete(spark, tables, tmp_path):
+    source = tables(
+        parking_stays=[dict(transaction_id=number, merchant_id=1, entered_at=at("2024-03-01")) for number in (1, 2)],
+        tag_transactions=[dict(transaction_id=1, posted_at=at("2024-03-01"))],
+    )
+    assert parking_revenue_incremental(spark, source, open_month=on("2024-03-15"), folder=tmp_path).isEmpty()
+    add_file(source, "tag_transactions", [dict(transaction_id=2, posted_at=at("2024-03-31"))])
+    revenue = parking_revenue_incremental(spark, source, open_month=on("2024-04-01"), folder=tmp_path)
+    assert tuples(revenue.select("transaction_count")) == [(2,)]
+
+
 def test_an_empty_report_empties_the_open_period_only(spark, tables):
     periods = [(2024, 8), (2024, 7), (2024, 7), (None, 8)]
     source = tables(replacement_history=[dict(order_number=1, year=year, month=month) for year, month in periods])

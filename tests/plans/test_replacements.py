@@ -8,6 +8,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import at, on, write_tables
+from tollmark.jobs.incremental import replacement_history_refresh
 from tollmark.plans.replacements.audits import sponsor_fee_replay
 from tollmark.plans.replacements.billing import replacement_billing
 from tollmark.plans.replacements.cohorts import replacement_cohorts
@@ -210,6 +211,21 @@ def test_copies_of_the_input_and_booking_the_statement_change_nothing(spark, sam
     assert_same_rows(replacement_billing(spark, doubled), statement)
 
 
+def test_what_one_month_books_decides_the_next(spark, tables, tmp_path):
+    business = Business()
+    for customer in (1, 2):
+        business.customer(customer)
+        business.order(10 + customer, customer, "2024-06-01")
+        business.order(20 + customer, customer, "2024-07-01")
+    business.booked(1, 1, "2023-06-05")
+    source = tables(**business.rows)
+
+    for run_date in (JUNE_RUN, on("2024-08-01")):
+        history = replacement_history_refresh(spark, source, run_date=run_date, folder=tmp_path)
+    outcomes = dict(tuples(history.select("order_number", "outcome")))
+    assert outcomes == {1: "OK", 11: "repeat", 21: "OK", 12: "OK", 22: "repeat"}
+
+
 def test_in_the_replay_a_blocked_order_blocks_nothing(spark, tables):
     business = Business()
     for number, day in [(4, "2022-02-28"), (3, "2023-02-28"), (1, "2023-03-01"), (2, "2023-03-01")]:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollmark.functions.dates import day_of, month_of
+from tollmark.functions.dates import day_of, month_of, month_start
 from tollmark.functions.money import TOTAL, total
 from tollmark.plans.billing.billable import PERIOD
 from tollmark.plans.ledger.charges import read_charges
@@ -100,16 +100,20 @@ def merge_snapshot(table: PartitionedTable, snapshot: DataFrame, batch: str) ->
     table.replace(merged.select("*", "state.*"), batch=batch)
 
 
-def parking_revenue_incremental(spark: SparkSession, source: Source, *, folder: str | None = None) -> DataFrame:
+def parking_revenue_incremental(
+    spark: SparkSession, source: Source, *, open_month: date | None = None, folder: str | None = None
+) -> DataFrame:
     """Add the posting months that are not in the daily revenue table yet, and return the table.
 
     Revenue belongs to the day of entry, so a late posting corrects a day that has been reported before. A
-    posting month is applied once; offer it when it is closed.
+    posting month is applied only once, so name any day of one that is still filling up as ``open_month``; it and
+    later months are then held back.
     """
+    is_closed = F.col("posted_at") < month_start(open_month) if open_month else F.lit(True)
     path = output_folder(spark, folder, "daily_revenue")
     table = PartitionedTable(spark, path, DAILY_REVENUE_SCHEMA, ["entry_month"])
     additions = (
-        read_charges(spark, source, _is_pending(table, "posted_at"))
+        read_charges(spark, source, is_closed, _is_pending(table, "posted_at"))
         .join(first_entries(spark, source), "transaction_id")
         .groupBy(month_of("posted_at").alias("posting_month"), day_of("entered_at").alias("day"), "merchant_id")
         .agg(
