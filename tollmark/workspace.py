@@ -1,16 +1,19 @@
 """Working data in the cluster's shared checkpoint folder, where it outlives any executor."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from tollmark.files import ScratchFolder
 
-_scope: ContextVar[ExitStack | None] = ContextVar("working_data", default=None)
+_kept_until_exit: list[ScratchFolder] = []
+_scope: ContextVar[list[ScratchFolder]] = ContextVar("working_data")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,12 +37,12 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder, and return that table.
 
     Unlike a cache, this cuts the lineage, survives the loss of executors, lets each reader prune columns and
-    gives the planner a true size to choose joins by.
+    gives the planner a true size to choose joins by. The table lasts until the enclosing ``working_data`` block
+    ends or, outside of one, until the program does.
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark), "work")
-    if (scope := _scope.get()) is not None:
-        scope.enter_context(folder)
+    _scope.get(_kept_until_exit).append(folder)
     rows.write.partitionBy(*partition_by).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
 
@@ -47,6 +50,19 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 @contextmanager
 def working_data() -> Iterator[None]:
     """Release every table that is materialized inside the block when the block ends."""
-    with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
+    folders: list[ScratchFolder] = []
+    outer = _scope.set(folders)
+    try:
         yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
+@atexit.register
+def _release_at_exit() -> None:
+    # If the JVM has gone first, the folders can no longer be reached.
+    with suppress(Py4JError, OSError):
+        for folder in _kept_until_exit:
+            folder.remove()
