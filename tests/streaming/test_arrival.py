@@ -11,7 +11,7 @@ from tests.support.faults import stops_at_commit
 from tests.support.generator import awkward_tables
 from tests.support.tables import add_file, at
 from tollmark.catalog import STREAMS
-from tollmark.sinks.tables import read_stored_table
+from tollmark.sinks.tables import open_table, read_stored_table
 from tollmark.streaming.orders import stream_order_progress
 from tollmark.streaming.runner import Pace
 from tollmark.streaming.usage import stream_subscription_totals, stream_trip_sessions
@@ -45,6 +45,26 @@ def test_shuffled_deliveries_with_a_stop_before_and_after_a_commit(spark, tables
     assert_matches_definition(read_stored_table(spark, f"{tmp_path}/table"), name, source)
 
 
+def test_order_progress_survives_a_stop_between_any_two_of_its_tables(spark, tables, tmp_path):
+    rows, source = awkward_tables(seed=5), tables()
+    for part in range(3):
+        for table in ("tag_orders", "order_shipments", "activations"):
+            add_file(source, table, rows[table][part::3])
+        with stops_at_commit(call=part + 2):
+            stream_order_progress(spark, source, folder=tmp_path)
+        progress = stream_order_progress(spark, source, folder=tmp_path)
+    assert_matches_definition(progress, "stream_order_progress", source)
+
+
+def test_superseded_trips_stay_gone_when_the_table_is_compacted(spark, tables, tmp_path):
+    charges, source = awkward_tables(seed=6, size=1500)["tag_transactions"], tables()
+    for part in range(17):
+        add_file(source, "tag_transactions", charges[part::17])
+    trips = stream_trip_sessions(spark, source, folder=tmp_path, pace=Pace(files_per_batch=1))
+    assert open_table(spark, f"{tmp_path}/table").obsolete_folders()
+    assert_matches_definition(trips, "stream_trip_sessions", source)
+
+
 def test_a_late_charge_joins_two_trips(spark, tables, tmp_path):
     def charge(number, when):
         return dict(transaction_id=number, subscription_id=1, posted_at=at(when), amount=Decimal(1))

@@ -5,5 +5,5 @@ exactly once. No watermark could promise that, so these queries keep their state
 RocksDB state store, as ``tollmark.session`` does.
 
 Each function processes what has arrived, stops and returns its table. Calling it again with the same
-``folder`` carries on from there; with ``interval`` it keeps running instead.
+``folder`` carries on from there; with a ``Pace`` that has an interval it keeps running instead.
 """
