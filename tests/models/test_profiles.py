@@ -8,7 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tests.support.compare import assert_matches_definition, run_sql, tuples
+from tests.support.compare import assert_matches_definition, assert_same_rows, run_sql, tuples
 from tests.support.tables import at
 from tollmark.models.misuse import tag_misuse_scores
 from tollmark.models.recommendations import merchant_recommendations
@@ -81,6 +81,25 @@ def test_suggestions_are_full_lists_of_new_merchants(spark, request, tmp_path, d
         assert hits["model"] > 1.5 * hits["baseline"]
 
 
+def test_cutting_the_merchants_into_bands_changes_no_suggestion(spark, sample):
+    banded = merchant_recommendations(spark, sample, shares_per_task=40_000)
+    assert_same_rows(banded, merchant_recommendations(spark, sample), tolerance=0)
+
+
+def test_shared_visitors_outweigh_popularity_and_popularity_fills_the_list(spark, tables):
+    visits = [(1, 10), (2, 10), (2, 20), (3, 30), (4, 30), (5, 30), (6, 40)]
+    source = tables(
+        merchants=[dict(merchant_id=merchant) for merchant in (10, 20, 30, 40, 50)],
+        parking_stays=[dict(transaction_id=key, merchant_id=merchant) for key, (_, merchant) in enumerate(visits)],
+        tag_transactions=[
+            dict(transaction_id=key, subscription_id=subscription, posted_at=at("2024-01-01"))
+            for key, (subscription, _) in enumerate(visits)
+        ],
+    )
+    suggestions = merchant_recommendations(spark, source).where("subscription_id IN (1, 6)").drop("score")
+    assert [merchant for _, _, merchant in tuples(suggestions)] == [20, 30, 40, 30, 10, 20]
+
+
 def test_changed_habits_outrank_steady_ones_and_a_busy_fleet(spark, tables):
     # Made up for the test: 60 commuters, of whom the first five each show one sign of misuse in the last month.
     place, time_of_day, amount, cloned, cancelled, fleet = range(6)

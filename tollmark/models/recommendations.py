@@ -1,7 +1,10 @@
 """Car parks to suggest to each subscriber."""
 
+import math
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +21,11 @@ from tollmark.workspace import materialize, output_folder, working_data
 _VISIT = ["subscription_id", "merchant_id"]
 # Added to a merchant's audience, so that a handful of visitors is weak evidence.
 _PRIOR_AUDIENCE = 10
-# The most that popularity adds to a score: enough to order the merchants that nothing else speaks for.
-_POPULARITY_WEIGHT = 0.01
-# Votes are whole millionths. They add up the same in any order, so near-ties keep their places between runs.
-_VOTE_UNITS = 1_000_000
+# Weights and shares are whole units. They add up the same in any order, so near-ties keep their places.
+_WEIGHT_UNITS = 100
+_SHARE_UNITS = 100_000
+_VISITS_PER_SHARD = 250_000
+_SUBSCRIPTIONS_PER_PRODUCT = 1024
 
 
 def merchant_recommendations(
@@ -30,32 +34,28 @@ def merchant_recommendations(
     *,
     cutoff: date = date(2024, 6, 1),
     places: int = 5,
-    neighbours: int = 20,
+    shares_per_task: int = 4_000_000,
     folder: str | None = None,
 ) -> DataFrame:
     """For each subscription, the best merchants that it has not visited before the cut-off.
 
-    This is item-based collaborative filtering. Each visited merchant votes for its nearest ``neighbours`` with
-    the share of its visitors who also went there, the more so the more often it was visited. Popularity ranks
-    all other merchants, so every list is full. The baseline suggests by popularity alone, and both are measured
-    by the subscriptions that later visit one of their suggestions.
+    This is item-based collaborative filtering. Each visited merchant votes for every other with the share of
+    its visitors who also went there, the more so the more often it was visited, and popularity breaks ties.
+    The baseline suggests by popularity alone. Both are measured by the subscriptions that later visit one of
+    their suggestions. ``shares_per_task`` bounds the memory of a task and does not affect the result.
     """
-    is_known = F.col("posted_at") < cutoff
     parked = with_places(read_charges(spark, source, is_attributable()), known_stays(spark, source), "merchant_id")
     with working_data():
-        visits = materialize(parked.groupBy(*_VISIT).agg(F.count_if(is_known).alias("visits")))
-        known = visits.where(F.col("visits") > 0)
-        audiences = known.groupBy("merchant_id").agg(F.count("*").alias("audience"))
+        visits = materialize(parked.groupBy(*_VISIT).agg(F.count_if(F.col("posted_at") < cutoff).alias("visits")))
+        earlier, later = visits.where(F.col("visits") > 0), visits.where(F.col("visits") == 0)
+        audiences = earlier.groupBy("merchant_id").agg(F.count("*").alias("audience"))
         merchants = materialize(number_rows(audiences, [F.desc("audience"), "merchant_id"], "rank"))
-        nearest = materialize(_neighbours(known, merchants, neighbours))
-
-        # While the merchants are few enough to broadcast, votes are cast, added and ranked without a shuffle.
-        baskets = known.repartition("subscription_id")
-        popular = _popular(baskets, merchants, places)
-        scores = _scores(baskets, popular, nearest, merchants)
-        best_first = [F.desc("score"), F.asc("merchant_id")]
-        suggestions = top_per_key(scores, ["subscription_id"], best_first, places, "position")
-        later = visits.where(F.col("visits") == 0)
+        known = skew_join(earlier, merchants, ["merchant_id"])
+
+        best = _best_unvisited(known, _shares(known, merchants), merchants.count(), places, shares_per_task)
+        order = [F.desc("score"), F.asc("merchant_id")]
+        suggestions = top_per_key(skew_join(best, merchants, ["rank"]), ["subscription_id"], order, places, "position")
+        popular = skew_join(_most_popular_unvisited(known, places), merchants, ["rank"])
         return publish(
             output_folder(spark, folder, "recommendations"),
             suggestions.select("subscription_id", "position", "merchant_id", "score"),
@@ -63,48 +63,75 @@ def merchant_recommendations(
         )
 
 
-def _neighbours(known: DataFrame, merchants: DataFrame, count: int) -> DataFrame:
-    both_ways = F.array(
-        F.struct(F.col("item_a").alias("merchant_id"), F.col("item_b").alias("neighbour")),
-        F.struct(F.col("item_b").alias("merchant_id"), F.col("item_a").alias("neighbour")),
+def _shares(known: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The ``share`` of the visitors of the merchant of one ``rank`` who also went to that of an ``other``."""
+    pairs = shared_members(known, "subscription_id", "rank").withColumn("rank", F.explode(F.array("item_a", "item_b")))
+    return skew_join(pairs, merchants, ["rank"]).select(
+        "rank",
+        (F.col("item_a") + F.col("item_b") - F.col("rank")).alias("other"),
+        F.floor(F.col("shared") * _SHARE_UNITS / (F.col("audience") + _PRIOR_AUDIENCE)).alias("share"),
     )
-    pairs = shared_members(known, *_VISIT).select(F.inline(both_ways), "shared")
-    nearest = top_per_key(pairs, ["merchant_id"], [F.desc("shared"), F.asc("neighbour")], count, "position")
-    share = F.col("shared") / (F.col("audience") + _PRIOR_AUDIENCE)
-    return nearest.join(merchants, "merchant_id").select("merchant_id", "neighbour", share.alias("share"))
 
 
-def _popular(known: DataFrame, merchants: DataFrame, places: int) -> DataFrame:
-    """For each subscription, the ``places`` most popular merchants that are new to it.
+def _best_unvisited(known: DataFrame, shares: DataFrame, ranks: int, places: int, shares_per_task: int) -> DataFrame:
+    """The ``rank`` and ``score`` of each subscription's best new merchants within each band of merchants.
 
-    What a subscription has visited is gathered in one row, which the merchant register bounds.
+    The scores are the product of the matrices of visits and shares. A task multiplies one shard of the
+    subscriptions with one band, so every candidate is scored although only the best ever become rows.
     """
-    visited = F.collect_list("rank")
-    unvisited = F.array_except(F.sequence(F.lit(1), F.count("*") + places), visited)
-    ranks = (
-        skew_join(known, merchants, ["merchant_id"])
-        .groupBy("subscription_id")
-        .agg(F.slice(unvisited, 1, places).alias("ranks"))
-        .select("subscription_id", F.explode("ranks").alias("rank"))
+    band_size = max(1, shares_per_task // max(1, ranks))
+    shards = max(1, math.ceil(known.count() / _VISITS_PER_SHARD))
+
+    def score_block(key: tuple[pa.Scalar, pa.Scalar], visits: pa.Table, band_shares: pa.Table) -> pa.Table:
+        first = key[1].as_py()
+        band = np.arange(first, min(first + band_size, ranks + 1))
+        matrix = np.zeros((ranks + 1, len(band)))
+        matrix[band_shares["rank"].to_numpy(), band_shares["other"].to_numpy() - first] = band_shares["share"]
+        visits = visits.sort_by("subscription_id")
+        ids, owner = np.unique(visits["subscription_id"], return_inverse=True)
+        visited, weight = visits["rank"].to_numpy(), visits["weight"].to_numpy()
+
+        found = [pa.table({"subscription_id": ids[:0], "rank": band[:0], "score": np.zeros(0)})]
+        for offset in range(0, len(ids), _SUBSCRIPTIONS_PER_PRODUCT):
+            chunk = ids[offset : offset + _SUBSCRIPTIONS_PER_PRODUCT]
+            rows = slice(*np.searchsorted(owner, [offset, offset + len(chunk)]))
+            weights = np.zeros((len(chunk), ranks + 1))
+            weights[owner[rows] - offset, visited[rows]] = weight[rows]
+            scores = np.where(weights[:, band] > 0, 0, weights @ matrix + 1 / (band + 1))
+            last_place = max(0, len(band) - places)
+            needed = np.partition(scores, last_place, axis=1)[:, [last_place]]
+            row, column = np.nonzero((scores >= needed) & (scores > 0))
+            found.append(pa.table({"subscription_id": chunk[row], "rank": band[column], "score": scores[row, column]}))
+        return pa.concat_tables(found)
+
+    sharded = known.select(
+        F.pmod(F.hash("subscription_id"), F.lit(shards)).alias("shard"),
+        F.explode(F.sequence(F.lit(1), F.lit(max(1, ranks)), F.lit(band_size))).alias("band"),
+        "subscription_id",
+        "rank",
+        F.ceil(F.log1p("visits") * _WEIGHT_UNITS).alias("weight"),
+    )
+    banded = shares.select(
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
+        (F.col("other") - (F.col("other") - 1) % band_size).cast("int").alias("band"),
+        *shares.columns,
+    )
+    return (
+        sharded.groupBy("shard", "band")
+        .cogroup(banded.groupBy("shard", "band"))
+        .applyInArrow(score_block, "subscription_id long, rank long, score double")
+        .withColumn("score", F.col("score") / (_WEIGHT_UNITS * _SHARE_UNITS))
     )
-    return skew_join(ranks, merchants, ["rank"]).select(*_VISIT)
 
 
-def _scores(known: DataFrame, popular: DataFrame, nearest: DataFrame, merchants: DataFrame) -> DataFrame:
-    """The score of every unvisited merchant that has a vote or could make a list by popularity alone."""
-    votes = skew_join(known, nearest, ["merchant_id"]).select(
-        "subscription_id",
-        F.col("neighbour").alias("merchant_id"),
-        (F.log1p("visits") * F.col("share") * _VOTE_UNITS).cast("long").alias("vote"),
-    )
-    unvisited = (
-        stack(votes, popular, known)
-        .groupBy(*_VISIT)
-        .agg(F.coalesce(F.sum("vote"), F.lit(0)).alias("votes"), F.max("visits").alias("visits"))
-        .where(F.col("visits").isNull())
+def _most_popular_unvisited(known: DataFrame, places: int) -> DataFrame:
+    """What a subscription has visited is gathered in one row, which the merchant register bounds."""
+    unvisited = F.array_except(F.sequence(F.lit(1), F.count("*") + places), F.collect_list("rank"))
+    return (
+        known.groupBy("subscription_id")
+        .agg(F.slice(unvisited, 1, places).alias("ranks"))
+        .select("subscription_id", F.explode("ranks").alias("rank"))
     )
-    score = F.col("votes") / _VOTE_UNITS + _POPULARITY_WEIGHT / F.col("rank")
-    return skew_join(unvisited, merchants, ["merchant_id"]).withColumn("score", score)
 
 
 def _hits(suggestions: DataFrame, later_visits: DataFrame, scorer: str) -> DataFrame:

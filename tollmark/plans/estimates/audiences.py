@@ -61,7 +61,8 @@ def rolling_reach(daily_sketches: DataFrame) -> DataFrame:
 def approx_group_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """For every two merchant groups, the estimated subscribers they have together and in common.
 
-    Subscribers are never paired: each group is reduced to one theta sketch, and only those meet.
+    Subscribers are never paired: each group is reduced to one theta sketch, and only those meet. The merchant
+    register bounds their number.
     """
     charges = read_charges(spark, source, F.col("subscription_id").isNotNull())
     sketches = (
