@@ -33,7 +33,7 @@ def output_folder(spark: SparkSession, folder: str | None, label: str) -> str:
     return str(folder).rstrip("/") if folder else f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder, and return that table.
 
     Unlike a cache, this cuts the lineage, survives the loss of executors, lets each reader prune columns and
@@ -43,10 +43,17 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark), "work")
     _scope.get(_kept_until_exit).append(folder)
-    rows.write.partitionBy(*partition_by).parquet(folder.path)
+    rows.write.partitionBy(*partition_by).parquet(folder.path, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
 
 
+def lasting_folder(spark: SparkSession, label: str) -> ScratchFolder:
+    """A new folder in the shared one, which lasts until the program ends."""
+    folder = ScratchFolder(spark, shared_folder(spark), label)
+    _kept_until_exit.append(folder)
+    return folder
+
+
 @contextmanager
 def working_data() -> Iterator[None]:
     """Release every table that is materialized inside the block when the block ends."""
