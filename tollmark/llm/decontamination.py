@@ -70,7 +70,7 @@ def find_contamination(
         distinct_hits = stack(*[materialize(found) for found in hits]).where("n_hit > 0").distinct()
         combined = F.struct(*[F.flatten(F.collect_list(name)).alias(name) for name in ("items", "hit_spans")])
         by_text = materialize(distinct_hits.groupBy("digest").agg(combined.alias("earlier")))
-        rows, earlier = sparse_join(rows, by_text, "digest", "left"), F.col("earlier")
+        rows, earlier = sparse_join(rows, by_text, ["digest"], "left"), F.col("earlier")
     found = scan(0, earlier)
     # Comparing with at least 1 also demands a hit.
     contaminated = 100 * found["n_hit"] >= F.greatest(min_hit_percent * found["n_words"], F.lit(1))

@@ -36,16 +36,16 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return skew_join(rows, table, keys, how)
 
 
-def sparse_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def sparse_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a stored table that matches a minority of the rows. Rows that surely have no match are not shuffled.
 
     A Bloom filter of the table's keys tells them apart. It is broadcast as at most ``_MAX_FILTER_WORDS`` integers,
-    and is left out when there are so many keys that it would pass nearly everything.
+    and is left out when there are so many keys that it would pass nearly everything. Key types must be equal.
     """
     count = table.count()
     if count > _SATURATED_KEYS_PER_WORD * _MAX_FILTER_WORDS:
-        return skew_join(rows, table, [key], how)
-    digest = F.xxhash64(key)
+        return skew_join(rows, table, keys, how)
+    digest = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(digest, 18), min(count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS))
     places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
     bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
@@ -53,6 +53,6 @@ def sparse_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
 
     probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word", "left")
     may_match = is_true(F.col("_bits").bitwiseAND(bits) == bits)
-    joined = skew_join(probed.where(may_match).select(*rows.columns), table, [key], how)
+    joined = skew_join(probed.where(may_match).select(*rows.columns), table, keys, how)
     keeps_unmatched = how in ("left", "left_anti")
     return stack(joined, probed.where(~may_match).select(*rows.columns)) if keeps_unmatched else joined
