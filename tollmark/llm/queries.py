@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollmark.llm.decontamination import find_contamination
+from tollmark.llm.embeddings.duplicates import find_similar_vectors
 from tollmark.llm.licenses.scan import scan_licenses
 from tollmark.llm.licenses.templates import MENTIONS, TEMPLATES
 from tollmark.llm.mixing import plan_mix
+from tollmark.llm.near_duplicates.components import find_near_duplicates
+from tollmark.llm.near_duplicates.minhash import MinHash
+from tollmark.llm.personal_data.formats import FIXED_KINDS
+from tollmark.llm.personal_data.scan import find_personal_data
 from tollmark.llm.quality.classifier import QualityModel, fit_quality_model
+from tollmark.llm.repeats.spans import find_repeats
 from tollmark.llm.tokens.files import index_token_files, tokenizer_path, write_token_files
 
 MIN_QUALITY = 0.3
@@ -59,6 +65,22 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return write_and_index(read_corpus_table(spark, folder, "documents"))
 
 
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All personal data in each document as ``kind:start:end``, with counts and a digest of the fixed formats."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(fixed, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    spans = F.col("personal_data")
+    fixed = F.filter(spans, lambda span: span.is_fixed_format)
+    return find_personal_data(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id", *map(count, FIXED_KINDS), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(spans).alias("spans")
+    )
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and verdict. The labels of the ``held_out`` fifth are not learned from."""
     documents = read_corpus_table(spark, folder, "documents")
@@ -73,6 +95,29 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan_mix(documents, SOURCE_WEIGHTS, [MIX_BUDGET]).account(MIX_BUDGET)
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and group, where vectors of one label are linked at a cosine of 0.93 or more."""
+    return find_similar_vectors(read_corpus_table(spark, folder, "embeddings"), 0.93)
+
+
+def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses to 400-byte strings that occur more than once, and a digest of what is left."""
+    found = find_repeats(read_corpus_table(spark, folder, "documents").select("doc_id", "text"), 400)
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return found.select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where documents are linked if they share 80% of their two-word shingles."""
+    return find_near_duplicates(read_corpus_table(spark, folder, "documents"), MinHash(shingle_words=2))
+
+
 def train_quality_model(documents: DataFrame, folder: str) -> QualityModel:
     """The production quality model: text and recorded length against the folder's labels that are not held out."""
     labels = read_corpus_table(documents.sparkSession, folder, "labels").where(~_is_held_out())
