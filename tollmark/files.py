@@ -1,5 +1,6 @@
 """The few file operations that DataFrame readers and writers lack, on any file system Spark can reach."""
 
+import re
 from contextlib import closing
 from uuid import uuid4
 
@@ -7,6 +8,12 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def normalize_path(path: str) -> str:
+    """A path or URI without doubled slashes, ``.`` steps or a slash at the end."""
+    scheme, rest = re.fullmatch(r"(\w[\w+.-]*://)?(.*)", str(path), re.DOTALL).groups("")
+    return scheme + re.sub(r"/(\.?/)+", "/", f"{rest}/")[:-1]
+
+
 class Folder:
     """A folder given by path or URI. It need not exist yet."""
 

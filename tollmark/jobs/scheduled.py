@@ -9,25 +9,22 @@ from datetime import date, datetime, time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollmark.files import normalize_path
 from tollmark.operators.joins import stack
 from tollmark.plans.billing.billable import TAG_LINE_SCHEMA, billable_tags
 from tollmark.plans.orders.funnel import FUNNEL_SCHEMA, order_funnel
 from tollmark.settings import BANK_OFFER, RUN_DATE, RUN_TIME, Offer
-from tollmark.sinks.export_log import ExportLog
-from tollmark.sinks.exports import MAX_FILE_BYTES, dated_prefix, export_csv, read_export
-from tollmark.sources import Source
+from tollmark.sinks.export_log import ExportLog, log_in
+from tollmark.sinks.exports import MAX_FILE_BYTES, IncompleteExport, dated_prefix, export_csv, read_export
+from tollmark.sources import Source, check_tables
 from tollmark.sources.delimited import COMMA_SEPARATED
-from tollmark.workspace import materialize, output_folder, working_data
+from tollmark.workspace import output_folder, working_data
 
 BILLABLE_TAGS = "billable_tags"
 ORDER_FUNNEL = "order_funnel"
 _SUBFOLDERS = {BILLABLE_TAGS: "staff", ORDER_FUNNEL: "orders"}
 
 
-class IncompleteExport(RuntimeError):
-    """The files under a prefix do not hold the rows that were written."""
-
-
 def billable_tags_prefix(folder: str, run_date: date) -> str:
     """Where a run's billable tags go. On the 1st the name is of one month and the content of the next."""
     return dated_prefix(folder, run_date, "active_inactive")
@@ -50,9 +47,9 @@ def export_billable_tags(
     max_file_bytes: int = MAX_FILE_BYTES,
 ) -> str:
     """Export the run month's billable tags, log the export and return a status message."""
+    check_tables(spark, source, "billing_history")
     prefix = billable_tags_prefix(folder, run_date)
-    with working_data():
-        count = _deliver(billable_tags(spark, source, run_date=run_date, offer=offer), [prefix], [], max_file_bytes)
+    count = _deliver(billable_tags(spark, source, run_date=run_date, offer=offer), [prefix], [], max_file_bytes)
     ExportLog(spark, log).append([prefix], BILLABLE_TAGS, datetime.combine(run_date, run_time))
     return f"Exported {count} billable tags to {prefix}"
 
@@ -69,6 +66,7 @@ def export_order_funnel(
     max_file_bytes: int = MAX_FILE_BYTES,
 ) -> str:
     """Export the order funnel twice, newest order first, log the archive copy and return a status message."""
+    check_tables(spark, source, "tag_orders", "order_shipments", "activations")
     prefixes = order_funnel_prefixes(folder, run_date)
     with working_data():
         funnel = order_funnel(spark, source, run_date=run_date, offer=offer)
@@ -122,7 +120,7 @@ def reconcile_daily_exports(spark: SparkSession, *, run_date: date, folder: str,
     return (
         stack(*counts)
         .join(entries, "prefix", "left")
-        .groupBy(F.substr("prefix", F.lit(len(folder) + 2)).alias("prefix"), "exported_rows")
+        .groupBy(F.substr("prefix", F.lit(len(normalize_path(folder)) + 2)).alias("prefix"), "exported_rows")
         .agg(F.count("label").alias("log_rows"), *[F.max(name).alias(name) for name in ("label", "exported_at")])
     )
 
@@ -174,11 +172,6 @@ def daily_export_run(
     return reconcile_daily_exports(spark, **run)
 
 
-def log_in(folder: str) -> str:
-    """The usual place of an export folder's log."""
-    return f"{folder}/export_log"
-
-
 def _daily_prefixes(folder: str, run_date: date) -> list[str]:
     return [
         billable_tags_prefix(f"{folder}/{_SUBFOLDERS[BILLABLE_TAGS]}", run_date),
@@ -186,8 +179,7 @@ def _daily_prefixes(folder: str, run_date: date) -> list[str]:
     ]
 
 
-def _deliver(report: DataFrame, prefixes: Sequence[str], order: Sequence[Column], max_file_bytes: int) -> int:
-    rows = materialize(report)
+def _deliver(rows: DataFrame, prefixes: Sequence[str], order: Sequence[Column], max_file_bytes: int) -> int:
     count = export_csv(rows, prefixes, COMMA_SEPARATED, order=order, max_file_bytes=max_file_bytes)
     for prefix in prefixes:
         found = read_export(rows.sparkSession, prefix, rows.schema, COMMA_SEPARATED).count()

@@ -27,18 +27,24 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 
 def read_checked_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """As ``read_table``, but refuses a table that has drifted, whose lost columns would be read as nulls."""
-    stored = {column.lower(): kind for column, kind in _as_stored(spark, source, name).dtypes}
-    problems = [
-        f"{field.name} is {stored.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
-        for field in SCHEMAS[name]
-        if stored.get(field.name) != field.dataType.simpleString()
-    ]
-    if problems:
-        raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+    """As ``read_table``, after ``check_tables``."""
+    check_tables(spark, source, name)
     return read_table(spark, source, name)
 
 
+def check_tables(spark: SparkSession, source: Source, *names: str) -> None:
+    """Refuse tables that have drifted from their schemas, whose lost columns would be read as nulls."""
+    for name in names:
+        stored = {column.lower(): kind for column, kind in _as_stored(spark, source, name).dtypes}
+        problems = [
+            f"{field.name} is {stored.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
+            for field in SCHEMAS[name]
+            if stored.get(field.name) != field.dataType.simpleString()
+        ]
+        if problems:
+            raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+
+
 def read_stream(spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A source table as a stream of the files that arrive in it."""
     schema = SCHEMAS[name]
