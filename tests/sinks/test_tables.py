@@ -65,9 +65,10 @@ def test_a_folder_without_commits_is_no_table(spark, tmp_path):
         read_stored_table(spark, tmp_path)
 
 
-def test_a_keyed_table_behaves_like_a_dict_across_compactions(spark, tmp_path):
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_a_keyed_table_behaves_like_a_dict_across_compactions(spark, tmp_path, buckets):
     rng = random.Random(2)
-    table, expected = KeyedTable(spark, tmp_path, SCHEMA, ["key"]), {}
+    table, expected = KeyedTable(spark, tmp_path, SCHEMA, ["key"], buckets), {}
     for step in range(18):
         keys = rng.sample([None, *range(12)], 5)
         changed, removed = dict.fromkeys(keys[:3], f"v{step}"), keys[3:]
@@ -77,4 +78,4 @@ def test_a_keyed_table_behaves_like_a_dict_across_compactions(spark, tmp_path):
 
     assert len(table.obsolete_folders()) == 14
     wanted = rows(spark, *[(key, None) for key in range(6)])
-    assert dict(tuples(table.lookup(wanted, ["key"]))) == {key: expected[key] for key in range(6) if key in expected}
+    assert dict(tuples(table.lookup(wanted))) == {key: expected[key] for key in range(6) if key in expected}

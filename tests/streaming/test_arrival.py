@@ -1,5 +1,6 @@
 """The streams give the same tables however their rows arrive and wherever they are interrupted."""
 
+import shutil
 import threading
 import time
 from decimal import Decimal
@@ -13,7 +14,7 @@ from tests.support.tables import add_file, at
 from tollmark.catalog import STREAMS
 from tollmark.sinks.tables import open_table, read_stored_table
 from tollmark.streaming.orders import stream_order_progress
-from tollmark.streaming.runner import Pace
+from tollmark.streaming.runner import CheckpointMismatch, Pace
 from tollmark.streaming.usage import stream_subscription_totals, stream_trip_sessions
 
 STATIC = ("merchants", "subscriptions", "offer_criteria")
@@ -41,8 +42,17 @@ def test_shuffled_deliveries_with_a_stop_before_and_after_a_commit(spark, tables
             STREAMS[name](spark, source, folder=tmp_path)
     deliver(2)
     deliver(3)
-    assert_matches_definition(STREAMS[name](spark, source, folder=tmp_path, pace=Pace(files_per_batch=1)), name, source)
-    assert_matches_definition(read_stored_table(spark, f"{tmp_path}/table"), name, source)
+    result = STREAMS[name](spark, source, folder=tmp_path, pace=Pace(files_per_batch=1))
+    assert_matches_definition(result, name, source)
+    assert_matches_definition(read_stored_table(spark, f"{tmp_path}/table").select(*result.columns), name, source)
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, tables, tmp_path):
+    source = tables(tag_transactions=[dict(transaction_id=1)])
+    stream_subscription_totals(spark, source, folder=tmp_path / "first")
+    shutil.copytree(tmp_path / "first" / "table", tmp_path / "restored" / "table")
+    with pytest.raises(CheckpointMismatch):
+        stream_subscription_totals(spark, source, folder=tmp_path / "restored")
 
 
 def test_order_progress_survives_a_stop_between_any_two_of_its_tables(spark, tables, tmp_path):
@@ -50,13 +60,13 @@ def test_order_progress_survives_a_stop_between_any_two_of_its_tables(spark, tab
     for part in range(3):
         for table in ("tag_orders", "order_shipments", "activations"):
             add_file(source, table, rows[table][part::3])
-        with stops_at_commit(call=part + 2):
+        with stops_at_commit(call=part + 1):
             stream_order_progress(spark, source, folder=tmp_path)
         progress = stream_order_progress(spark, source, folder=tmp_path)
     assert_matches_definition(progress, "stream_order_progress", source)
 
 
-def test_superseded_trips_stay_gone_when_the_table_is_compacted(spark, tables, tmp_path):
+def test_superseded_trips_stay_gone_over_many_batches(spark, tables, tmp_path):
     charges, source = awkward_tables(seed=6, size=1500)["tag_transactions"], tables()
     for part in range(17):
         add_file(source, "tag_transactions", charges[part::17])
@@ -77,6 +87,7 @@ def test_a_late_charge_joins_two_trips(spark, tables, tmp_path):
         (1, at("2024-01-01 10:00"), at("2024-01-01 12:00"), 3, 3),
         (1, at("2024-08-01"), at("2024-08-01"), 1, 1),
     ]
+    assert spark.read.parquet(*read_stored_table(spark, f"{tmp_path}/table").inputFiles()).count() == 2
 
 
 def test_an_order_catches_up_with_events_that_came_before_it(spark, tables, tmp_path):

@@ -37,7 +37,7 @@ class _Commit(NamedTuple):
 class VersionedTable:
     """What both kinds of table share: version folders and their commits."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, **layout: list[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, **layout: list[str] | int):
         self.schema = schema.toNullable()
         self._spark = spark
         self._root = Folder(spark, path)
@@ -77,19 +77,33 @@ class VersionedTable:
 class PartitionedTable(VersionedTable):
     """A table that is replaced partition by partition, or as a whole if it has no partition columns.
 
-    Partition columns hold integers or dates. The table remembers the names of all its batches.
+    Partition columns hold integers or dates. The table remembers the names of its batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()):
         self._partition_by = list(partition_by)
         super().__init__(spark, path, schema, partition_by=self._partition_by)
 
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later writes do not affect the returned DataFrame."""
-        return self._read(_last_commit(self._root).folders, self.schema)
+    def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
+        """The table, or the partitions with these values, as it stands now. Later writes do not affect the result."""
+        folders = _last_commit(self._root).folders
+        if partitions is not None:
+            wanted = set(map(self._partition_name, partitions))
+            folders = [name for name in folders if name.partition("/")[2] in wanted]
+        return self._read(folders, self.schema)
+
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The values of each partition, as text."""
+        folders = _last_commit(self._root).folders
+        return [tuple(step.partition("=")[2] for step in name.split("/")[1:]) for name in folders]
+
+    def replace(
+        self, rows: DataFrame, *, also: Iterable[Sequence] = (), batch: str = "", remember: Iterable[str] | None = None
+    ) -> None:
+        """Replace the partitions that occur in ``rows``, and empty those in ``also`` that do not.
 
-    def replace(self, rows: DataFrame, *, also: Iterable[Sequence] = (), batch: str = "") -> None:
-        """Replace the partitions that occur in ``rows``, and empty those in ``also`` that do not."""
+        Besides ``batch``, the table goes on to remember the names in ``remember``, by default all earlier ones.
+        """
         last = _last_commit(self._root)
         if batch in last.batches:
             return
@@ -102,7 +116,8 @@ class PartitionedTable(VersionedTable):
         written = self._root.names("/".join([version, *[f"{name}=*" for name in self._partition_by]]))
         replaced = {name.partition("/")[2] for name in written} | {self._partition_name(values) for values in also}
         kept = [name for name in last.folders if name.partition("/")[2] not in replaced]
-        self._commit(version, last.number + 1, kept + written, [*last.batches, batch])
+        remembered = last.batches if remember is None else remember
+        self._commit(version, last.number + 1, kept + written, [*remembered, batch])
 
     def _partition_name(self, values: Sequence) -> str:
         pairs = zip(self._partition_by, values, strict=True)
@@ -114,20 +129,30 @@ class KeyedTable(VersionedTable):
 
     Reading takes each key's newest row. To keep that cheap, every 8th write absorbs the seven before it,
     every 64th the 63 before it, and so on. The table remembers its last batch, the only one a stream replays.
+    The files are divided into ``buckets`` by a hash of the first key, so that a lookup reads only some of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], buckets: int = 1):
         self._keys = list(keys)
-        super().__init__(spark, path, schema, keys=self._keys)
+        # A table keeps the number of buckets that it began with.
+        buckets = _last_commit(Folder(spark, path)).layout.get("buckets", buckets)
+        super().__init__(spark, path, schema, keys=self._keys, buckets=buckets)
+        self._bucket = F.pmod(F.xxhash64(self._keys[0]), buckets).alias("_bucket")
         self._stored = T.StructType([*self.schema]).add("_version", "long").add("_removed", "boolean")
+        self._is_bucketed = buckets > 1
+        if self._is_bucketed:
+            self._stored.add("_bucket", "long")
 
     def read(self) -> DataFrame:
         """The table as it stands now. Filters on key columns reach the files."""
         return self._newest(lambda changes: changes)
 
-    def lookup(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows that match ``wanted`` on some of the key columns. Only their versions are compared."""
-        return self._newest(lambda changes: keep_matching(changes, wanted, keys))
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose first key occurs in ``wanted``. Only their buckets are read and their versions compared."""
+        is_read = F.lit(True)
+        if self._is_bucketed:
+            is_read = F.col("_bucket").isin([bucket for (bucket,) in wanted.select(self._bucket).distinct().collect()])
+        return self._newest(lambda changes: keep_matching(changes.where(is_read), wanted, self._keys[:1]))
 
     def upsert(self, rows: DataFrame, *, remove: DataFrame | None = None, batch: str = "") -> None:
         """Insert or update ``rows`` and drop the keys in ``remove``. No key may occur twice among the two."""
@@ -145,7 +170,11 @@ class KeyedTable(VersionedTable):
             changes = latest_per_key(stack(changes, self._read(absorbed, self._stored)), self._keys, "_version")
         if not kept:
             changes = changes.where(~F.col("_removed"))
-        changes.write.parquet(f"{self._root.path}/{version}")
+        writer = changes.write
+        if self._is_bucketed:
+            bucketed = changes.withColumn("_bucket", self._bucket).hint("rebalance", "_bucket")
+            writer = bucketed.write.partitionBy("_bucket")
+        writer.parquet(f"{self._root.path}/{version}")
         self._commit(version, number, [*last.folders[:kept], version], [batch])
 
     def _newest(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:

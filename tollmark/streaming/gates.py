@@ -12,7 +12,7 @@ from tollmark.operators.joins import stack
 from tollmark.plans.parking.feed import FEED_SCHEMA, entries_at, feed_rows
 from tollmark.plans.parking.stays import group_merchants
 from tollmark.settings import MALL_GROUP_ID, REPORTING_START
-from tollmark.sinks.tables import KeyedTable
+from tollmark.sinks.tables import PartitionedTable
 from tollmark.sources import Source, read_table
 from tollmark.streaming.runner import CATCH_UP, Pace, StreamJob, first_arrivals
 from tollmark.workspace import materialize
@@ -30,10 +30,11 @@ def stream_parking_feed(
     """A group's feed of settled stays and requests, extended as rows arrive.
 
     A stay and its charge meet in one state row per transaction, whichever comes first. That needs less state
-    than a join of two deduplicated streams, and combines re-deliveries before the shuffle.
+    than a join of two deduplicated streams, and combines re-deliveries before the shuffle. The table is divided by
+    day, and a micro-batch reads and writes only the days that it has rows for.
     """
     job = StreamJob(spark, source, "parking_feed", folder, pace)
-    feed = KeyedTable(spark, job.table_path, FEED_SCHEMA, FEED_SCHEMA.names)
+    feed = PartitionedTable(spark, job.table_path, FEED_SCHEMA, ["day"])
     merchants = group_merchants(spark, source, group_id)
     stays = entries_at(job.read("parking_stays"), merchants, since).select("transaction_id", "day")
     settled = (
@@ -51,8 +52,8 @@ def stream_parking_feed(
             requested=entries.where("NOT is_settled"),
             subscriptions=read_table(spark, source, "subscriptions"),
         )
-        days = [day for (day,) in entries.select("day").distinct().collect()]
-        feed.upsert(rows.subtract(feed.read().where(F.col("day").isin(days))), batch=batch)
+        stored = feed.read(entries.select("day").distinct().collect())
+        feed.replace(stack(rows, stored).distinct(), batch=batch, remember=[])
 
     entries = stack(settled.withColumn("is_settled", F.lit(True)), requested.withColumn("is_settled", F.lit(False)))
     return job.maintain(feed, entries, append_new)

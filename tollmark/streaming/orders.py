@@ -4,81 +4,86 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollmark.functions.rules import first_match
-from tollmark.operators.joins import stack
+from tollmark.operators.joins import drop_matching, stack
 from tollmark.plans.orders.fields import is_accepted
 from tollmark.plans.orders.logistics import parcel_tags, with_code
 from tollmark.plans.orders.lookups import with_first_activation
 from tollmark.sinks.tables import KeyedTable
 from tollmark.sources import Source
-from tollmark.sources.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, record
+from tollmark.sources.schemas import LONG, TEXT, TIMESTAMP, record
 from tollmark.streaming.runner import CATCH_UP, Pace, StreamJob
 from tollmark.workspace import materialize
 
 PROGRESS_SCHEMA = record(
     order_number=LONG, ordered_at=TIMESTAMP, delivered_at=TIMESTAMP, activated_at=TIMESTAMP, stage=TEXT
 )
-# ``is_shipped`` is null until an order has been handed to logistics.
-_ORDER_SCHEMA = record(order_number=LONG, ordered_at=TIMESTAMP, delivered_at=TIMESTAMP, is_shipped=BOOLEAN)
-_TAG_SCHEMA = record(order_number=LONG, code=TEXT)
+_TAG_SCHEMA = record(code=TEXT, order_number=LONG)
 _ACTIVATION_SCHEMA = record(code=TEXT, activated_at=TIMESTAMP)
 
 
 def stream_order_progress(
-    spark: SparkSession, source: Source, *, folder: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, *, buckets: int = 16, folder: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Each accepted order's stage, from ordered to activated, whichever of its events arrives first.
 
-    An activation reaches its order only through a parcel's tag code. Joining the streams on it would pair
-    every order and activation of a much-used code, so what has been seen is kept in tables and the orders that
-    a micro-batch affects are looked up again.
+    An order's imports and parcels meet in one row of streaming state. An activation reaches its order only through
+    a tag code, and joining the streams on that would pair every order and activation of a much-used code. Codes
+    are therefore kept in two tables of ``buckets`` parts, of which a micro-batch reads those that hold its own.
     """
     job = StreamJob(spark, source, "order_progress", folder, pace)
+    imports = job.read("tag_orders").where(is_accepted()).select("order_number", "ordered_at")
     parcels = parcel_tags(job.read("order_shipments").where(F.col("order_number").isNotNull()))
-    events = stack(
-        job.read("tag_orders").where(is_accepted()).select("order_number", "ordered_at"),
-        parcels.select("order_number", "delivered_at", F.col("shipment_id").isNotNull().alias("is_shipped"), "code"),
-        with_code(job.read("activations")).select(*_ACTIVATION_SCHEMA.names).dropna(),
+    orders = (
+        stack(imports, parcels)
+        .groupBy("order_number")
+        .agg(
+            F.min("ordered_at").alias("ordered_at"),
+            F.min("delivered_at").alias("delivered_at"),
+            F.count("integration_id").alias("parcels"),
+            F.count("shipment_id").alias("shipped"),
+            F.collect_set("code").alias("codes"),
+        )
+        .where(F.col("ordered_at").isNotNull())
     )
-    funnel = _Funnel(spark, job)
-    return job.maintain(funnel.progress, events, funnel.apply)
+    activations = with_code(job.read("activations")).select(*_ACTIVATION_SCHEMA.names).dropna()
+    funnel = _Funnel(spark, job, buckets)
+    return job.maintain(funnel.progress, stack(orders, activations), funnel.apply)
 
 
 class _Funnel:
-    """The result and the three tables behind it. Each skips a batch it has, so a replay redoes only the rest."""
+    """The result and the two tables of codes. Each skips a batch it has, so a replay redoes only the rest."""
 
-    def __init__(self, spark: SparkSession, job: StreamJob):
-        self.progress = KeyedTable(spark, job.table_path, PROGRESS_SCHEMA, ["order_number"])
-        self._orders = KeyedTable(spark, f"{job.folder}/orders", _ORDER_SCHEMA, ["order_number"])
-        self._tags = KeyedTable(spark, f"{job.folder}/tags", _TAG_SCHEMA, _TAG_SCHEMA.names)
-        self._activations = KeyedTable(spark, f"{job.folder}/activations", _ACTIVATION_SCHEMA, _ACTIVATION_SCHEMA.names)
+    def __init__(self, spark: SparkSession, job: StreamJob, buckets: int):
+        self.progress = KeyedTable(spark, job.table_path, PROGRESS_SCHEMA, ["order_number"], buckets)
+        self._tags, self._activations = (
+            KeyedTable(spark, f"{job.folder}/{name}", schema, schema.names, buckets)
+            for name, schema in (("tags", _TAG_SCHEMA), ("activations", _ACTIVATION_SCHEMA))
+        )
 
     def apply(self, arrived: DataFrame, batch: str) -> None:
         events = materialize(arrived)
-        order_events = events.where(F.col("order_number").isNotNull())
+        changed = events.where(F.col("order_number").isNotNull())
+        tags = changed.select(F.explode("codes").alias("code"), "order_number")
         activations = events.select(*_ACTIVATION_SCHEMA.names).dropna()
-        orders = (
-            stack(order_events, self._orders.lookup(order_events, ["order_number"]))
-            .groupBy("order_number")
-            .agg(
-                F.min("ordered_at").alias("ordered_at"),
-                F.min("delivered_at").alias("delivered_at"),
-                F.max("is_shipped").alias("is_shipped"),
-            )
-        )
-        self._orders.upsert(orders, batch=batch)
-        self._tags.upsert(order_events.select(*_TAG_SCHEMA.names).dropna().distinct(), batch=batch)
+        self._tags.upsert(tags, batch=batch)
         self._activations.upsert(activations.distinct(), batch=batch)
-        affected = stack(order_events, self._tags.lookup(activations, ["code"]))
-        self.progress.upsert(self._progress_of(affected), batch=batch)
 
-    def _progress_of(self, affected: DataFrame) -> DataFrame:
-        orders = materialize(self._orders.lookup(affected, ["order_number"]).where(F.col("ordered_at").isNotNull()))
-        tags = self._tags.lookup(orders, ["order_number"])
         stage = first_match(
-            (F.col("activated_at").isNotNull(), "activated"),
             (F.col("delivered_at").isNotNull(), "delivered"),
-            (F.col("is_shipped"), "shipped"),
-            (F.col("is_shipped").isNotNull(), "handed_off"),
+            (F.col("shipped") > 0, "shipped"),
+            (F.col("parcels") > 0, "handed_off"),
             default="ordered",
         )
-        return with_first_activation(orders, tags, self._activations.lookup(tags, ["code"])).withColumn("stage", stage)
+        # An order that has not changed itself can only gain an earlier activation, through a code of this batch.
+        reached = materialize(drop_matching(self._tags.lookup(activations), changed, ["order_number"]))
+        orders = stack(
+            changed.select("order_number", "ordered_at", "delivered_at", stage.alias("stage")),
+            self.progress.lookup(reached).withColumnRenamed("activated_at", "known"),
+        )
+        tags = stack(tags, reached)
+        progress = (
+            with_first_activation(orders, tags, self._activations.lookup(tags))
+            .withColumn("activated_at", F.least("activated_at", "known"))
+            .withColumn("stage", F.when(F.col("activated_at").isNull(), F.col("stage")).otherwise("activated"))
+        )
+        self.progress.upsert(progress, batch=batch)

@@ -1,13 +1,15 @@
 """What all streaming jobs share: reading, dropping re-deliveries, writing and resuming."""
 
-from collections.abc import Callable, Iterator, Sequence
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollmark.sinks.tables import KeyedTable
+from tollmark.files import Folder
+from tollmark.sinks.tables import KeyedTable, PartitionedTable
 from tollmark.sources import Source, read_stream
 from tollmark.workspace import output_folder, working_data
 
@@ -27,6 +29,10 @@ class Pace:
 CATCH_UP = Pace()
 
 
+class CheckpointMismatch(RuntimeError):
+    """A stream's table was not written from the checkpoint beside it, so batches would be lost or counted twice."""
+
+
 class StreamJob:
     """One streaming query with its folder, which holds its ``checkpoint`` and its ``table``."""
 
@@ -46,20 +52,32 @@ class StreamJob:
         table = KeyedTable(self._spark, self.table_path, updates.schema, keys)
         return self.maintain(table, updates, lambda rows, batch: table.upsert(rows, batch=batch))
 
-    def maintain(self, table: KeyedTable, rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataFrame:
-        """Call ``apply(rows, batch)`` for each micro-batch that it has not committed to ``table`` yet."""
+    def maintain(
+        self, table: KeyedTable | PartitionedTable, rows: DataFrame, apply: Callable[[DataFrame, str], None]
+    ) -> DataFrame:
+        """Call ``apply(rows, batch)`` for each micro-batch that it has not committed to ``table`` yet.
+
+        A batch's name holds the id of the checkpoint, and a table that another checkpoint wrote is refused.
+        """
 
         def process(batch_rows: DataFrame, batch_id: int) -> None:
-            if str(batch_id) in table.batches():
+            batch = f"{self._checkpoint_id()} {batch_id}"
+            if batch in table.batches():
                 # The state advances only as the batch is computed, so a replayed one must still be consumed.
                 batch_rows.write.format("noop").mode("append").save()
                 return
             with working_data():
-                apply(batch_rows, str(batch_id))
+                apply(batch_rows, batch)
 
+        if any(batch.split()[0] != self._checkpoint_id() for batch in table.batches()):
+            raise CheckpointMismatch(f"Restore the checkpoint that wrote {self.table_path}, or use a new folder")
         self._run(rows.writeStream.outputMode("update").foreachBatch(process))
         return table.read()
 
+    def _checkpoint_id(self) -> str | None:
+        checkpoint = Folder(self._spark, f"{self.folder}/checkpoint")
+        return json.loads(checkpoint.read_file("metadata"))["id"] if checkpoint.exists("metadata") else None
+
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
@@ -70,15 +88,10 @@ class StreamJob:
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row ever seen of each key. Columns must be of simple types.
+    """The first row ever seen of each key.
 
     Unlike its batch form, streaming deduplication has no map-side step, so a row that is re-sent in bulk would
-    flood one task. Copies are therefore dropped within each Arrow batch before the shuffle.
+    flood one task. Copies therefore meet those of their own input partition first, at the price of a second state row.
     """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
-
-    return rows.mapInArrow(without_copies, rows.schema.toNullable()).dropDuplicates(list(keys))
+    salted = rows.withColumn("_salt", F.spark_partition_id())
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))

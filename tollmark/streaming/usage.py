@@ -4,19 +4,21 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tollmark.functions.dates import hour_of, moment
+from tollmark.functions.dates import hour_of, month_of
 from tollmark.functions.money import TOTAL, total_or_zero
 from tollmark.functions.rules import is_true
-from tollmark.operators.joins import stack
+from tollmark.operators.joins import drop_matching, keep_matching, stack
 from tollmark.plans.ledger.charges import is_attributable
-from tollmark.sinks.tables import KeyedTable
+from tollmark.sinks.tables import PartitionedTable
 from tollmark.sources import Source
-from tollmark.sources.schemas import LONG, TIMESTAMP, record
+from tollmark.sources.schemas import DATE, LONG, TIMESTAMP, record
 from tollmark.streaming.runner import CATCH_UP, Pace, StreamJob, first_arrivals
 from tollmark.workspace import materialize
 
 TRIP_SCHEMA = record(subscription_id=LONG, trip_start=TIMESTAMP, trip_end=TIMESTAMP, charge_count=LONG, amount=TOTAL)
+_MONTHS = {"start_month": "trip_start", "end_month": "trip_end"}
 _LONGEST_PAUSE = timedelta(hours=1)
 
 
@@ -45,15 +47,17 @@ def stream_trip_sessions(
     """Each subscription's charges grouped into trips, which end at a pause of more than an hour.
 
     Spark's session windows emit a trip only once a watermark has closed it. Here a charge of any age may still
-    extend a trip or join two, so new charges are merged into the stored trips instead.
+    extend a trip or join two, so new charges are merged into the stored trips instead. The table is divided by the
+    months in which trips start and end. A micro-batch rewrites the parts that its charges can touch, and no other.
     """
     job = StreamJob(spark, source, "trip_sessions", folder, pace)
-    trips = KeyedTable(spark, job.table_path, TRIP_SCHEMA, ["subscription_id", "trip_end"])
+    stored = T.StructType([*TRIP_SCHEMA, *record(**dict.fromkeys(_MONTHS, DATE))])
+    trips = PartitionedTable(spark, job.table_path, stored, list(_MONTHS))
     charges = first_arrivals(job.read("tag_transactions").where(is_attributable()), ["transaction_id"])
-    return job.maintain(trips, charges, lambda rows, batch: _extend_trips(trips, rows, batch))
+    return job.maintain(trips, charges, lambda rows, batch: _extend_trips(trips, rows, batch)).drop(*_MONTHS)
 
 
-def _extend_trips(trips: KeyedTable, charges: DataFrame, batch: str) -> None:
+def _extend_trips(trips: PartitionedTable, charges: DataFrame, batch: str) -> None:
     """Write the trips that new charges start or change, and remove the ones that these absorb.
 
     The charges of one clock hour always share a trip and are combined first. Stored trips lie more than an
@@ -69,15 +73,15 @@ def _extend_trips(trips: KeyedTable, charges: DataFrame, batch: str) -> None:
         )
         .select(*TRIP_SCHEMA.names)
     )
-    earliest = legs.agg(F.min("trip_start")).first()[0]
-    if earliest is None:
-        return
-    recent = trips.lookup(legs, ["subscription_id"]).where(F.col("trip_end") >= moment(earliest) - _LONGEST_PAUSE)
+    reach = F.array(month_of(F.col("trip_start") - _LONGEST_PAUSE), month_of(F.col("trip_end") + _LONGEST_PAUSE))
+    months = [month for (month,) in legs.select(F.explode(reach.cast("array<string>"))).distinct().collect()]
+    touched = [(start, end) for start, end in trips.partitions() if any(start <= month <= end for month in months)]
+    nearby = trips.read(touched)
 
     timeline = Window.partitionBy("subscription_id").orderBy("trip_start", "trip_end")
     reached = F.max("trip_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    changed = materialize(
-        stack(legs, recent.withColumn("stored_end", F.col("trip_end")))
+    merged = (
+        stack(legs, keep_matching(nearby, legs, ["subscription_id"]))
         .withColumn("starts_trip", ~is_true(F.col("trip_start") - reached <= _LONGEST_PAUSE))
         .withColumn("trip", F.count_if("starts_trip").over(timeline))
         .groupBy("subscription_id", "trip")
@@ -86,10 +90,8 @@ def _extend_trips(trips: KeyedTable, charges: DataFrame, batch: str) -> None:
             F.max("trip_end").alias("trip_end"),
             F.sum("charge_count").alias("charge_count"),
             F.sum("amount").alias("amount"),
-            F.collect_list("stored_end").alias("stored_ends"),
-            F.bool_or(F.col("stored_end").isNull()).alias("has_new_leg"),
         )
-        .where("has_new_leg")
+        .withColumns({name: month_of(time) for name, time in _MONTHS.items()})
     )
-    superseded = F.explode(F.array_remove("stored_ends", F.col("trip_end"))).alias("trip_end")
-    trips.upsert(changed, remove=changed.select("subscription_id", superseded), batch=batch)
+    unchanged = drop_matching(nearby, legs, ["subscription_id"])
+    trips.replace(stack(merged, unchanged), also=touched, batch=batch, remember=[])
