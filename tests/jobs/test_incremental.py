@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_definition, tuples
 from tests.support.faults import stops_at_commit
+from tests.support.generator import awkward_tables
 from tests.support.tables import add_file, at, on
 from tollmark.jobs.incremental import (
     TAG_STATE_SCHEMA,
-    merge_snapshot,
+    merge_snapshots,
     parking_revenue_incremental,
     replacement_history_refresh,
     tag_state_upsert,
@@ -20,16 +21,39 @@ from tollmark.sources import read_table
 @pytest.mark.parametrize("after", [False, True])
 @pytest.mark.parametrize("job", [tag_state_upsert, parking_revenue_incremental, replacement_history_refresh])
 def test_a_stop_on_either_side_of_a_commit_is_made_good_by_a_rerun(spark, awkward, tmp_path, job, after):
-    with stops_at_commit(call=2, after=after):
+    with stops_at_commit(call=1 if job is tag_state_upsert else 2, after=after):
         job(spark, awkward, folder=tmp_path)
     assert_matches_definition(job(spark, awkward, folder=tmp_path), job.__name__, awkward)
 
 
+@pytest.mark.parametrize(
+    ("job", "names"),
+    [(tag_state_upsert, ["billing_history"]), (parking_revenue_incremental, ["tag_transactions", "parking_stays"])],
+)
+def test_rows_that_arrive_for_an_applied_month_are_not_lost(spark, tables, tmp_path, job, names):
+    rows = awkward_tables(seed=7)
+    source = tables(**{name: rows[name][40:] for name in names})
+    job(spark, source, folder=tmp_path)
+    for name in names:
+        add_file(source, name, rows[name][:40])
+        assert_matches_definition(job(spark, source, folder=tmp_path), job.__name__, source)
+    job(spark, source, folder=tmp_path)
+    assert len(list(tmp_path.glob("version=*"))) == 1 + len(names)
+
+
+def test_an_earlier_stay_moves_a_charge_out_of_its_month(spark, tables, tmp_path):
+    stay = dict(transaction_id=1, merchant_id=1, entered_at=at("2024-03-01"))
+    source = tables(parking_stays=[stay], tag_transactions=[dict(transaction_id=1, posted_at=at("2024-04-01"))])
+    parking_revenue_incremental(spark, source, folder=tmp_path)
+    add_file(source, "parking_stays", [dict(stay, entered_at=at("2024-02-29"))])
+    assert tuples(parking_revenue_incremental(spark, source, folder=tmp_path)) == [(on("2024-02-29"), 1, 1, None, 1)]
+
+
 def test_snapshots_can_be_merged_in_any_order_and_again(spark, awkward, tmp_path):
     table = PartitionedTable(spark, tmp_path, TAG_STATE_SCHEMA)
     history = read_table(spark, awkward, "billing_history")
     for attempt, part in enumerate([2, 0, 3, 2, 1]):
-        merge_snapshot(table, history.where(F.pmod(F.hash(*history.columns), 4) == part), f"attempt-{attempt}")
+        merge_snapshots(table, history.where(F.pmod(F.hash(*history.columns), 4) == part), [f"attempt-{attempt}"])
     assert_matches_definition(table.read().drop("order_date"), "tag_state_upsert", awkward)
 
 

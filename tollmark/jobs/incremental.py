@@ -1,16 +1,19 @@
 """Stored tables that are kept up to date one month at a time.
 
-A batch is committed together with its name, so a restart takes up exactly the batches that are missing.
+A batch is named by its month and a checksum of its rows, and is committed together with that name. A run therefore
+takes up exactly the months that are new or have changed since they were applied.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tollmark.functions.dates import day_of, month_of, month_start
 from tollmark.functions.money import TOTAL, total
+from tollmark.operators.joins import keep_matching, stack
 from tollmark.plans.billing.billable import PERIOD
 from tollmark.plans.ledger.charges import read_charges
 from tollmark.plans.parking.stays import first_entries
@@ -36,6 +39,7 @@ TAG_STATE_SCHEMA = record(
 DAILY_REVENUE_SCHEMA = record(
     day=DATE, merchant_id=LONG, transaction_count=LONG, amount=TOTAL, late_count=LONG, entry_month=DATE
 )
+_CONTRIBUTION_SCHEMA = T.StructType([*DAILY_REVENUE_SCHEMA]).add("posting_month", DATE)
 _TAG_ATTRIBUTES = ["subscription_id", "plan", "tag_status", "is_billable"]
 
 
@@ -65,21 +69,21 @@ def replacement_history_refresh(
 
 
 def tag_state_upsert(spark: SparkSession, source: Source, *, folder: str | None = None) -> DataFrame:
-    """Merge the monthly snapshots that are not in the tag state table yet, and return each tag's state."""
+    """Merge the monthly snapshots that are new or have gained rows into the tag state table, and return it.
+
+    A snapshot lists nearly every tag, so the table is rewritten rather than patched: once for all pending months.
+    """
     table = PartitionedTable(spark, output_folder(spark, folder, "tag_state"), TAG_STATE_SCHEMA)
-    snapshots = read_table(spark, source, "billing_history").where(_is_pending(table, "reference_date"))
-    with working_data():
-        needed = snapshots.select("tag_id", "reference_date", "order_date", *_TAG_ATTRIBUTES)
-        for batch, rows in _monthly_batches(needed, "reference_date"):
-            merge_snapshot(table, rows, batch)
+    history = read_table(spark, source, "billing_history")
+    snapshots = history.select("tag_id", "reference_date", "order_date", *_TAG_ATTRIBUTES)
+    batches = _batch_names("snapshot", snapshots, "reference_date")
+    if pending := _months_of("snapshot", batches.difference(table.batches())):
+        merge_snapshots(table, snapshots.where(_in_months("reference_date", pending)), batches)
     return table.read().drop("order_date")
 
 
-def merge_snapshot(table: PartitionedTable, snapshot: DataFrame, batch: str) -> None:
-    """Insert a snapshot's new tags and update the known ones, unless the table has newer state for them.
-
-    A snapshot lists nearly every tag, so the table is rewritten rather than patched.
-    """
+def merge_snapshots(table: PartitionedTable, snapshot: DataFrame, batches: Iterable[str]) -> None:
+    """Insert new tags, update known ones unless the table has newer state, and record ``batches`` as merged."""
     sightings = (
         snapshot.dropna(subset=["tag_id", "reference_date"])
         .withColumns({"first_seen": F.col("reference_date"), "last_seen": F.col("reference_date")})
@@ -97,23 +101,45 @@ def merge_snapshot(table: PartitionedTable, snapshot: DataFrame, batch: str) ->
             F.min(precedence).alias("state"),
         )
     )
-    table.replace(merged.select("*", "state.*"), batch=batch)
+    table.replace(merged.select("*", "state.*"), remember=sorted(batches))
 
 
 def parking_revenue_incremental(
     spark: SparkSession, source: Source, *, open_month: date | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Add the posting months that are not in the daily revenue table yet, and return the table.
+    """Bring the daily revenue table up to date with the charges and stays that have changed, and return it.
 
-    Revenue belongs to the day of entry, so a late posting corrects a day that has been reported before. A
-    posting month is applied only once, so name any day of one that is still filling up as ``open_month``; it and
-    later months are then held back.
+    Revenue belongs to the day of entry, so a late posting corrects a day that has been reported before. What each
+    posting month contributes is kept in ``<folder>/contributions``. Only changed months are joined again, and only
+    the entry months that they touch are rewritten. Postings from ``open_month`` on are held back.
     """
-    is_closed = F.col("posted_at") < month_start(open_month) if open_month else F.lit(True)
     path = output_folder(spark, folder, "daily_revenue")
     table = PartitionedTable(spark, path, DAILY_REVENUE_SCHEMA, ["entry_month"])
-    additions = (
-        read_charges(spark, source, is_closed, _is_pending(table, "posted_at"))
+    contributions = PartitionedTable(spark, f"{path}/contributions", _CONTRIBUTION_SCHEMA, ["posting_month"])
+    is_closed = F.col("posted_at") < month_start(open_month) if open_month else F.lit(True)
+    ledger = read_table(spark, source, "tag_transactions").where(is_closed).drop("subscription_id")
+    stays = read_table(spark, source, "parking_stays").select("transaction_id", "merchant_id", "entered_at")
+
+    batches = _batch_names("charges", ledger, "posted_at") | _batch_names("stays", stays, "entered_at")
+    if changed := batches.symmetric_difference(contributions.batches()):
+        stored, months = contributions.read(), _months_of("charges", changed)
+        if (entry_months := _months_of("stays", changed)) and not contributions.is_new():
+            of_stays = keep_matching(ledger, stays.where(_in_months("entered_at", entry_months)), ["transaction_id"])
+            months |= _months_in(of_stays, "posted_at")
+            months |= _months_in(stored.where(_in_months("day", entry_months)), "posting_month")
+        with working_data():
+            fresh = materialize(_contributions(spark, source, months))
+            is_outdated = _in_months("posting_month", months)
+            touched = _months_in(stack(fresh, stored.where(is_outdated)), "day")
+            _add_up(table, stack(fresh, stored.where(~is_outdated)), touched)
+            # Recorded last, so that a run which stops in between is repeated from the same contributions.
+            contributions.replace(fresh, also=zip(months), remember=sorted(batches))
+    return table.read().drop("entry_month")
+
+
+def _contributions(spark: SparkSession, source: Source, posting_months: set[str]) -> DataFrame:
+    return (
+        read_charges(spark, source, _in_months("posted_at", posting_months))
         .join(first_entries(spark, source), "transaction_id")
         .groupBy(month_of("posted_at").alias("posting_month"), day_of("entered_at").alias("day"), "merchant_id")
         .agg(
@@ -121,37 +147,35 @@ def parking_revenue_incremental(
             total("amount").alias("amount"),
             F.count_if(month_of("posted_at") > month_of("entered_at")).alias("late_count"),
         )
+        .withColumn("entry_month", month_of("day"))
     )
-    with working_data():
-        for batch, rows in _monthly_batches(additions.hint("rebalance", "posting_month"), "posting_month"):
-            add_revenue(table, rows, batch)
-    return table.read().drop("entry_month")
 
 
-def add_revenue(table: PartitionedTable, additions: DataFrame, batch: str) -> None:
-    """Add a batch's figures per day and merchant to the table, rewriting only the months that it touches."""
-    additions = additions.withColumn("entry_month", month_of("day")).select(*DAILY_REVENUE_SCHEMA.names)
-    touched = [month for (month,) in additions.select(_month_name("day")).distinct().collect()]
-    merged = (
-        table.read()
-        .where(_month_name("entry_month").isin(touched))
-        .unionByName(additions)
-        .groupBy("entry_month", "day", "merchant_id")
-        .agg(*[F.sum(name).alias(name) for name in ("transaction_count", "amount", "late_count")])
-    )
-    table.replace(merged, batch=batch)
+def _add_up(table: PartitionedTable, contributions: DataFrame, entry_months: set[str]) -> None:
+    days = contributions.where(_in_months("day", entry_months)).groupBy("entry_month", "day", "merchant_id")
+    sums = [F.sum(name).alias(name) for name in ("transaction_count", "amount", "late_count")]
+    table.replace(days.agg(*sums), also=zip(entry_months))
 
 
-def _month_name(time: str) -> Column:
-    return month_of(time).cast("string")
+def _batch_names(kind: str, rows: DataFrame, time: str) -> set[str]:
+    """For each month, a name that changes with any of its rows. This takes a scan, but shuffles only totals."""
+    checksum = F.sum(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)"))
+    months = rows.where(F.col(time).isNotNull()).groupBy(_month_name(time)).agg(F.count("*"), checksum)
+    return {f"{kind} {month} {count} {digest}" for month, count, digest in months.collect()}
+
 
+def _months_of(kind: str, batches: set[str]) -> set[str]:
+    return {name.split()[1] for name in batches if name.startswith(kind)}
 
-def _is_pending(table: PartitionedTable, time: str) -> Column:
-    return F.col(time).isNotNull() & ~_month_name(time).isin(table.batches())
 
+def _months_in(rows: DataFrame, time: str) -> set[str]:
+    return {month for (month,) in rows.select(_month_name(time)).distinct().collect() if month}
 
-def _monthly_batches(rows: DataFrame, time: str) -> Iterator[tuple[str, DataFrame]]:
-    """The name and rows of each month, oldest first. The input is scanned once, however many months it has."""
-    staged = materialize(rows.withColumn("batch", _month_name(time)), ["batch"])
-    for (batch,) in sorted(staged.select("batch").distinct().collect()):
-        yield batch, staged.where(F.col("batch") == batch)
+
+def _in_months(time: str, months: set[str]) -> Column:
+    """The comparison with the first month adds nothing to the test, but reaches the scan."""
+    return _month_name(time).isin(sorted(months)) & (F.col(time) >= F.lit(min(months, default=None)).cast("date"))
+
+
+def _month_name(time: str) -> Column:
+    return month_of(time).cast("string")
