@@ -130,3 +130,11 @@ def test_tied_scores_count_half_in_the_area(spark):
     rows = [(True, 0.9, 1.0), (True, 0.5, 1.0), (False, 0.5, 1.0), (False, 0.1, 1.0)]
     areas = area_under_roc(frame(spark, rows, "label boolean, p double, baseline double"), "label", "p")
     assert tuples(areas) == [("baseline", "auc", 0.5), ("model", "auc", 0.875)]
+
+
+def test_stays_of_a_year_ago_still_shape_the_forecast(spark, tables):
+    entries = [(1, "2024-07-30"), (2, "2024-07-30"), *[(1, "2023-08-03"), (2, "2023-08-04")] * 200]
+    stays = [dict(transaction_id=n, merchant_id=m, entered_at=at(day)) for n, (m, day) in enumerate(entries)]
+    thursday = MODELS["merchant_demand_forecast"](spark, tables(parking_stays=stays)).where("day = '2024-08-01'")
+    (_, busy_on_thursdays), (_, busy_on_fridays) = tuples(thursday.select("merchant_id", "forecast"))
+    assert busy_on_thursdays > busy_on_fridays

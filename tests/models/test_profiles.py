@@ -129,3 +129,15 @@ def test_changed_habits_outrank_steady_ones_and_a_busy_fleet(spark, tables):
     assert set(ranking.index[:5]) == {place, time_of_day, amount, cloned, cancelled}
     signs = ["place_surprise", "time_surprise", "amount_surprise", "rush_increase", "used_while_inactive"]
     assert [ranking[sign].idxmax() for sign in signs] == [place, time_of_day, amount, cloned, cancelled]
+
+
+def test_a_habit_of_a_year_ago_still_counts(spark, tables):
+    # Both subscriptions now pay 400. The first did so a year ago too, and the second paid 5.
+    charges = [(1, "2023-08-10", 400), (2, "2023-08-10", 5), (1, "2024-08-10", 400), (2, "2024-08-10", 400)] * 10
+    ledger = [
+        dict(transaction_id=number, subscription_id=subscription, posted_at=at(day), amount=Decimal(amount))
+        for number, (subscription, day, amount) in enumerate(charges)
+    ]
+    scores = tag_misuse_scores(spark, tables(tag_transactions=ledger)).select("subscription_id", "amount_surprise")
+    (_, steady), (_, changed) = tuples(scores)
+    assert steady == 0 < changed

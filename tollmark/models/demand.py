@@ -11,7 +11,6 @@ from tollmark.sources import Source, read_table
 from tollmark.workspace import materialize, output_folder, working_data
 
 _RECENT_WEEKS = 4
-_HISTORY_WEEKS = 26
 # A merchant needs about this many stays before its own weekly pattern counts as much as the network's.
 _PATTERN_PRIOR_STAYS = 300
 
@@ -22,23 +21,25 @@ def merchant_demand_forecast(
     *,
     cutoff: date = date(2024, 8, 1),
     horizon_days: int = 14,
+    half_life_weeks: float = 13.0,
     folder: str | None = None,
 ) -> DataFrame:
     """Every known merchant's stays on each day of the horizon, as its weekly level times the weekday's share.
 
-    Most car parks are too small for four weeks to say much, so both factors borrow from longer history and
-    from the network. The baseline is the merchant's mean on the same weekday of the last four weeks.
+    Most car parks are too small for four weeks to say much, so both factors borrow from the network and from
+    all history, in which a week counts half as much every ``half_life_weeks``.
+    The baseline is the merchant's mean on the same weekday of the last four weeks.
     """
     end = F.lit(cutoff) + horizon_days
-    days_ago = F.datediff(F.lit(cutoff), "day")
+    weeks_ago = F.floor((F.datediff(F.lit(cutoff), "day") - 1) / 7)
 
-    def stays_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("stay_count")).otherwise(0))
+    def by_weekday(weight: Column) -> Column:
+        stays = F.col("stay_count") * weight
+        return F.array([F.sum(F.when(F.weekday("day") == day, stays).otherwise(0)).cast("double") for day in range(7)])
 
-    def by_weekday(weeks: int) -> Column:
-        return F.array([stays_where(days_ago.between(1, 7 * weeks) & (F.weekday("day") == day)) for day in range(7)])
-
-    profile = [by_weekday(_RECENT_WEEKS).alias("recent"), by_weekday(_HISTORY_WEEKS).alias("history")]
+    # Decimal weights add up to the same in any order.
+    fading = F.pow(0.5, weeks_ago / half_life_weeks).cast("decimal(15,14)")
+    profile = [by_weekday((weeks_ago < _RECENT_WEEKS).cast("int")).alias("recent"), by_weekday(fading).alias("history")]
     with working_data():
         daily = materialize(daily_stays(read_table(spark, source, "parking_stays").where(F.col("entered_at") < end)))
         past = daily.where(F.col("day") < cutoff)

@@ -3,28 +3,27 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollmark.operators.running import Running, with_running
 from tollmark.sinks.tables import replace_table
 
 logger = logging.getLogger(__name__)
 
 
 def area_under_roc(predictions: DataFrame, label: str, score: str) -> DataFrame:
-    """The chance that a positive row outscores a negative one, with ties counting half.
-
-    Scores are compared to five decimals, which bounds the histogram that the window runs over.
-    """
+    """The chance that a positive row outscores a negative one, with ties counting half."""
     histogram = (
         _by_scorer(predictions, label, score)
-        .groupBy("scorer", F.bround("score", 5).alias("score"))
+        .groupBy("scorer", "score")
         .agg(F.count_if(label).cast("double").alias("positives"), F.count_if(~F.col(label)).alias("negatives"))
     )
-    beaten = F.sum("negatives").over(Window.partitionBy("scorer").orderBy("score")) - F.col("negatives") / 2
+    ranked = with_running(histogram, ["scorer"], ["score"], {"negatives_so_far": Running(F.sum, "negatives")})
+    beaten = F.col("negatives_so_far") - F.col("negatives") / 2
     area = F.try_divide(F.sum("wins"), F.sum("positives") * F.sum("negatives"))
     return (
-        histogram.withColumn("wins", F.col("positives") * beaten)
+        ranked.withColumn("wins", F.col("positives") * beaten)
         .groupBy("scorer")
         .agg(F.lit("auc").alias("metric"), area.alias("value"))
     )

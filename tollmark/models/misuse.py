@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tollmark.functions.dates import day_of, hour_of, within
+from tollmark.functions.dates import day_of, hour_of
 from tollmark.functions.rules import is_true
 from tollmark.operators.joins import skew_join
 from tollmark.operators.running import number_rows
@@ -26,21 +26,20 @@ _SIGN_WEIGHT = 2.0
 
 
 def tag_misuse_scores(
-    spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, recent_days: int = 30, history_days: int = 180
+    spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, recent_days: int = 30
 ) -> DataFrame:
     """Every subscription with recent charges, ranked by how unlike itself it has behaved.
 
     ``place_surprise``, ``time_surprise`` and ``amount_surprise`` say by how many bits a recent charge is less
-    expected than the subscription's earlier ones were. ``rush_increase`` is the rise in the share of its hours
+    expected than all the subscription's earlier ones were. ``rush_increase`` is the rise in the share of its hours
     with requests from three or more car parks. A fleet that has always been everywhere is therefore not
     suspicious. ``used_while_inactive`` tells whether the latest charge came after the day of cancellation, or
     without any activation. The ``score`` adds these up, and ``position`` 1 is the first case to look into.
     """
     recent_from = run_date - timedelta(days=recent_days)
-    start = recent_from - timedelta(days=history_days)
-    charges = read_charges(spark, source, is_attributable(), within("posted_at", start, run_date))
+    charges = read_charges(spark, source, is_attributable(), F.col("posted_at") < run_date)
     habits = materialize(_habits(charges.join(first_entries(spark, source), "transaction_id", "left"), recent_from))
-    requests = read_table(spark, source, "auth_requests").where(within("entered_at", start, run_date))
+    requests = read_table(spark, source, "auth_requests").where(F.col("entered_at") < run_date)
     activations = activations_before(spark, source, run_date)
     is_inactive = F.col("ending").isNull() | is_true(day_of("ending.cancelled_at") < F.col("last_charged"))
 

@@ -1,10 +1,12 @@
 """Car parks to suggest to each subscriber."""
 
 import math
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def merchant_recommendations(
     This is item-based collaborative filtering. Each visited merchant votes for every other with the share of
     its visitors who also went there, the more so the more often it was visited, and popularity breaks ties.
     The baseline suggests by popularity alone. Both are measured by the subscriptions that later visit one of
-    their suggestions. ``shares_per_task`` bounds the memory of a task and does not affect the result.
+    their suggestions. ``shares_per_task`` bounds each broadcast and does not affect the result.
     """
     parked = with_places(read_charges(spark, source, is_attributable()), known_stays(spark, source), "merchant_id")
     with working_data():
@@ -76,17 +78,30 @@ def _shares(known: DataFrame, merchants: DataFrame) -> DataFrame:
 def _best_unvisited(known: DataFrame, shares: DataFrame, ranks: int, places: int, shares_per_task: int) -> DataFrame:
     """The ``rank`` and ``score`` of each subscription's best new merchants within each band of merchants.
 
-    The scores are the product of the matrices of visits and shares. A task multiplies one shard of the
-    subscriptions with one band, so every candidate is scored although only the best ever become rows.
+    The scores are the product of the matrices of visits and shares. A band has at most ``shares_per_task`` shares
+    and is broadcast, so every candidate is scored although only the best ever become rows.
     """
     band_size = max(1, shares_per_task // max(1, ranks))
     shards = max(1, math.ceil(known.count() / _VISITS_PER_SHARD))
-
-    def score_block(key: tuple[pa.Scalar, pa.Scalar], visits: pa.Table, band_shares: pa.Table) -> pa.Table:
-        first = key[1].as_py()
+    sharded = known.select(
+        F.pmod(F.hash("subscription_id"), F.lit(shards)).alias("shard"),
+        "subscription_id",
+        "rank",
+        F.ceil(F.log1p("visits") * _WEIGHT_UNITS).alias("weight"),
+    ).groupBy("shard")
+    shares, best = materialize(shares), []
+    for first in range(1, max(1, ranks) + 1, band_size):
         band = np.arange(first, min(first + band_size, ranks + 1))
+        entries = shares.where(F.col("other").between(first, first + band_size - 1)).toArrow()
         matrix = np.zeros((ranks + 1, len(band)))
-        matrix[band_shares["rank"].to_numpy(), band_shares["other"].to_numpy() - first] = band_shares["share"]
+        matrix[entries["rank"].to_numpy(), entries["other"].to_numpy() - first] = entries["share"]
+        score = _shard_scorer(known.sparkSession.sparkContext.broadcast(matrix), band, places)
+        best.append(sharded.applyInArrow(score, "subscription_id long, rank long, score double"))
+    return stack(*best).withColumn("score", F.col("score") / (_WEIGHT_UNITS * _SHARE_UNITS))
+
+
+def _shard_scorer(shares: Broadcast[np.ndarray], band: np.ndarray, places: int) -> Callable[[pa.Table], pa.Table]:
+    def score(visits: pa.Table) -> pa.Table:
         visits = visits.sort_by("subscription_id")
         ids, owner = np.unique(visits["subscription_id"], return_inverse=True)
         visited, weight = visits["rank"].to_numpy(), visits["weight"].to_numpy()
@@ -95,33 +110,16 @@ def _best_unvisited(known: DataFrame, shares: DataFrame, ranks: int, places: int
         for offset in range(0, len(ids), _SUBSCRIPTIONS_PER_PRODUCT):
             chunk = ids[offset : offset + _SUBSCRIPTIONS_PER_PRODUCT]
             rows = slice(*np.searchsorted(owner, [offset, offset + len(chunk)]))
-            weights = np.zeros((len(chunk), ranks + 1))
+            weights = np.zeros((len(chunk), len(shares.value)))
             weights[owner[rows] - offset, visited[rows]] = weight[rows]
-            scores = np.where(weights[:, band] > 0, 0, weights @ matrix + 1 / (band + 1))
+            scores = np.where(weights[:, band] > 0, 0, weights @ shares.value + 1 / (band + 1))
             last_place = max(0, len(band) - places)
             needed = np.partition(scores, last_place, axis=1)[:, [last_place]]
             row, column = np.nonzero((scores >= needed) & (scores > 0))
             found.append(pa.table({"subscription_id": chunk[row], "rank": band[column], "score": scores[row, column]}))
         return pa.concat_tables(found)
 
-    sharded = known.select(
-        F.pmod(F.hash("subscription_id"), F.lit(shards)).alias("shard"),
-        F.explode(F.sequence(F.lit(1), F.lit(max(1, ranks)), F.lit(band_size))).alias("band"),
-        "subscription_id",
-        "rank",
-        F.ceil(F.log1p("visits") * _WEIGHT_UNITS).alias("weight"),
-    )
-    banded = shares.select(
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-        (F.col("other") - (F.col("other") - 1) % band_size).cast("int").alias("band"),
-        *shares.columns,
-    )
-    return (
-        sharded.groupBy("shard", "band")
-        .cogroup(banded.groupBy("shard", "band"))
-        .applyInArrow(score_block, "subscription_id long, rank long, score double")
-        .withColumn("score", F.col("score") / (_WEIGHT_UNITS * _SHARE_UNITS))
-    )
+    return score
 
 
 def _most_popular_unvisited(known: DataFrame, places: int) -> DataFrame:
