@@ -32,6 +32,18 @@ def test_scan(spark, sample, configure, report, table, pushed_filter, unread_col
         assert unread_column not in columns
 
 
+@pytest.mark.parametrize("report", ["parking_feed", "month_coverage", "parking_revenue"])
+def test_the_ledger_is_narrowed_before_it_is_shuffled(spark, sample, configure, report):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    lines = physical_plan(REPORTS[report](spark, sample)).splitlines()
+    (scan,) = [number for number, line in enumerate(lines) if "tag_transactions.parquet" in line]
+    depths, above = [re.search(r"\w", line).start() for line in lines[: scan + 1]], []
+    for number in reversed(range(scan)):
+        if depths[number] < min(depths[number + 1 :]):
+            above.append(lines[number])
+    assert "BroadcastHashJoin" in next(line for line in above if "Join" in line or "Exchange hashpartitioning" in line)
+
+
 @pytest.fixture(scope="module")
 def bucketed(spark, sample):
     source = {name: read_table(spark, sample, name) for name in SCHEMAS}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollmark.functions.dates import day_before, day_of, month_of, month_start, within
 from tollmark.functions.text import contains_any_case
-from tollmark.operators.joins import skew_join
+from tollmark.operators.joins import keep_matching, skew_join
 from tollmark.operators.ranking import ascending, earliest_per_key, first_per_key, latest_per_key
 from tollmark.operators.running import number_rows
 from tollmark.plans.orders.fields import is_accepted, is_exempt, is_replacement, payment_method
@@ -66,7 +66,7 @@ def order_funnel(
     # Which import of an order and which of its tags is shown are independent choices, so each side is
     # reduced to one row per order before they meet.
     orders = first_per_key(imports, ["order_number"], ascending(*imports.columns[1:]))
-    funnel = orders.join(_first_activated_tags(spark, source, run_date, offer), "order_number")
+    funnel = orders.join(_first_activated_tags(spark, source, placed, run_date, offer), "order_number")
     return number_rows(funnel, ["order_number"], "seq").select(*FUNNEL_SCHEMA.names)
 
 
@@ -97,12 +97,15 @@ def funnel_conversion(spark: SparkSession, source: Source, *, run_date: date = R
     )
 
 
-def _first_activated_tags(spark: SparkSession, source: Source, run_date: date, offer: Offer) -> DataFrame:
+def _first_activated_tags(
+    spark: SparkSession, source: Source, orders: DataFrame, run_date: date, offer: Offer
+) -> DataFrame:
     """Per order, the dates of the tag that was activated first. A reused tag counts with its latest use."""
     activations = with_code(activations_before(spark, source, run_date))
     current = latest_per_key(activations, ["tag_id"], "activated_at", ["code"])
     activated = current.groupBy("code").agg(day_of(F.min("activated_at")).alias("activation_date"))
     parcels = read_table(spark, source, "order_shipments").where(F.col("origin_id").isin(*offer.funnel_origins))
+    parcels = keep_matching(parcels, orders, ["order_number"])
     tags = parcel_tags(parcels).select("order_number", "code", day_of("delivered_at").alias("delivery_date"))
     dated = skew_join(tags.distinct(), activated, ["code"], "left")
     return earliest_per_key(dated, ["order_number"], "activation_date", ["delivery_date"]).drop("code")

@@ -1,5 +1,7 @@
 """Point-in-time lookups over the whole order history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,17 +14,20 @@ from tollmark.plans.subscriptions.cards import approved_tokens
 from tollmark.sources import Source, read_table
 
 
-def with_started_subscription(tags: DataFrame, activations: DataFrame, *ties: str) -> DataFrame:
+def with_started_subscription(
+    tags: DataFrame, activations: DataFrame, *ties: str, within: Sequence[str] = ()
+) -> DataFrame:
     """Add ``started``: the first subscription that took up the row's ``code`` on or after its ``order_date``.
 
     First means the smallest id. Among the rows of that id, ``ties`` decide and then the smallest known parent.
+    Only activations count that agree with the row on the columns ``within``.
     """
     parent = F.col("parent_subscription_id")
     started = F.struct("subscription_id", *ties, parent.isNull().alias("is_root"), parent)
     return asof_join(
         tags,
         with_code(activations).withColumn("started", started),
-        ["code"],
+        ["code", *within],
         left_time="order_date",
         right_time="activated_at",
         direction="forward",

@@ -22,8 +22,8 @@ def month_coverage(
     """The months that begin after ``after`` and hold parking transactions of one group, in order."""
     merchants = group_merchants(spark, source, group_id)
     stays = skew_join(read_table(spark, source, "parking_stays"), merchants, ["merchant_id"], "left_semi")
-    parked = with_places(read_charges(spark, source, F.col("posted_at") >= month_start(after, 1)), stays)
-    return parked.select(month_of("posted_at").alias("month")).distinct().orderBy("month")
+    ledger = read_table(spark, source, "tag_transactions").where(F.col("posted_at") >= month_start(after, 1))
+    return with_places(ledger, stays).select(month_of("posted_at").alias("month")).distinct().orderBy("month")
 
 
 def merchant_month_gaps(spark: SparkSession, source: Source, *, run_date: date = RUN_DATE) -> DataFrame:

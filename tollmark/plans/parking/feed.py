@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tollmark.functions.dates import day_of
 from tollmark.operators.joins import skew_join, stack
-from tollmark.plans.ledger.charges import read_charges
 from tollmark.plans.parking.stays import group_merchants, with_places
 from tollmark.settings import MALL_GROUP_ID, REPORTING_START
 from tollmark.sources import Source, read_table
@@ -22,8 +21,10 @@ def parking_feed(
     """One group's settled stays and authorization requests, each once and labelled with its source."""
     merchants = group_merchants(spark, source, group_id)
     stays = entries_at(read_table(spark, source, "parking_stays"), merchants, since)
+    # One group's charges are a small part of the ledger, so re-deliveries are dropped after the join.
+    settled = with_places(read_table(spark, source, "tag_transactions"), stays, "day").drop("posted_at").distinct()
     return feed_rows(
-        settled=with_places(read_charges(spark, source), stays, "day"),
+        settled=settled,
         requested=entries_at(read_table(spark, source, "auth_requests"), merchants, since),
         subscriptions=read_table(spark, source, "subscriptions"),
     )

@@ -40,32 +40,32 @@ def parking_revenue(
         .groupBy("transaction_id", "group_name", "trade_name", "discount")
         .agg(F.count("*").alias("stay_rows"))
     )
-    charges = (
-        read_table(spark, source, "tag_transactions")
-        .where(F.col("posted_at") >= since)
-        .groupBy("transaction_id")
-        .agg(
-            F.count("*").alias("ledger_rows"),
-            *[F.min(name).alias(name) for name in ("subscription_id", "posted_at", "amount")],
-        )
+    ledger = read_table(spark, source, "tag_transactions").where(F.col("posted_at") >= since)
+    portfolio = read_table(spark, source, "subscriptions").where(
+        (F.upper("segment") == segment.upper()) & ~F.col("detail").ilike(excluded_product)
     )
     subscribers = (
-        read_table(spark, source, "activations")
-        .groupBy("subscription_id")
+        skew_join(read_table(spark, source, "activations"), portfolio, ["subscription_id"])
+        .groupBy("subscription_id", "segment", "detail")
         .agg(F.count("*").alias("activation_rows"))
-        .join(read_table(spark, source, "subscriptions"), "subscription_id")
-        .where((F.upper("segment") == segment.upper()) & ~F.col("detail").ilike(excluded_product))
     )
 
-    price = F.col("amount") + F.col("discount")
     labels = ["group_name", "trade_name", "segment", "detail"]
+    line = ["month", *labels, *(["price"] if split_by_price else [])]
+    # A transaction has one subscription, so the subscribers' counts of transactions add up.
     return (
-        skew_join(charges.join(stays, "transaction_id"), subscribers, ["subscription_id"])
-        .groupBy(month_of("posted_at").alias("month"), *labels, *([price] if split_by_price else []))
+        skew_join(ledger.join(stays, "transaction_id"), subscribers, ["subscription_id"])
+        .withColumns({"month": month_of("posted_at"), "price": F.col("amount") + F.col("discount")})
+        .groupBy(*line, "subscription_id")
+        .agg(
+            F.count_distinct("transaction_id").alias("transactions"),
+            total(F.col("price") * F.col("stay_rows") * F.col("activation_rows")).alias("gross"),
+        )
+        .groupBy(*line)
         .agg(
-            F.count_distinct("transaction_id").alias("transaction_count"),
-            total(price * F.col("ledger_rows") * F.col("stay_rows") * F.col("activation_rows")).alias("gross_amount"),
-            F.count_distinct("subscription_id").alias("subscription_count"),
+            F.sum("transactions").alias("transaction_count"),
+            total("gross").alias("gross_amount"),
+            F.count("*").alias("subscription_count"),
         )
         .select("month", "transaction_count", "gross_amount", "subscription_count", *labels)
     )

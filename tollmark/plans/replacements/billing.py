@@ -12,7 +12,7 @@ from tollmark.operators.joins import keep_matching, skew_join
 from tollmark.plans.replacements.eligibility import assess
 from tollmark.plans.replacements.orders import BillingRun
 from tollmark.settings import BANK_OFFER, REPEAT, RUN_DATE, RUN_TIME, SPONSORED, Offer
-from tollmark.sources import Source, read_table
+from tollmark.sources import Source, read_checked_table
 from tollmark.workspace import materialize
 
 
@@ -24,7 +24,7 @@ def replacement_fees(
     Whatever an earlier run booked for the billing month is ignored, so the month can be run any number of
     times. An order that was also booked in another period carries that verdict as well.
     """
-    return price(BillingRun(spark, source, run_date, offer), read_table(spark, source, "replacement_history"))
+    return price(BillingRun(spark, source, run_date, offer), read_checked_table(spark, source, "replacement_history"))
 
 
 def replacement_billing(
@@ -40,7 +40,7 @@ def replacement_billing(
     ``offer`` holds the offer's id, its fee and its look-back months. The stored history is only read.
     """
     run = BillingRun(spark, source, run_date, offer)
-    lines = price(run, read_table(spark, source, "replacement_history"))
+    lines = price(run, read_checked_table(spark, source, "replacement_history"))
     lines = skew_join(lines, run.old_tags(), ["replaced_subscription_id"], "left")
     lines = skew_join(lines, run.new_tags(), ["new_subscription_id"], "left")
     return lines.select(
@@ -63,7 +63,12 @@ def replacement_billing(
 
 def price(run: BillingRun, history: DataFrame) -> DataFrame:
     """The run's orders priced against each other and against what ``history`` has booked in other periods."""
-    current = materialize(
+    return price_against(assessed_orders(run), history.where(~in_period(run.month)), run.offer)
+
+
+def assessed_orders(run: BillingRun) -> DataFrame:
+    """What pricing needs of the run's orders, as a working table."""
+    return materialize(
         assess(run)
         .select(
             "order_number",
@@ -78,11 +83,15 @@ def price(run: BillingRun, history: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    booked = history.where(~in_period(run.month) & F.col("outcome").isNotNull()).select(
+
+
+def price_against(current: DataFrame, history: DataFrame, offer: Offer) -> DataFrame:
+    """One month's assessed orders with ``sponsor_fee`` and ``outcome``, given the bookings of other months."""
+    booked = history.where(F.col("outcome").isNotNull()).select(
         "order_number", "order_date", "root_subscription_id", F.col("outcome").alias("reason")
     )
     pool = booked.unionByName(current.select(*booked.columns))
-    verdicts = _verdicts(keep_matching(pool, current, ["order_number"]), pool, run.offer)
+    verdicts = _verdicts(keep_matching(pool, current, ["order_number"]), pool, offer)
     return skew_join(current, verdicts, ["order_number"])
 
 

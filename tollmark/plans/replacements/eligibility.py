@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tollmark.functions.dates import first_midnight
+from tollmark.functions.dates import first_midnight, month_of
 from tollmark.functions.rules import first_match
 from tollmark.operators.joins import flag_matching, keep_matching, skew_join, stack
 from tollmark.plans.replacements.orders import BillingRun
@@ -21,7 +21,7 @@ def card_at_order(
     spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, offer: Offer = BANK_OFFER
 ) -> DataFrame:
     """The BIN of the card that was on file when the day of each of the month's replacement orders began."""
-    return _cards_on_file(BillingRun(spark, source, run_date, offer))
+    return _cards_on_file(BillingRun(spark, source, run_date, offer)).drop("month")
 
 
 def replacement_eligibility(
@@ -47,14 +47,19 @@ def assess(run: BillingRun) -> DataFrame:
 
     The contract is that of the subscription which the order says it replaces.
     """
-    replaced = run.subscriptions.select(
-        F.col("subscription_id").alias("replaced_subscription_id"), "root_subscription_id"
+    orders = run.orders.select(*_ORDER_COLUMNS, month_of("order_date").alias("month")).distinct()
+    declared = ["replaced_subscription_id", "month"]
+    known = run.subscriptions.withColumnRenamed("subscription_id", "replaced_subscription_id")
+    replaced = (
+        skew_join(known, orders.select(*declared).distinct(), ["replaced_subscription_id"])
+        .where(month_of("activation_date") <= F.col("month"))
+        .select(*declared, "root_subscription_id")
     )
-    chains = keep_matching(run.activations, replaced, ["root_subscription_id"])
+    chains = keep_matching(run.activations, known, ["root_subscription_id"])
     contracts = inherit_origin(replaced.distinct(), chains, run.campaign_orders, run.offer)
 
-    facts = skew_join(run.orders.select(*_ORDER_COLUMNS).distinct(), contracts, ["replaced_subscription_id"], "left")
-    facts = skew_join(facts, _cards_on_file(run), ["order_number"], "left")
+    facts = skew_join(orders, contracts, declared, "left")
+    facts = skew_join(facts, _cards_on_file(run), ["order_number", "month"], "left")
     facts = flag_matching(facts, offer_bins(run.spark, run.source, run.offer), ["card_bin"], "in_offer")
     reason = first_match(
         (F.col("channel").contains(run.offer.support_channel), "support"),
@@ -71,15 +76,20 @@ def _cards_on_file(run: BillingRun) -> DataFrame:
 
     A document leads to all its customers, and those to the tokens of all their documents. Only the best card
     per day is handed back along each of these links, with everything before the month counted on its first
-    day. A link thus carries about 30 rows at most, however many customers share a document.
+    day. A link thus carries about 30 rows a month at most, however many customers share a document. It counts
+    from the month of its first activation.
     """
-    links = run.activations.select("customer_id", "document").dropna().distinct()
-    buyers = keep_matching(links, run.orders, ["document"])
-    holdings = keep_matching(links, buyers, ["customer_id"])
+
+    def links(wanted: DataFrame, key: str) -> DataFrame:
+        matching = keep_matching(run.activations.dropna(subset=["customer_id", "document"]), wanted, [key])
+        return matching.groupBy("customer_id", "document").agg(month_of(F.min("activated_at")).alias("linked_from"))
+
+    buyers = links(run.orders, "document")
+    holdings = links(buyers, "customer_id")
     cards = (
         read_table(run.spark, run.source, "payment_cards")
         .where(F.col("registered_at") < run.run_date)
-        .withColumn("on_file_from", F.greatest(first_midnight("registered_at"), F.lit(run.month)))
+        .withColumn("on_file_from", F.greatest(first_midnight("registered_at"), F.lit(run.since)))
         .withColumn("card", ranked_card())
     )
     tokens = keep_matching(approved_tokens(cards), holdings, ["document"])
@@ -88,16 +98,20 @@ def _cards_on_file(run: BillingRun) -> DataFrame:
     def best_by_day(rows: DataFrame, owner: str) -> DataFrame:
         return rows.groupBy(owner, "on_file_from").agg(F.max("card").alias("card"))
 
-    of_customers = stack(skew_join(holdings, best_by_day(tokens, "document"), ["document"]), stored)
-    of_documents = skew_join(buyers, best_by_day(of_customers, "customer_id"), ["customer_id"])
+    def handed_back(along: DataFrame, rows: DataFrame, owner: str) -> DataFrame:
+        joined = skew_join(along, best_by_day(rows, owner), [owner])
+        return joined.withColumn("on_file_from", F.greatest("on_file_from", "linked_from"))
+
+    of_documents = handed_back(buyers, stack(handed_back(holdings, tokens, "document"), stored), "customer_id")
+    tokens_first = Window.partitionBy("order_number", "month").orderBy(F.desc("is_token"))
     return (
         skew_join(run.orders, best_by_day(of_documents, "document"), ["document"])
         .where(F.col("on_file_from") <= F.col("order_date"))
-        .groupBy("order_number", "document")
+        .groupBy("order_number", month_of("order_date").alias("month"), "document")
         .agg(F.max("card").alias("card"))
-        .select("order_number", "card.card_bin", "card.is_token")
+        .select("order_number", "month", "card.card_bin", "card.is_token")
         .distinct()
-        .withColumn("precedence", F.rank().over(Window.partitionBy("order_number").orderBy(F.desc("is_token"))))
+        .withColumn("precedence", F.rank().over(tokens_first))
         .where(F.col("precedence") == 1)
-        .select("order_number", "card_bin")
+        .select("order_number", "month", "card_bin")
     )

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollmark.functions.dates import day_before, day_of, month_start
+from tollmark.functions.dates import day_before, day_of, month_of, month_start
 from tollmark.functions.money import from_cents
 from tollmark.functions.rules import is_true
 from tollmark.functions.text import contains_any_case, tag_or_unknown
@@ -18,7 +18,7 @@ from tollmark.plans.orders.logistics import with_code
 from tollmark.plans.orders.lookups import with_started_subscription
 from tollmark.plans.subscriptions.activations import individual_activations
 from tollmark.settings import APPROVED, BANK_OFFER, MIGRATED, RUN_DATE, Offer
-from tollmark.sources import Source, read_table
+from tollmark.sources import Source, check_tables, read_table
 from tollmark.workspace import materialize
 
 
@@ -27,19 +27,30 @@ class BillingRun:
     """One run of replacement billing, with what its stages share.
 
     The month's replacements are a small part of the sources. They are computed once, and each stage narrows
-    the large tables to them before it combines any.
+    the large tables to them before it combines any. With a ``first_month`` the run covers all months from that
+    one on, and judges each order by what was known at the end of its own month.
     """
 
     spark: SparkSession
     source: Source
     run_date: date
     offer: Offer
+    first_month: date | None = None
+
+    def __post_init__(self):
+        tables = "tag_orders", "order_shipments", "activations", "payment_cards", "offer_criteria"
+        check_tables(self.spark, self.source, *tables)
 
     @property
     def month(self) -> date:
         """The first day of the month that is billed. A run on the 1st closes the month before."""
         return month_start(day_before(self.run_date))
 
+    @property
+    def since(self) -> date:
+        """The first day whose orders are billed."""
+        return self.first_month or self.month
+
     @cached_property
     def activations(self) -> DataFrame:
         """The private customers' activations before the run date."""
@@ -75,7 +86,7 @@ class BillingRun:
         facts = self.activations.select(
             "subscription_id", "root_subscription_id", "tag_id", day_of("activated_at").alias("activation_date")
         )
-        return materialize(keep_matching(facts.distinct(), self.orders.select(named), ["subscription_id"]))
+        return materialize(keep_matching(facts, self.orders.select(named), ["subscription_id"]).distinct())
 
     def old_tags(self) -> DataFrame:
         """The distinct tags per ``replaced_subscription_id``."""
@@ -115,23 +126,29 @@ def replacement_orders(
 
 def _replacements(run: BillingRun, prefer_activated: bool) -> DataFrame:
     orders = run.campaign_orders.where(
-        (F.col("ordered_at") >= run.month)
+        (F.col("ordered_at") >= run.since)
         & (F.col("campaign_code") != MIGRATED)
         & F.col("sale.is_replacement")
         & ~contains_any_case("channel", run.offer.reseller_channel)
     )
-    origins = run.parcels.select("order_number", "origin_id").distinct()
+    origins = keep_matching(run.parcels, orders, ["order_number"]).select("order_number", "origin_id").distinct()
     tags = _order_tags(orders).distinct()
-    linked = with_started_subscription(with_code(tags), run.activations.where(F.col("activated_at") >= run.month))
+    linked = with_started_subscription(
+        with_code(tags).withColumn("month", month_of("order_date")),
+        run.activations.where(F.col("activated_at") >= run.since).withColumn("month", month_of("activated_at")),
+        within=["month"],
+    )
     candidates = skew_join(linked, origins, ["order_number"]).select(
         *tags.columns,
+        "month",
         "origin_id",
         F.col("started.parent_subscription_id").alias("actual_replaced_subscription_id"),
         F.col("started.subscription_id").alias("new_subscription_id"),
     )
     newest_first = F.desc_nulls_last if prefer_activated else F.desc_nulls_first
     order = [newest_first("actual_replaced_subscription_id"), F.asc_nulls_last(F.upper("nfc_code"))]
-    return keep_top_value(materialize(candidates), ["order_number"], tag_or_unknown("nfc_code"), order)
+    chosen = keep_top_value(materialize(candidates), ["order_number", "month"], tag_or_unknown("nfc_code"), order)
+    return chosen.drop("month")
 
 
 def _order_tags(orders: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollmark.functions.text import contains_any_case
-from tollmark.operators.joins import skew_join
+from tollmark.operators.joins import keep_matching, skew_join
 from tollmark.plans.orders.logistics import with_code
 from tollmark.plans.replacements.orders import BillingRun
 from tollmark.settings import BANK_OFFER, LANDING_PAGE, MIGRATED, RUN_DATE, Offer
@@ -34,8 +34,6 @@ def inherit_origin(rows: DataFrame, activations: DataFrame, orders: DataFrame, o
     def origin_of(campaign: str) -> Column:
         return F.when(contains_any_case(campaign, offer.landing_page_campaign), LANDING_PAGE).otherwise(MIGRATED)
 
-    ordered_tags = with_code(orders.withColumn("nfc_code", F.explode("web_tags")))
-    ordered = ordered_tags.select("code", origin_of("campaign_code").alias("ordered_as")).distinct()
     one_off = F.filter("tag_campaigns", lambda campaign: contains_any_case(campaign, offer.one_off_campaign))
     first_tags = (
         with_code(activations)
@@ -43,6 +41,8 @@ def inherit_origin(rows: DataFrame, activations: DataFrame, orders: DataFrame, o
         .select(_CONTRACT, "code", F.explode_outer(one_off).alias("handed_out"))
         .distinct()
     )
+    ordered_tags = keep_matching(with_code(orders.withColumn("nfc_code", F.explode("web_tags"))), first_tags, ["code"])
+    ordered = ordered_tags.select("code", origin_of("campaign_code").alias("ordered_as")).distinct()
     origins = (
         skew_join(first_tags, ordered, ["code"], "left")
         .select(_CONTRACT, F.coalesce("ordered_as", origin_of("handed_out")).alias("origin"))
