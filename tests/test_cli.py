@@ -1,3 +1,5 @@
+from datetime import date, timedelta
+
 import pytest
 
 from tests.support.compare import tuples
@@ -26,7 +28,14 @@ def test_a_scheduled_export_prints_its_status(spark, tables, tmp_path, capsys):
     assert capsys.readouterr().out == f"Exported 1 billable tags to {tmp_path}/20240831_active_inactive\n"
 
 
-def test_a_scheduled_export_has_no_default_run_date(capsys):
+def test_a_scheduled_export_has_no_default_folders(capsys):
     with pytest.raises(SystemExit):
         main(["export_billable_tags", "tables"])
-    assert "required: --run-date, --run-time, --folder, --log" in capsys.readouterr().err
+    assert "required: --folder, --log" in capsys.readouterr().err
+
+
+def test_without_a_run_date_a_command_runs_as_of_today(spark, tables, tmp_path):
+    began = date.today()
+    main(["billable_tags_weekly_export", tables(), "--folder", str(tmp_path)])
+    (exported,) = tmp_path.glob("*.csv")
+    assert began <= date.fromisoformat(exported.name[:8]) + timedelta(days=1) <= date.today()

@@ -1,11 +1,14 @@
-"""Runs any report, job, stream or model by name. A function's keyword parameters become its options."""
+"""Runs any report, job, stream or model by name. A function's keyword parameters become its options.
+
+Unless they are given, the run date and time are read from the clock, once.
+"""
 
 import argparse
 import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, time
+from datetime import date, datetime, time
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -16,12 +19,12 @@ from tollmark.session import build_session
 from tollmark.workspace import working_data
 
 _COMMANDS = QUERIES | ENTRY_POINTS
-_READERS = {date: date.fromisoformat, time: time.fromisoformat, int: int, float: float, str: str}
+_READERS = {kind: kind.fromisoformat for kind in (date, datetime, time)} | {int: int, float: float, str: str}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Rows are written to ``--output`` as Parquet or else the first are shown; a status is printed."""
-    options = _parser().parse_args(arguments)
+    options = _parser(datetime.now().replace(microsecond=0)).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tollmark").setLevel(logging.INFO)
     command = _COMMANDS[options.command]
@@ -36,7 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(now: datetime) -> argparse.ArgumentParser:
+    clock = {"run_date": now.date(), "run_time": now.time()}
     parser = argparse.ArgumentParser(prog="tollmark", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, command in _COMMANDS.items():
@@ -51,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
                 for field in dataclasses.fields(parameter.default):
                     _add_option(options, field.name, field.type, getattr(parameter.default, field.name))
             else:
-                _add_option(options, parameter.name, parameter.annotation, parameter.default)
+                _add_option(options, parameter.name, parameter.annotation, clock.get(parameter.name, parameter.default))
     return parser
 
 

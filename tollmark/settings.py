@@ -1,6 +1,7 @@
 """Business constants and the defaults that reports fall back on.
 
 No report reads the clock. Each takes its run date as an argument, so a past run can be repeated exactly.
+The command line and the scheduled jobs that take ``run_at`` fill it in from the clock.
 """
 
 from dataclasses import dataclass
