@@ -93,7 +93,15 @@ class _Values(random.Random):
 def awkward_tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
     """The rows of all source tables, about ``size`` each."""
     values = _Values(seed, size)
-    return _usage_tables(values) | _customer_tables(values) | _order_tables(values) | _billing_tables(values)
+    rows = _usage_tables(values) | _customer_tables(values) | _order_tables(values) | _billing_tables(values)
+    return rows | {"refund_notes": _refund_notes(values)}
+
+
+def _refund_notes(v: _Values) -> list[dict]:
+    def note(_):
+        return dict(transaction_id=v.spread_id(1), charge_id=v.id(10), noted_at=v.choice(DAYS[:2]))
+
+    return v.table(note, "transaction_id")
 
 
 def _usage_tables(v: _Values) -> dict[str, list[dict]]:

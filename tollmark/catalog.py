@@ -2,14 +2,14 @@
 
 from collections.abc import Callable
 
-from tollmark.jobs import extracts, incremental, loads, scheduled
+from tollmark.jobs import extracts, incremental, loads, month_close, scheduled, settlements, statements
 from tollmark.models import contracts, demand, misuse, recommendations, segments
 from tollmark.models import orders as order_models
 from tollmark.plans.billing import audits as billing_audits
-from tollmark.plans.billing import billable, retention, statuses
+from tollmark.plans.billing import billable, retention, statuses, unbilled
 from tollmark.plans.estimates import audiences
 from tollmark.plans.estimates import charges as charge_estimates
-from tollmark.plans.ledger import charges, disputes
+from tollmark.plans.ledger import charges, disputes, refunds
 from tollmark.plans.orders import fields, funnel, logistics, lookups
 from tollmark.plans.parking import affinity, completeness, feed, partners, revenue
 from tollmark.plans.quality import integrity
@@ -42,11 +42,13 @@ REPORTS = _by_name(
     charges.subscription_rolling_spend,
     disputes.double_charges,
     disputes.charges_outside_subscription,
+    refunds.refund_matching,
     billable.billable_tags,
     billable.sponsor_monthly_statement,
     billing_audits.billing_activation_audit,
     billing_audits.dormant_billable_tags,
     billing_audits.billable_tags_outside_offer,
+    unbilled.unbilled_sponsored_use,
     retention.billable_tag_movement,
     retention.billing_retention_cohorts,
     statuses.tag_status_periods,
@@ -109,6 +111,9 @@ JOBS = _by_name(
     incremental.replacement_history_refresh,
     incremental.tag_state_upsert,
     incremental.parking_revenue_incremental,
+    month_close.replacement_month_close,
+    settlements.operator_settlement_export,
+    statements.customer_monthly_statements,
 )
 
 STREAMS = _by_name(
@@ -141,4 +146,6 @@ ENTRY_POINTS = _by_name(
     scheduled.export_order_funnel,
     scheduled.run_daily_exports,
     loads.ingest_billing_files,
+    month_close.close_replacement_months,
+    settlements.export_operator_settlements,
 )

@@ -62,6 +62,11 @@ def month_start(day: date, shift: int = 0) -> date:
     return date(year, month + 1, 1)
 
 
+def month_range(first: date, last: date) -> list[date]:
+    """The first days of the months from that of ``first`` through that of ``last``."""
+    return [month_start(first, shift) for shift in range((last.year - first.year) * 12 + last.month - first.month + 1)]
+
+
 def day_before(day: date) -> date:
     """The last complete day of a run on ``day``."""
     return date.fromordinal(day.toordinal() - 1)

@@ -1,4 +1,4 @@
-"""Schemas of the twelve source tables.
+"""Schemas of the thirteen source tables.
 
 Little can be assumed about their content. The first column is unique in ``merchants``, ``subscriptions`` and
 ``payment_cards``, and ``tag_transactions`` rows that share an id are exact copies. Elsewhere rows and keys
@@ -108,4 +108,5 @@ SCHEMAS = {
     "replacement_history": record(
         order_number=LONG, order_date=DATE, year=INT, month=INT, root_subscription_id=LONG, outcome=TEXT
     ),
+    "refund_notes": record(transaction_id=LONG, charge_id=LONG, noted_at=TIMESTAMP),
 }
