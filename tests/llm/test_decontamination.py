@@ -4,26 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import CLASHING, ODD_TEXTS, alphanumeric_words, numbered, prose, table, with_clashes
+from tests.llm import plain
+from tests.llm.corpus import CLASHING, ODD_TEXTS, numbered, prose, table, with_clashes
 from tollmark.llm.decontamination import _WindowSet, decontaminate, find_contamination
 from tollmark.llm.support.words import ALPHANUMERIC, Words
 
 ITEMS = "item_id long, text string"
 
 
-def brute_force(text, items):
-    words, hit, found = alphanumeric_words(text), set(), set()
-    for item_id, item in items:
-        wording = alphanumeric_words(item)
-        size = min(len(wording), 13)
-        windows = {tuple(wording[start : start + size]) for start in range(len(wording) - size + 1)} - {()}
-        for start in range(len(words)):
-            if tuple(words[start : start + size]) in windows:
-                hit.update(range(start, start + size))
-                found.add(item_id)
-    return len(words), len(hit), sorted(map(str, found - {None})), bool(hit) and 20 * len(hit) >= len(words)
-
-
 @pytest.mark.parametrize("max_index_bytes", [1 << 20, 6_000], ids=["one broadcast", "several parts"])
 def test_hits_equal_brute_force(spark, max_index_bytes):
     random = Random(2)
@@ -37,7 +25,7 @@ def test_hits_equal_brute_force(spark, max_index_bytes):
     rows = find_contamination(documents, table(spark, items, ITEMS), max_index_bytes=max_index_bytes).collect()
     assert len(rows) == len(texts) + 2 and {row.contaminated for row in rows if row.n_hit} == {True, False}
     for row in rows:
-        assert (row.n_words, row.n_hit, row["items"], row.contaminated) == brute_force(row.text, items)
+        assert (row.n_words, row.n_hit, row["items"], row.contaminated) == plain.contamination(row.text, items)
         assert [row[name] for name in CLASHING] == CLASHING
 
 

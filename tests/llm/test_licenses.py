@@ -41,7 +41,9 @@ def test_an_automaton_accepts_what_the_same_regular_expression_does():
         assert automaton.match(letter.encode() for letter in letters) == shortest
 
 
-@pytest.mark.parametrize("markup", ["", "a <<beginOptional>>b", "a <<endOptional>>", "<<beginOptional>>a<<endOptional>>"])
+@pytest.mark.parametrize(
+    "markup", ["", "a <<beginOptional>>b", "a <<endOptional>>", "<<beginOptional>>a<<endOptional>>"]
+)
 def test_malformed_templates_are_refused(markup):
     with pytest.raises(ValueError, match="template"):
         Automaton(markup)

@@ -5,27 +5,14 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, edited, numbered, prose, smallest_reachable, spaced_words, table, with_clashes
+from tests.llm import plain
+from tests.llm.corpus import ODD_TEXTS, edited, numbered, prose, table, with_clashes
 from tollmark.llm.near_duplicates.components import drop_near_duplicates, find_near_duplicates
 from tollmark.llm.near_duplicates.minhash import MinHash
 from tollmark.llm.near_duplicates.tiles import lay_tiles
 from tollmark.llm.support.arrays import as_matrix
 
 
-def shingles(text, size):
-    words = spaced_words(text)
-    return {tuple(words[start : start + size]) for start in range(max(len(words) - size + 1, 1))} - {()}
-
-
-def brute_force(rows, size):
-    """Each row's id, set size and component."""
-    sets = [(doc_id, shingles(text, size)) for doc_id, text in rows]
-    pairs = combinations([(doc_id, own) for doc_id, own in sets if doc_id is not None and own], 2)
-    links = [(a, b) for (a, left), (b, right) in pairs if 180 * len(left & right) >= 80 * (len(left) + len(right))]
-    components = smallest_reachable([doc_id for doc_id, _ in rows], links)
-    return Counter((doc_id, len(own), components[doc_id]) for doc_id, own in sets)
-
-
 @pytest.mark.parametrize("bits", [1, 2, 4])
 def test_the_corrected_estimate_is_unbiased(bits):
     random, minhash = Random(bits), MinHash(shingle_words=2, bits=bits)
@@ -34,8 +21,9 @@ def test_the_corrected_estimate_is_unbiased(bits):
         for _ in range(12):
             texts = [original := prose(random, 100), edited(random, original, edits)]
             signatures = as_matrix(minhash.sketches([text.encode() for text in texts])["signature"])
-            first, second = (shingles(text, 2) for text in texts)
-            errors.append(minhash.estimate(signatures[0], signatures[1:])[0] - len(first & second) / len(first | second))
+            first, second = (plain.shingles(text, 2) for text in texts)
+            (estimate,) = minhash.estimate(signatures[0], signatures[1:])
+            errors.append(estimate - len(first & second) / len(first | second))
         assert signatures[0].nbytes == 384 * bits // 8 and abs(np.mean(errors)) < 0.04
 
 
@@ -62,7 +50,7 @@ def test_components_equal_brute_force(spark, block_shingles):
     rows = numbered(random.sample(texts, len(texts)))
     rows += [rows[0], (None, tight), (900, "first text"), (900, "second text"), (901, "Second text")]
     found = find_near_duplicates(with_clashes(spark, rows), MinHash(2), block_shingles=block_shingles).collect()
-    assert Counter(row[:3] for row in found) == brute_force(rows, 2)
+    assert Counter(row[:3] for row in found) == plain.near_duplicates(rows, 2)
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 

@@ -1,11 +1,11 @@
 """All names, numbers, addresses and keys here are made up for the tests."""
 
-import re
 from random import Random
 
 import numpy as np
 import pytest
 
+from tests.llm import plain
 from tests.llm.corpus import CLASHING, ODD_TEXTS, numbered, prose, table, with_clashes
 from tollmark.llm.personal_data.examples import invent_examples
 from tollmark.llm.personal_data.formats import Span, find_fixed_formats
@@ -14,31 +14,13 @@ from tollmark.llm.personal_data.scan import default_model, find_personal_data, m
 from tollmark.llm.personal_data.segments import find_regions
 
 
-def plain_formats(text):
-    def digits(match):
-        return [int(character) for character in match if character.isdigit()]
-
-    def is_card(match):
-        total = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(match)[::-1]))
-        return 14 <= len(digits(match)) <= 19 and total % 10 == 0
-
-    rules = [
-        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        ("ip", r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
-        ("card", r"[0-9]([ -]?[0-9])+", is_card),
-        ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
-    ]
-    spans = [(*found.span(), kind) for kind, form, check in rules for found in re.finditer(form, text) if check(found[0])]
-    return sorted(spans, key=lambda span: span[0])
-
-
 def test_fixed_formats_equal_their_plain_patterns():
     random, kinds = Random(4), set()
     pieces = [*"@@...  -+(é_a17", "0255", "256", "1.2", "a.b", "4111111111111111", "+1 555 010 0199"]
     for _ in range(20_000):
         text = "".join(random.choices(pieces, k=random.randrange(16)))
-        assert find_fixed_formats(text) == plain_formats(text), text
-        kinds.update(kind for *_, kind in plain_formats(text))
+        assert find_fixed_formats(text) == plain.fixed_formats(text), text
+        kinds.update(kind for *_, kind in plain.fixed_formats(text))
     assert len(kinds) == 4
 
 
@@ -92,7 +74,8 @@ def test_masking_covers_personal_data_and_nothing_else(spark):
     harmless = "Version 2.0 came out in 1998, has 350 pages and costs 12.50. Licensed under CC BY-NC 4.0."
     cases = {
         "😀 Write to ann.lee@example.org or call (555) 010-0199.": "😀 Write to <EMAIL> or call <PHONE>.",
-        "Ask Dr. Jane Doe about it.\nHer SSN is 000-12-3456, too": "Ask Dr. <PERSON> about it.\nHer SSN is <NATIONAL_ID>, too",
+        "Ask Dr. Jane Doe about it.": "Ask Dr. <PERSON> about it.",
+        "Next line:\nThe SSN is 000-12-3456, too": "Next line:\nThe SSN is <NATIONAL_ID>, too",
         f'token = "{"0a1b2c3d" * 5}" from 192.0.2.1': 'token = "<SECRET>" from <IP>',
         "pay 4111111111111111@example.org now": "pay <EMAIL> now",
         harmless: harmless,

@@ -1,31 +1,17 @@
 from collections import Counter
-from itertools import groupby, pairwise
+from itertools import pairwise
 from random import Random
 
 import numpy as np
 import pytest
 
+from tests.llm import plain
 from tests.llm.corpus import CLASHING, ODD_TEXTS, edited, numbered, prose, table, with_clashes
 from tollmark.llm.repeats.prefix_free import PrefixFreeParse
 from tollmark.llm.repeats.spans import find_repeats, remove_repeats
 from tollmark.llm.repeats.strings import rank_strings
 
 
-def brute_force(texts, size):
-    """For each distinct text, its covered runs and the remaining bytes."""
-    data = [(text or "").encode() for text in texts]
-    counts = Counter(text[start : start + size] for text in data for start in range(len(text) - size + 1))
-    results = {}
-    for original, text in zip(texts, data, strict=True):
-        is_covered = np.zeros(len(text), bool)
-        for start in range(len(text) - size + 1):
-            if counts[text[start : start + size]] > 1:
-                is_covered[start : start + size] = True
-        runs = [list(run) for covered, run in groupby(range(len(text)), is_covered.__getitem__) if covered]
-        results[original] = [(run[0], run[-1] + 1) for run in runs], np.frombuffer(text, "u1")[~is_covered].tobytes()
-    return results
-
-
 def test_ranks_follow_lexicographic_order():
     random = Random(8)
     data = bytes(random.choices(b"\x00\x00\x00\x00\xff", k=300))
@@ -55,14 +41,14 @@ def test_repeats_equal_brute_force(spark, shard_bytes):
     passage, long, exact, short, halves = (prose(random, words) for words in (120, 26_000, 60, 60, 60))
     texts = [
         *ODD_TEXTS,
-        *[f"{prose(random, 30, 4)} {edited(random, passage, number % 2)} {prose(random, 30, 4)}" for number in range(60)],
+        *[f"{prose(random, 30, 4)} {edited(random, passage, n % 2)} {prose(random, 30, 4)}" for n in range(60)],
         *[f"{mark}{exact[:400]}{mark}{short[:399]}{mark}" for mark in "12"],
         *[halves, halves[:300], halves[300:]],
         *["q" * 400, "y" * 401, "é😀" * 90 + "!", long, long[130_800:131_500], 2 * prose(random, 70)],
     ]
     twice = passage + prose(random, 50)
     rows = [*numbered(texts), (None, twice), (None, twice), (None, prose(random, 50)), (8, prose(random, 50))]
-    expected = brute_force([text for _, text in rows], 400)
+    expected = plain.repeats([text for _, text in rows], 400)
     found = find_repeats(with_clashes(spark, rows), shard_bytes=shard_bytes).collect()
     assert Counter(row[:2] for row in found) == Counter(rows)
     for row in found:

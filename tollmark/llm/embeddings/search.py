@@ -44,7 +44,7 @@ class GraphSettings:
 
 
 def search_graph(points: DataFrame, min_cosine: float, settings: GraphSettings) -> DataFrame:
-    """The ``COUNT`` and ``LINK`` rows for distinct vectors, given as for ``assign_shards`` and with their ``copies``."""
+    """The ``COUNT`` and ``LINK`` rows for distinct vectors, given as for ``assign_shards`` and with ``copies``."""
     members = assign_shards(points, settings.shard_rows, settings.overlap)
     fields = "node long, shard long, is_home boolean, is_medoid boolean, neighbours array<long>"
     graphs = map_groups(members, ["shard"], partial(_build, settings), fields)
@@ -123,7 +123,8 @@ class _Shard:
         )
         leads = self._leads(nodes, query, found)
 
-        is_later = np.where(self.lots[found] == lots[query], self.nodes[found] > nodes[query], self.lots[found] > lots[query])
+        is_tie = self.lots[found] == lots[query]
+        is_later = np.where(is_tie, self.nodes[found] > nodes[query], self.lots[found] > lots[query])
         counted = (cosines >= min_cosine) & self.is_home[found] & is_later
         query, found = query[counted], found[counted]
         members, ends = np.unique(np.append(nodes, self.nodes), return_inverse=True)

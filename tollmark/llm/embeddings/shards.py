@@ -76,7 +76,8 @@ def _assign(overlap: int, block: pa.RecordBatch) -> Columns:
     members, centres = split_block(block)
     if not len(members):
         return {name: [] for name in ("node", "lot", "vector", "shard", "is_home")}
-    children = scramble(centres["shard"].to_numpy().view(np.uint64) * GOLDEN_RATIO + np.arange(len(centres), dtype="u8"))
+    parents, numbers = (centres[name].to_numpy().view(np.uint64) for name in ("shard", "lot"))
+    children = scramble(parents * GOLDEN_RATIO + numbers)
     chance = scramble(members["lot"].to_numpy().view(np.uint64)[:, None] ^ children) / 2.0**64
     # A trace of chance spreads vectors of one direction over the centres that they tie for.
     closeness = unit_rows(as_matrix(members["vector"])) @ as_matrix(centres["vector"]).T + 1e-9 * chance

@@ -84,7 +84,8 @@ def _part(random: Random, name: str) -> str:
             digits = random.choice("345") + _draw(random, string.digits, random.choice([13, 14, 14]))
             return _in_fours(random, f"{digits}{-luhn_sum(digits + '0') % 10}", ["", " ", "-", "."])
         case "iban":
-            country, digits = random.choice(["DE", "ES", "PT", "AT"]), _draw(random, string.digits, random.randint(16, 21))
+            country = random.choice(["DE", "ES", "PT", "AT"])
+            digits = _draw(random, string.digits, random.randint(16, 21))
             return _in_fours(random, f"{country}{98 - iban_remainder(f'{country}00{digits}'):02}{digits}", ["", " "])
         case "hex":
             return _draw(random, "0123456789abcdef", random.choice([32, 40, 64]))

@@ -14,6 +14,7 @@ from tollmark.operators.running import Running, with_running
 from tollmark.workspace import materialize
 
 _SIDES = ("chosen", "rejected")
+_SPANS = "array<struct<start: long, end: long>>"
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class ChatTemplate:
             spans = F.when(turn.role == self.trained_role, extended).otherwise(so_far["spans"])
             return F.struct((end + len(self.separator)).alias("length"), spans.alias("spans"))
 
-        nothing = F.struct(F.lit(0), F.array()).cast("struct<length: long, spans: array<struct<start: long, end: long>>>")
+        nothing = F.struct(F.lit(0), F.array()).cast(f"struct<length: long, spans: {_SPANS}>")
         return F.aggregate(turns, nothing, add)["spans"]
 
 

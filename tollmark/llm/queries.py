@@ -77,7 +77,10 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     spans = F.col("personal_data")
     fixed = F.filter(spans, lambda span: span.is_fixed_format)
     return find_personal_data(read_corpus_table(spark, folder, "documents")).select(
-        "doc_id", *map(count, FIXED_KINDS), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(spans).alias("spans")
+        "doc_id",
+        *map(count, FIXED_KINDS),
+        F.sha2(listed(fixed), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
     )
 
 

@@ -137,7 +137,8 @@ def _slice_segments(batch: pa.RecordBatch) -> Iterator[Columns]:
         starts, sizes, anchors, parts = some["segments"].flatten().flatten()
         places = zip(owners.to_pylist(), starts.to_pylist(), sizes.to_pylist(), strict=True)
         cut = [texts[owner][start : start + size] for owner, start, size in places]
-        yield {"document": some["document"].take(owners), "start": starts, "anchor": anchors, "part": parts, "text": cut}
+        documents = some["document"].take(owners)
+        yield {"document": documents, "start": starts, "anchor": anchors, "part": parts, "text": cut}
 
 
 def _sort_shard(min_bytes: int, shard: pa.RecordBatch) -> Columns:
@@ -167,14 +168,19 @@ def _sort_shard(min_bytes: int, shard: pa.RecordBatch) -> Columns:
 
 
 def _segment_columns(
-    batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, flags: np.ndarray
+    batch: pa.RecordBatch,
+    rows: np.ndarray,
+    starts: np.ndarray,
+    sizes: np.ndarray,
+    anchors: np.ndarray,
+    is_repeated: np.ndarray,
 ) -> Columns:
     return {
         "document": batch["document"].take(rows),
         "start": starts,
         "size": sizes.astype(np.int32),
         "anchor": anchors.view(np.int64),
-        "is_repeated": flags,
+        "is_repeated": is_repeated,
     }
 
 
