@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.tables import frame
+from tests.support.tables import at, frame
 from tollmark.catalog import MODELS
 from tollmark.definitions import sql_definition
 from tollmark.models.evaluation import area_under_roc
