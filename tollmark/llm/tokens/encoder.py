@@ -1,36 +1,56 @@
 """Tokenizes texts with the ``tokenizers`` library, once per distinct word where that gives the same ids."""
 
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_WORDS_PER_GENERATION = 340_000
-# Made-up text that shows whether white space, or a neighbouring word, has any effect on a word's tokens.
-_PROBE = b" It's  two\twords,\r\nof the\x0bsame\x0ckind: 1 2 . \xcc\x81 \xc3\x89 "
+_WORDS_PER_GENERATION = 690_000
+_LETTERS_AND_STOPS = re.compile(rb"(.*[A-Za-z])([.,;:!?]+)", re.DOTALL)
+# Made-up text on which a tokenizer shows whether case, white space or what stands nearby affects a word's tokens.
+_PROBE = " It's  TWO\twords,\r\nof the\vSame\fkind: I'm. 1 2 . ́ Été, déjà-vu; ok!? 3rd. ".encode()
 
 
 class TextEncoder:
-    """Maps UTF-8 text to its ids, packed as ``dtype``. No special tokens are added and nothing is truncated."""
+    """Maps UTF-8 text to its ids, packed as ``dtype``. No special tokens are added and nothing is truncated.
+
+    Most of a tokenizer's time goes into normalising and splitting. If it ignores case and white space and splits
+    letters from punctuation, the ids of recent words are reused, and plain ASCII words go straight to its model.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
-        is_word_by_word = self._tokenize(_PROBE) == b"".join(map(self._tokenize, _PROBE.split()))
-        self._words = _RecentWords(self._tokenize) if is_word_by_word else None
+        self._packed = [number.to_bytes(self.dtype.itemsize, "little") for number in range(self.vocabulary_size)]
+        self._words = _RecentWords(self._encode_word)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        are_bracketed = all(re.fullmatch(r"[<\[][^\s.,;:!?]*[>\]]", content) for content in added)
+        self.is_word_by_word = are_bracketed and self._encode_whole(_PROBE) == self._encode_by_word(_PROBE)
 
     def __call__(self, text: bytes) -> bytes:
-        if self._words is None:
-            return self._tokenize(text)
+        return self._encode_by_word(text) if self.is_word_by_word else self._encode_whole(text)
+
+    def _encode_by_word(self, text: bytes) -> bytes:
         return b"".join(map(self._words.__getitem__, text.split()))
 
-    def _tokenize(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, self.dtype).tobytes()
+    def _encode_word(self, word: bytes) -> bytes:
+        if word.isalpha():
+            if not word.islower():
+                return self._words[word.lower()]
+            return b"".join([self._packed[token.id] for token in self._model.tokenize(word.decode())])
+        if parts := _LETTERS_AND_STOPS.fullmatch(word):
+            return self._words[parts[1]] + self._words[parts[2]]
+        return self._encode_whole(word)
+
+    def _encode_whole(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return b"".join(map(self._packed.__getitem__, encoding.ids))
 
 
 @lru_cache(maxsize=1)
