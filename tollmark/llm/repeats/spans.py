@@ -54,7 +54,7 @@ def find_repeats(documents: DataFrame, min_bytes: int = 400, *, shard_bytes: int
     covered = []
     while not covered or not segments.isEmpty():
         shards = _fetch_shared(texts, segments, shard_bytes)
-        # Identical rows met in the first round. Later each would answer for the one window that was passed on.
+        # Identical rows met in the first pass. Later each would answer for the one window that was passed on.
         shards = shards.distinct() if covered else shards
         sort = partial(_sort_shard, min_bytes)
         outcome = materialize(map_groups(shards, ["anchor", "part"], sort, _SEGMENTS, _SORTED_TOGETHER_BYTES))
