@@ -1,7 +1,7 @@
 """Connects near duplicates without ever listing the pairs of a group.
 
 1. One pass sketches all texts. Documents with equal sets are linked at once, and one stands for them from then on.
-2. Documents that share a band bucket are candidates. Only their full sets are built.
+2. Documents that share a band bucket are candidates. Only their texts are ever shuffled.
 3. Each candidate is compared with the most central member of its buckets. That settles most groups in linear work.
 4. In the buckets that are not yet all connected, signatures pick out the suspects among all remaining pairs.
 5. The suspects are compared on their full sets.
@@ -12,7 +12,7 @@ No bucket is capped, so every pair that shares a band ends up connected, refuted
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollmark.llm.near_duplicates.minhash import SET_FIELDS, SKETCH_FIELDS, MinHash
+from tollmark.llm.near_duplicates.minhash import SKETCH_FIELDS, MinHash
 from tollmark.llm.near_duplicates.tiles import lay_tiles, link_in_tiles
 from tollmark.llm.support.joins import sparse_join, unwrapped, wrapped
 from tollmark.llm.support.tasks import text_bytes, text_fields
@@ -22,6 +22,7 @@ from tollmark.workspace import materialize
 
 # What a document weighs in a block besides its shingles. It bounds the number of short documents in a tile.
 _ROW_WEIGHT = 256
+_TEXT_KEY = ["doc_id", "digest"]
 _DEFAULT_MINHASH = MinHash()
 
 
@@ -38,19 +39,20 @@ def find_near_duplicates(
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes("text").alias("text"))
+    texts = texts.withColumn("digest", F.xxhash64("text"))
     sketch = text_fields(spark, minhash.sketches, SKETCH_FIELDS, F.col("text"))
-    sketches = materialize(texts.select("doc_id", *sketch.values()))
+    sketches = materialize(texts.select(*_TEXT_KEY, *sketch.values()))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
 
     copies = materialize(_link_equal_sets(linkable))
-    candidates = materialize(_share_buckets(sparse_join(linkable, copies, ["doc_id", "fingerprint"], "left_anti")))
-    full_set = text_fields(spark, minhash.full_sets, SET_FIELDS, F.col("text"))
-    candidate_texts = sparse_join(texts, candidates, ["doc_id"], "left_semi").distinct()
-    sets = materialize(candidate_texts.select("doc_id", *full_set.values()))
+    candidates = materialize(_share_buckets(sparse_join(linkable, copies, _TEXT_KEY, "left_anti")))
+    fetched = sparse_join(texts, candidates, _TEXT_KEY).select("doc_id", "signature", "text")
+    has_repeated_rows = not candidates.where("is_repeated").isEmpty()
+    fetched = materialize(fetched.distinct() if has_repeated_rows else fetched, compression="zstd")
 
     def confirm(members: DataFrame) -> DataFrame:
         tiles = lay_tiles(members.withColumn("weight", F.col("n_shingles") + _ROW_WEIGHT), block_shingles)
-        return materialize(link_in_tiles(skew_join(tiles, sets, ["doc_id"]), minhash))
+        return materialize(link_in_tiles(sparse_join(fetched, materialize(tiles), ["doc_id"]), minhash))
 
     stars = confirm(materialize(_around_pivots(candidates)))
     links = [copies.select("doc_id", "root"), stars]
@@ -85,18 +87,24 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = _DEFAULT_MINHA
 def _link_equal_sets(sketches: DataFrame) -> DataFrame:
     roots = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("root"), F.max("doc_id").alias("last"))
     linked = skew_join(sketches, roots.where("root < last"), ["fingerprint"])
-    return linked.where("doc_id != root").select("doc_id", "fingerprint", "root")
+    return linked.where("doc_id != root").select(*_TEXT_KEY, "root")
 
 
 def _share_buckets(sketches: DataFrame) -> DataFrame:
     """The documents that share buckets, with those ``buckets`` and the sum of their sizes as ``centrality``."""
-    entries = sketches.select("doc_id", "n_shingles", "signature", F.explode("buckets").alias("bucket"))
+    entries = sketches.select(*_TEXT_KEY, F.explode("buckets").alias("bucket"))
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    return (
+    buckets = F.collect_set("bucket")
+    memberships = (
         sparse_join(entries, shared, ["bucket"])
-        .groupBy("doc_id", "n_shingles", "signature")
-        .agg(F.collect_set("bucket").alias("buckets"), F.sum("count").alias("centrality"))
+        .groupBy(*_TEXT_KEY)
+        .agg(
+            buckets.alias("buckets"),
+            F.sum("count").alias("centrality"),
+            (F.count("*") > F.size(buckets)).alias("is_repeated"),
+        )
     )
+    return sketches.select(*_TEXT_KEY, "n_shingles", "signature").dropDuplicates(_TEXT_KEY).join(memberships, _TEXT_KEY)
 
 
 def _around_pivots(candidates: DataFrame) -> DataFrame:
@@ -117,8 +125,9 @@ def _find_suspects(candidates: DataFrame, links: DataFrame, minhash: MinHash, bl
     roots = links.groupBy("doc_id").agg(F.min("root").alias("root"))
     labelled = skew_join(candidates, roots, ["doc_id"], "left").withColumn("label", F.coalesce("root", "doc_id"))
     labelled = materialize(labelled.withColumn("kind", F.col("label")))
-    entries = labelled.select("doc_id", "label", "kind", "signature", F.explode("buckets").alias("group"))
-    likely = link_in_tiles(lay_tiles(entries.withColumn("weight", F.lit(_ROW_WEIGHT)), block_weight), minhash)
+    entries = labelled.select("doc_id", "label", "kind", F.explode("buckets").alias("group"))
+    tiles = lay_tiles(entries.withColumn("weight", F.lit(_ROW_WEIGHT)), block_weight)
+    likely = link_in_tiles(skew_join(tiles, labelled.select("doc_id", "signature"), ["doc_id"]), minhash)
     clouds = connected_components(likely, "doc_id", "root")
     members = clouds.select(F.col("component").alias("group"), F.explode(F.array("node", "component")).alias("doc_id"))
     return members.distinct().join(labelled.select("doc_id", "label", "kind", "n_shingles"), "doc_id")

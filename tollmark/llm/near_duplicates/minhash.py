@@ -8,12 +8,11 @@ from statistics import NormalDist
 
 import numpy as np
 
-from tollmark.llm.support.arrays import bounds_of, list_column, matrix_column, scramble
+from tollmark.llm.support.arrays import bounds_of, matrix_column, scramble
 from tollmark.llm.support.tasks import Columns
 from tollmark.llm.support.words import BETWEEN_SPACES, Words, window_hashes
 
 SKETCH_FIELDS = "n_shingles long, fingerprint binary, signature array<long>, buckets array<long>"
-SET_FIELDS = "signature array<long>, shingles array<long>"
 
 
 @dataclass(frozen=True)
@@ -63,7 +62,7 @@ class MinHash:
 
     def sketches(self, texts: list[bytes]) -> Columns:
         """Each text's ``SKETCH_FIELDS``. Equal sets have equal fingerprints; there is one bucket per band."""
-        sets = self._shingle_sets(texts)
+        sets = self.shingle_sets(texts)
         minima = self._minima(sets)
         bands, rows = self.banding
         buckets = minima[:, : bands * rows].reshape(len(texts), bands, rows).sum(axis=2)
@@ -74,15 +73,8 @@ class MinHash:
             "buckets": matrix_column(buckets.view(np.int64)),
         }
 
-    def full_sets(self, texts: list[bytes]) -> Columns:
-        """Each text's ``SET_FIELDS``."""
-        sets = self._shingle_sets(texts)
-        return {
-            "signature": matrix_column(self._signatures(self._minima(sets))),
-            "shingles": list_column(np.concatenate(sets).view(np.int64), bounds_of([len(one) for one in sets])),
-        }
-
-    def _shingle_sets(self, texts: list[bytes]) -> list[np.ndarray]:
+    def shingle_sets(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Each text's full set, sorted."""
         words = Words(texts, BETWEEN_SPACES)
         by_length = dict(window_hashes(words.hashes(), self.shingle_words))
         sets = []

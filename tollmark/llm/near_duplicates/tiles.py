@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollmark.llm.near_duplicates.minhash import MinHash
-from tollmark.llm.support.arrays import as_matrix, bounds_of, flat_lists, ranges
+from tollmark.llm.support.arrays import as_matrix, bounds_of
 from tollmark.llm.support.tasks import Columns, map_groups
 from tollmark.operators.joins import skew_join
 
@@ -44,8 +44,8 @@ def lay_tiles(members: DataFrame, block_weight: int) -> DataFrame:
 def link_in_tiles(tiles: DataFrame, minhash: MinHash) -> DataFrame:
     """Links (``doc_id``, ``root``) that connect all similar members of each tile whose ``label`` differs.
 
-    Members with one label are known to be connected. If the rows carry their ``shingles``, links are confirmed on
-    them; if not, a high enough estimate from the ``signature`` is all that a link means.
+    Members with one label are known to be connected. If the rows carry their ``text``, links are confirmed on the
+    full sets; if not, a high enough estimate from the ``signature`` is all that a link means.
     """
     return map_groups(tiles, ["group", "left", "right"], partial(_link, minhash), "doc_id long, root long")
 
@@ -54,7 +54,7 @@ def _link(minhash: MinHash, tile: pa.RecordBatch) -> Columns:
     ids, labels, blocks = (tile[name].to_numpy() for name in ("doc_id", "label", "block"))
     group, left, right = (tile[name][0].as_py() for name in ("group", "left", "right"))
     signatures = as_matrix(tile["signature"])
-    sets = flat_lists(tile["shingles"]) if "shingles" in tile.schema.names else None
+    sets = minhash.shingle_sets(tile["text"].to_pylist()) if "text" in tile.schema.names else None
     initial = labels if sets else ids
     roots, is_partner = initial.copy(), blocks == right
     for row in np.flatnonzero(blocks == left):
@@ -63,7 +63,7 @@ def _link(minhash: MinHash, tile: pa.RecordBatch) -> Columns:
         if len(others):
             others = others[minhash.estimate(signatures[row], signatures[others]) >= minhash.min_estimate]
         if len(others) and sets:
-            others = others[_is_similar(*sets, row, others, minhash.min_percent)]
+            others = others[_is_similar(sets[row], [sets[other] for other in others], minhash.min_percent)]
         if len(others):
             merged = np.append(roots[others], roots[row])
             # A group that is named after a member keeps that root, so that all its tiles agree.
@@ -71,10 +71,8 @@ def _link(minhash: MinHash, tile: pa.RecordBatch) -> Columns:
     return {"doc_id": ids[roots != initial], "root": roots[roots != initial]}
 
 
-def _is_similar(shingles: np.ndarray, bounds: np.ndarray, row: int, others: np.ndarray, min_percent: int) -> np.ndarray:
-    shingles = shingles.view(np.uint64)
-    own, sizes = shingles[bounds[row] : bounds[row + 1]], bounds[others + 1] - bounds[others]
-    theirs = shingles[ranges(bounds[others], sizes)]
+def _is_similar(own: np.ndarray, others: list[np.ndarray], min_percent: int) -> np.ndarray:
+    theirs, sizes = np.concatenate(others), np.array([len(shingles) for shingles in others])
     is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
     shared = np.add.reduceat(is_shared, bounds_of(sizes)[:-1])
     return 100 * shared >= min_percent * (len(own) + sizes - shared)
