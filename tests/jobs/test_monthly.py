@@ -70,8 +70,8 @@ def test_settlements_are_logged_only_when_complete(spark, awkward, empty, tmp_pa
 def test_the_close_books_what_billing_each_month_in_turn_would(spark, awkward, tmp_path):
     offer = replace(BANK_OFFER, started_on=on("2024-07-01"))
     run = dict(folder=str(tmp_path), offer=offer)
-    with stops_at_commit(call=3):
-        close_replacement_months(spark, awkward, run_at=at("2024-10-05"), **run)
+    with stops_at_commit(after=True):
+        close_replacement_months(spark, awkward, run_at=at("2024-08-05"), **run)
     booked = replacement_month_close(spark, awkward, run_date=on("2024-11-01"), **run)
     assert open_table(spark, tmp_path).batches() == ["2024-07-01", "2024-08-01", "2024-09-01", "2024-10-01"]
 

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollmark.functions.dates import month_of, month_range, month_start
+from tollmark.operators.joins import skew_join, stack
 from tollmark.plans.billing.billable import PERIOD
-from tollmark.plans.replacements.billing import assessed_orders, price_against
+from tollmark.plans.replacements.billing import assessed_orders, order_verdicts
 from tollmark.plans.replacements.orders import BillingRun
 from tollmark.settings import BANK_OFFER, RUN_DATE, RUN_TIME, Offer
 from tollmark.sinks.tables import PartitionedTable
 from tollmark.sources import Source
 from tollmark.sources.schemas import DATE, INT, LONG, TEXT, record
-from tollmark.workspace import output_folder, working_data
+from tollmark.workspace import materialize, output_folder, working_data
 
 BOOKING_SCHEMA = record(
     year=INT, month=INT, order_number=LONG, order_date=DATE, root_subscription_id=LONG, sponsor_fee=INT, outcome=TEXT
@@ -26,8 +27,8 @@ def close_replacement_months(
     """Bill and book every finished month of the offer that is still open, and return all bookings in ``folder``.
 
     Each month is billed as on the first day of the next, against the months booked before it. The sources are read
-    once for all open months; only the pricing goes month by month. A month's bookings are committed together with
-    the record that it is closed, even if there are none. ``run_at`` defaults to the clock.
+    once for all open months. The bookings are committed together with the record of which months are closed, empty
+    ones included. ``run_at`` defaults to the clock.
     """
     this_month = month_start((run_at or datetime.now()).date())
     bookings = PartitionedTable(spark, folder, BOOKING_SCHEMA, PERIOD)
@@ -37,10 +38,16 @@ def close_replacement_months(
         return bookings.read()
     with working_data():
         orders = assessed_orders(BillingRun(spark, source, this_month, offer, first_month=months[0]))
-        orders = orders.withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
-        for month in months:
-            priced = price_against(orders.where(month_of("order_date") == month), bookings.read(), offer)
-            bookings.replace(priced.select(*BOOKING_SCHEMA.names).distinct(), batch=str(month))
+        orders = orders.withColumn("billed_in", month_of("order_date"))
+        history = bookings.read()
+        # Each pass prices all open months against the pass before. That settles at least one more month, and
+        # usually half a look-back period, since an outcome depends on earlier months alone.
+        priced = history.limit(0)
+        for _ in months:
+            previous, priced = priced, materialize(_price(orders, stack(history, priced), offer))
+            if stack(previous, priced).groupBy(*BOOKING_SCHEMA.names).count().where("count = 1").isEmpty():
+                break
+        bookings.replace(priced, remember=[*closed, *map(str, months)])
     return bookings.read()
 
 
@@ -56,3 +63,21 @@ def replacement_month_close(
     """Close all months before that of the run date, by default into a new history, and return the bookings."""
     folder, run_at = output_folder(spark, folder, "replacement_bookings"), datetime.combine(run_date, run_time)
     return close_replacement_months(spark, source, folder=folder, run_at=run_at, offer=offer)
+
+
+def _price(orders: DataFrame, bookings: DataFrame, offer: Offer) -> DataFrame:
+    """The bookings of the orders of several months, each month against the given bookings of earlier ones."""
+    booked = bookings.select("order_number", "order_date", "root_subscription_id", F.col("outcome").alias("reason"))
+
+    def with_earlier_bookings(wanted: DataFrame, key: str) -> DataFrame:
+        related = skew_join(booked, wanted.select(key, "billed_in").distinct(), [key])
+        return stack(orders.select(*related.columns), related.where(F.col("order_date") < F.col("billed_in")))
+
+    asked = with_earlier_bookings(orders, "order_number")
+    verdicts = order_verdicts(asked, with_earlier_bookings(asked, "root_subscription_id"), offer, ["billed_in"])
+    return (
+        skew_join(orders, verdicts, ["order_number", "billed_in"])
+        .withColumns({"year": F.year("billed_in"), "month": F.month("billed_in")})
+        .select(*BOOKING_SCHEMA.names)
+        .distinct()
+    )

@@ -1,5 +1,6 @@
 """What the sponsor pays for the month's replacements: one per contract within the look-back period."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +64,13 @@ def replacement_billing(
 
 def price(run: BillingRun, history: DataFrame) -> DataFrame:
     """The run's orders priced against each other and against what ``history`` has booked in other periods."""
-    return price_against(assessed_orders(run), history.where(~in_period(run.month)), run.offer)
+    current = assessed_orders(run)
+    booked = history.where(~in_period(run.month) & F.col("outcome").isNotNull()).select(
+        "order_number", "order_date", "root_subscription_id", F.col("outcome").alias("reason")
+    )
+    pool = booked.unionByName(current.select(*booked.columns))
+    verdicts = order_verdicts(keep_matching(pool, current, ["order_number"]), pool, run.offer)
+    return skew_join(current, verdicts, ["order_number"])
 
 
 def assessed_orders(run: BillingRun) -> DataFrame:
@@ -85,23 +92,16 @@ def assessed_orders(run: BillingRun) -> DataFrame:
     )
 
 
-def price_against(current: DataFrame, history: DataFrame, offer: Offer) -> DataFrame:
-    """One month's assessed orders with ``sponsor_fee`` and ``outcome``, given the bookings of other months."""
-    booked = history.where(F.col("outcome").isNotNull()).select(
-        "order_number", "order_date", "root_subscription_id", F.col("outcome").alias("reason")
-    )
-    pool = booked.unionByName(current.select(*booked.columns))
-    verdicts = _verdicts(keep_matching(pool, current, ["order_number"]), pool, offer)
-    return skew_join(current, verdicts, ["order_number"])
-
+def order_verdicts(orders: DataFrame, pool: DataFrame, offer: Offer, within: Sequence[str] = ()) -> DataFrame:
+    """An eligible order is a repeat unless it has the lowest number of its contract since the look-back began.
 
-def _verdicts(orders: DataFrame, pool: DataFrame, offer: Offer) -> DataFrame:
-    """An eligible order is a repeat unless it has the lowest number of its contract since the look-back began."""
+    It is compared with the rows of ``pool`` that agree with it on the columns ``within``.
+    """
     is_eligible = F.col("reason") == SPONSORED
     compared = asof_join(
         orders.withColumn("since", F.when(is_eligible, F.add_months("order_date", -offer.lookback_months))),
         pool.where(is_eligible).withColumnRenamed("order_number", "lowest_number"),
-        ["root_subscription_id"],
+        ["root_subscription_id", *within],
         left_time="since",
         right_time="order_date",
         direction="forward",
@@ -111,6 +111,7 @@ def _verdicts(orders: DataFrame, pool: DataFrame, offer: Offer) -> DataFrame:
     is_repeat = F.col("lowest_number") < F.col("order_number")
     return compared.select(
         "order_number",
+        *within,
         first_match((is_repeat, 0), (is_eligible, offer.replacement_fee)).alias("sponsor_fee"),
         F.when(is_repeat, REPEAT).otherwise(F.col("reason")).alias("outcome"),
     ).distinct()
