@@ -20,6 +20,10 @@ def test_working_data_lives_in_the_checkpoint_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_any_column_name_is_kept(spark):
+    assert materialize(spark.range(1).toDF("a.b")).columns == ["a.b"]
+
+
 def test_a_block_releases_its_own_tables_only(spark):
     outer = materialize(spark.range(3))
     with pytest.raises(ZeroDivisionError), working_data():

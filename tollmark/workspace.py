@@ -44,7 +44,9 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compression:
     folder = ScratchFolder(spark, shared_folder(spark), "work")
     _scope.get(_kept_until_exit).append(folder)
     rows.write.partitionBy(*partition_by).parquet(folder.path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    # Partition columns are read last.
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def lasting_folder(spark: SparkSession, label: str) -> ScratchFolder:
