@@ -10,8 +10,9 @@ from tollmark.llm.support.words import BETWEEN_SPACES, Words
 
 _WORD_BITS = 16
 _METADATA_SLOTS = 1 << 12
-_BINS = 24
-_STATISTIC_VALUE = 0.5
+_BINS = 12
+# All words together weigh less than one statistic, so that a text is not explained by words that only it has.
+_WORDS_NORM = 0.5
 
 # Kinds of ASCII bytes whose shares of a text are features.
 _BYTE_KINDS = (string.ascii_uppercase, string.digits, ".,;:'\"-()", "!?", "#$%&*+/<=>@[\\]^_`{|}~", "\n")
@@ -19,7 +20,7 @@ _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_BYTE_KINDS) if chr(byte) in members), len(_BYTE_KINDS))
     for byte in range(256)
 )
-_STATISTICS = len(_BYTE_KINDS) + 6
+_STATISTICS = len(_BYTE_KINDS) + 7
 
 _FIRST_METADATA = 1 << _WORD_BITS
 _FIRST_STATISTIC = _FIRST_METADATA + _METADATA_SLOTS
@@ -43,8 +44,8 @@ class SparseRows(NamedTuple):
 def featurize(texts: list[bytes], metadata: list[list[int]]) -> SparseRows:
     """One row for each whole text and the hashes of its metadata values.
 
-    A word's value is the root of its share of the text, so the words form a unit vector at any length. A statistic
-    is spread over its two nearest bins, which lets the model give it any shape of effect.
+    A word's value follows the root of its share of the text, so the words' norm is the same at any length. A
+    statistic is spread over its two nearest bins, which lets the model give it any shape of effect.
     """
     count = len(texts)
     words = Words(texts, BETWEEN_SPACES)
@@ -56,13 +57,13 @@ def featurize(texts: list[bytes], metadata: list[list[int]]) -> SparseRows:
     lower = _FIRST_STATISTIC + np.arange(_STATISTICS) * (_BINS + 2) + position.astype(np.int64)
     described = _FIRST_METADATA + np.array(metadata, np.int64) % _METADATA_SLOTS
     features = np.hstack([lower, lower + 1, described])
-    values = _STATISTIC_VALUE * np.hstack([1 - position % 1, position % 1, np.ones(described.shape)])
+    values = np.hstack([1 - position % 1, position % 1, np.ones(described.shape)])
 
     rows = np.append(slot_text, np.repeat(np.arange(count), features.shape[1]))
     order = np.argsort(rows, kind="stable")
     return SparseRows(
         np.append(slots & _FIRST_METADATA - 1, features)[order].astype(np.int32),
-        np.append(np.sqrt(repeats / words.counts[slot_text]), values)[order].astype(np.float32),
+        np.append(_WORDS_NORM * np.sqrt(repeats / words.counts[slot_text]), values)[order].astype(np.float32),
         bounds_of(np.bincount(rows)),
     )
 
@@ -80,6 +81,7 @@ def _statistics(texts: list[bytes], words: Words, hashes: np.ndarray, text_of: n
     np.maximum.at(most_repeats, word_text, word_repeats)
     is_pair = text_of[:-1] == text_of[1:]
     pair_text, _ = _distinct_per_text((hashes[:-1] * GOLDEN_RATIO + hashes[1:])[is_pair], text_of[1:][is_pair])
+    doubled = np.bincount(text_of[1:][is_pair & (hashes[:-1] == hashes[1:])], minlength=count)
     return np.column_stack(
         [
             np.sqrt(kind_counts / sizes[:, None]),
@@ -88,6 +90,7 @@ def _statistics(texts: list[bytes], words: Words, hashes: np.ndarray, text_of: n
             np.bincount(word_text, minlength=count) / word_counts,
             np.bincount(pair_text, minlength=count) / word_counts,
             np.sqrt(most_repeats / word_counts),
+            np.sqrt(doubled / word_counts),
             [len(set(text)) / len(text) for text in lines],
         ]
     )
