@@ -14,8 +14,8 @@ EACH_MOMENT = "TIMESTAMP_NTZ '2024-08-01' + make_dt_interval(0, 0, 0, id * 20)"
 @pytest.fixture(scope="module")
 def one_fleet(spark):
     def table(name, **columns):
-        values = [F.expr(columns.get(field.name, "NULL")).alias(field.name) for field in SCHEMAS[name]]
-        return name, spark.range(ROWS).select(*values)
+        values = [F.expr(columns.get(field.name, "NULL")).cast(field.dataType) for field in SCHEMAS[name]]
+        return name, spark.range(ROWS).select(*values).toDF(*SCHEMAS[name].names)
 
     return dict(
         [
