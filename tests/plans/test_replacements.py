@@ -9,7 +9,11 @@ import pytest
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import at, on, write_tables
 from tollmark.jobs.incremental import replacement_history_refresh
-from tollmark.plans.replacements.audits import sponsor_fee_replay
+from tollmark.plans.replacements.audits import (
+    replaced_subscription_mismatches,
+    replacement_booking_changes,
+    sponsor_fee_replay,
+)
 from tollmark.plans.replacements.billing import replacement_billing
 from tollmark.plans.replacements.cohorts import replacement_cohorts
 from tollmark.plans.replacements.orders import replacement_orders
@@ -249,3 +253,19 @@ def test_cohorts_count_replacements_of_later_closed_months(spark, tables):
     cohorts = replacement_cohorts(spark, source, run_date=on("2024-05-20")).drop("cohort_month").collect()
     assert cohorts == [("M01", 1, 1), ("M03", 1, 1), ("no_replacement", 1, 0)]
     assert replacement_cohorts(spark, source, first_cohort=on("2024-02-01")).isEmpty()
+
+
+def test_audits_of_the_declared_subscription_and_of_the_booked_fee(spark, tables):
+    business = Business()
+    for number, parent in ((1, 1), (2, 1), (3, None)):
+        business.customer(number)
+        business.order(number, number, web_tags=[f"N{number}"])
+        business.activation(10 + number, "2024-06-20", nfc_code=f"N{number}", parent_subscription_id=parent)
+    business.booked(1, 1, "2024-06-10")
+    business.booked(2, 2, "2024-06-10", "invalid_card")
+    business.booked(9, 9, "2024-06-10")
+    source = tables(**business.rows)
+    mismatches = replaced_subscription_mismatches(spark, source, run_date=JUNE_RUN)
+    assert tuples(mismatches) == [(2, 12, 2, 1, "other_parent"), (3, 13, 3, None, "new_contract")]
+    changes = replacement_booking_changes(spark, source, run_date=JUNE_RUN)
+    assert tuples(changes) == [(2, 0, 8, 8), (3, 0, 8, 8), (9, 8, 0, -8)]
