@@ -41,7 +41,8 @@ def test_remembering_words_changes_no_id(monkeypatch, name):
     monkeypatch.setattr(encoder, "_WORDS_PER_GENERATION", 5)
     definition = tokenizer_path(name).read_text(encoding="utf-8")
     plain, remembering = Tokenizer.from_str(definition), encoder.TextEncoder(definition)
-    pieces = [*" \t\n\v\f\r\x1c\x85 ́̌", *"JΣİé'1.", "s", "ll", "word", "<|endoftext|>"]
+    assert remembering.is_word_by_word == name.startswith("word")
+    pieces = [*" \t\n\v\f\r\x1c\x85 ́̌", *"JΣİéÉßµª×'1.#)", "s", "ll", "word", "<|endoftext|>"]
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.sampled_from(pieces) | st.text(max_size=2)).map("".join))

@@ -50,6 +50,8 @@ def text_fields(
 
     @F.arrow_udf(struct)
     def per_text(*columns: pa.Array) -> pa.Array:
+        # A worker lives on from task to task, and would otherwise keep the memory of its largest batch.
+        pa.default_memory_pool().release_unused()
         results = [
             pa.record_batch(dict(compute(*[column[rows].to_pylist() for column in columns])), schema=schema)
             for rows in chunks(pc.binary_length(columns[0]).to_numpy())

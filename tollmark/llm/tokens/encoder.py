@@ -7,8 +7,10 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-_WORDS_PER_GENERATION = 690_000
-_LETTERS_AND_STOPS = re.compile(rb"(.*[A-Za-z])([.,;:!?]+)", re.DOTALL)
+_WORDS_PER_GENERATION = 250_000
+_STOPS = b".,;:!?#$%&*)"
+# No two of these letters combine, so each can be normalised on its own.
+_LATIN_LETTERS = frozenset(filter(str.isalpha, map(chr, range(256))))
 # Made-up text on which a tokenizer shows whether case, white space or what stands nearby affects a word's tokens.
 _PROBE = " It's  TWO\twords,\r\nof the\vSame\fkind: I'm. 1 2 . ́ Été, déjà-vu; ok!? 3rd. ".encode()
 
@@ -17,7 +19,7 @@ class TextEncoder:
     """Maps UTF-8 text to its ids, packed as ``dtype``. No special tokens are added and nothing is truncated.
 
     Most of a tokenizer's time goes into normalising and splitting. If it ignores case and white space and splits
-    letters from punctuation, the ids of recent words are reused, and plain ASCII words go straight to its model.
+    letters from punctuation, the ids of recent words are reused, and Latin-1 words go straight to its model.
     """
 
     def __init__(self, definition: str):
@@ -28,9 +30,10 @@ class TextEncoder:
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
         self._packed = [number.to_bytes(self.dtype.itemsize, "little") for number in range(self.vocabulary_size)]
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LATIN_LETTERS}
         self._words = _RecentWords(self._encode_word)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        are_bracketed = all(re.fullmatch(r"[<\[][^\s.,;:!?]*[>\]]", content) for content in added)
+        are_bracketed = all(re.fullmatch(r"[<\[]\S*[>\]]", content) for content in added)
         self.is_word_by_word = are_bracketed and self._encode_whole(_PROBE) == self._encode_by_word(_PROBE)
 
     def __call__(self, text: bytes) -> bytes:
@@ -40,13 +43,20 @@ class TextEncoder:
         return b"".join(map(self._words.__getitem__, text.split()))
 
     def _encode_word(self, word: bytes) -> bytes:
-        if word.isalpha():
-            if not word.islower():
-                return self._words[word.lower()]
-            return b"".join([self._packed[token.id] for token in self._model.tokenize(word.decode())])
-        if parts := _LETTERS_AND_STOPS.fullmatch(word):
-            return self._words[parts[1]] + self._words[parts[2]]
-        return self._encode_whole(word)
+        bare = word.rstrip(_STOPS)
+        letters = bare.decode(errors="replace")
+        if not letters or not _LATIN_LETTERS.issuperset(letters):
+            return self._encode_whole(word)
+        if bare != word:
+            return self._words[bare] + self._words[word[len(bare) :]]
+        if word != word.lower():
+            return self._words[word.lower()]
+        return b"".join([self._packed[token.id] for token in self._model.tokenize(letters.translate(self._spelling))])
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer is not None else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter is not None else letter
 
     def _encode_whole(self, text: bytes) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
