@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql.types import NumericType
 
 from tollmark.llm.quality.features import FEATURE_COUNT, SparseRows, featurize
 from tollmark.llm.quality.machine import FactorizationMachine
-from tollmark.llm.support.arrays import flat_lists, list_column
+from tollmark.llm.support.arrays import bounds_of, list_column
 from tollmark.llm.support.tasks import Columns, text_bytes, text_fields
 from tollmark.operators.joins import keep_matching
 from tollmark.workspace import materialize
@@ -76,12 +78,20 @@ def fit_quality_model(
     )
     fields = "features array<int>, values array<float>"
     vectors = text_fields(documents.sparkSession, _vectors, fields, F.col("inputs.text"), F.col("inputs.metadata"))
-    examples = sample.select("doc_id", "target", *vectors.values()).toArrow().sort_by("doc_id")
-
-    features, bounds = flat_lists(examples["features"].combine_chunks())
-    rows = SparseRows(features, flat_lists(examples["values"].combine_chunks())[0], bounds)
-    machine = FactorizationMachine.fit(rows, np.asarray(examples["target"]), FEATURE_COUNT, rank, epochs, seed)
-    return QualityModel(machine, tuple(metadata))
+    rows, targets = _in_id_order(sample.select("doc_id", "target", *vectors.values()).toArrow())
+    return QualityModel(FactorizationMachine.fit(rows, targets, FEATURE_COUNT, rank, epochs, seed), tuple(metadata))
+
+
+def _in_id_order(examples: pa.Table) -> tuple[SparseRows, np.ndarray]:
+    """The examples' features and targets, copied once. Sorting the table makes copies that Arrow's pool holds on to."""
+    order = pc.sort_indices(examples["doc_id"]).to_pylist()
+    features, values = ([examples[name][row].values.to_numpy() for row in order] for name in ("features", "values"))
+    rows = SparseRows(
+        np.concatenate([np.empty(0, np.int32), *features]),
+        np.concatenate([np.empty(0, np.float32), *values]),
+        bounds_of([len(row) for row in features]),
+    )
+    return rows, np.asarray(examples["target"])[order]
 
 
 def _metadata_hashes(documents: DataFrame, names: Sequence[str]) -> Column:
