@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
 from tollmark.llm.tokens import encoder
@@ -78,3 +78,13 @@ def test_an_empty_table_and_a_folder_that_is_taken(spark, tmp_path):
     assert index_token_files(spark, write_token_files(*arguments)).collect() == []
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(*arguments)
+
+
+def test_the_id_space_is_that_of_the_built_tokenizer():
+    unigram = Tokenizer(models.Unigram([("a", -1.0), ("b", -2.0)]))
+    unigram.add_special_tokens(["<end>"])
+    wide = Tokenizer(models.WordLevel({f"w{number}": number for number in range(70_000)}, unk_token="w0"))
+    published = [Tokenizer.from_file(str(tokenizer_path(name))) for name in ("word_bpe_49k.json", "byte_bpe_50k.json")]
+    for tokenizer, width in [(unigram, 2), (wide, 4), *[(one, 2) for one in published]]:
+        size, dtype = encoder.id_space(tokenizer.to_str())
+        assert (size, dtype.itemsize) == (max(tokenizer.get_vocab().values()) + 1, width)

@@ -1,5 +1,6 @@
 """Tokenizes texts with the ``tokenizers`` library, once per distinct word where that gives the same ids."""
 
+import json
 import re
 from collections.abc import Callable
 from functools import lru_cache
@@ -15,6 +16,16 @@ _LATIN_LETTERS = frozenset(filter(str.isalpha, map(chr, range(256))))
 _PROBE = " It's  TWO\twords,\r\nof the\vSame\fkind: I'm. 1 2 . ́ Été, déjà-vu; ok!? 3rd. ".encode()
 
 
+def id_space(definition: str) -> tuple[int, np.dtype]:
+    """How many ids a tokenizer's JSON provides for, and the type that packs them. The tokenizer is not built."""
+    parsed = json.loads(definition)
+    vocabulary = parsed["model"]["vocab"]
+    # A unigram model lists its pieces in the order of their ids.
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    size = max([*ids, *(token["id"] for token in parsed.get("added_tokens", ()))]) + 1
+    return size, np.dtype("<u2" if size <= 1 << 16 else "<u4")
+
+
 class TextEncoder:
     """Maps UTF-8 text to its ids, packed as ``dtype``. No special tokens are added and nothing is truncated.
 
@@ -27,9 +38,8 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
-        self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
-        self._packed = [number.to_bytes(self.dtype.itemsize, "little") for number in range(self.vocabulary_size)]
+        size, self.dtype = id_space(definition)
+        self._packed = [number.to_bytes(self.dtype.itemsize, "little") for number in range(size)]
         self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LATIN_LETTERS}
         self._words = _RecentWords(self._encode_word)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]

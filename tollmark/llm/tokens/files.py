@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tollmark.files import Folder
 from tollmark.llm.support.tasks import Columns, chunks, map_batches, text_bytes, text_fields
 from tollmark.llm.tokens.dense_code import DOCUMENT, END, TOKENS, DenseCode
-from tollmark.llm.tokens.encoder import load_encoder
+from tollmark.llm.tokens.encoder import id_space, load_encoder
 from tollmark.operators.running import Running, with_running
 from tollmark.workspace import materialize, output_folder, working_data
 
@@ -48,13 +48,13 @@ def write_token_files(documents: DataFrame, tokenizer: str | Path, end_id: int,
     spark = documents.sparkSession
     folder = output_folder(spark, folder, "tokens")
     definition = Path(tokenizer).read_text(encoding="utf-8")
-    encoder = load_encoder(definition)
+    vocabulary_size, dtype = id_space(definition)
     tokenize = partial(_tokenize, spark.sparkContext.broadcast(definition))
     with working_data():
         ids = text_fields(spark, tokenize, "ids binary", text_bytes("text"))["ids"]
         tokenized = materialize(documents.select(F.col("doc_id").cast("long").alias("doc_id"), ids), compression="zstd")
-        code = DenseCode.fit(_count_ids(tokenized, encoder.dtype, encoder.vocabulary_size))
-        coded = text_fields(spark, partial(_encode, code, encoder.dtype), "coded binary", F.col("ids"))["coded"]
+        code = DenseCode.fit(_count_ids(tokenized, dtype, vocabulary_size))
+        coded = text_fields(spark, partial(_encode, code, dtype), "coded binary", F.col("ids"))["coded"]
 
         order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("coded")]
         name = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")
