@@ -1,10 +1,13 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import smallest_reachable, table, with_clashes
 from tollmark.llm.embeddings import duplicates, proximity
 from tollmark.llm.embeddings.duplicates import LowRecall, find_similar_vectors
-from tollmark.llm.embeddings.search import GraphSettings
+from tollmark.llm.embeddings.search import COUNT, GraphSettings
+from tollmark.llm.embeddings.shards import assign_shards
+from tollmark.llm.support.arrays import matrix_column
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
@@ -78,6 +81,47 @@ def test_the_audit_widens_and_then_refuses_a_search_that_finds_nothing(spark, mo
     assert beams == [24, 48, 96]
 
 
+def test_pairs_at_the_threshold_share_a_shard_among_hundreds_of_centres(spark):
+    random = np.random.default_rng(3)
+    base = random.normal(size=(10_000, 64))
+    vectors = np.vstack([base, around(random, base, 0.93)])
+    points = spark.createDataFrame(pa.table({"node": np.arange(len(vectors)), "vector": matrix_column(vectors)}))
+    points = points.selectExpr("*", "xxhash64(vector) AS lot", "0L AS shard")
+    members = assign_shards(points, 512, GraphSettings().overlap).selectExpr(f"node % {len(base)} AS pair", "shard")
+    together = members.groupBy("pair", "shard").count().where("count = 2").select("pair").distinct().count()
+    assert together >= 0.99 * len(base)
+
+
+@pytest.mark.parametrize("crowd", [0, 300], ids=["no link among the first probes", "beside a dense group"])
+def test_the_audit_notices_one_lost_pair(spark, monkeypatch, crowd):
+    random = np.random.default_rng(4)
+    base = random.normal(size=(150, 64))
+    cluster = around(random, np.tile(random.normal(size=64), (crowd, 1)), 0.995)
+    vectors = np.vstack([cluster, base, around(random, base[:1], 0.94)])
+    rows = table(spark, [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)], EMBEDDINGS)
+
+    def find_only_the_crowd(points, min_cosine, settings):
+        return points.where(f"first_id < {crowd}").selectExpr(f"{COUNT}L AS says", "node", f"{crowd - 1}L AS value")
+
+    monkeypatch.setattr(duplicates, "search_graph", find_only_the_crowd)
+    with pytest.raises(LowRecall):
+        find_similar_vectors(rows, audit_rows=20)
+
+
+def test_the_audit_adds_up_its_blocks(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    base = random.normal(size=(150, 64))
+    vectors = np.stack([base, around(random, base, 0.94)], axis=1).reshape(-1, 64)
+    rows = table(spark, [(100 * number, vector.tolist(), 0) for number, vector in enumerate(vectors)], EMBEDDINGS)
+
+    def lose_three_pairs(points, min_cosine, settings):
+        return points.where("first_id >= 600").selectExpr(f"{COUNT}L AS says", "node", "1L AS value")
+
+    monkeypatch.setattr(duplicates, "search_graph", lose_three_pairs)
+    monkeypatch.setattr(duplicates, "_PROBES_IN_STEP", 100)
+    assert find_similar_vectors(rows, audit_rows=20).first().recall == pytest.approx(147 / 150)
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"),
     [([], set()), ([(4, [1.0], 0), (4, [1.0], 0), (None, [2.0], 0)], {(4, 2, 4, True), (None, 2, 4, False)})],

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,6 +21,11 @@ from tollmark.workspace import materialize
 
 _ATTEMPTS = 3
 _AUDIT_BLOCK_ROWS = 1_024
+_AUDIT_EVERY = 100
+_PROBES_IN_STEP = 4_096
+# Probes with at most this many distinct neighbours are judged on their own, since dense groups are easy to find.
+_SPARSE_DEGREE = 2
+_MIN_SPARSE_PROBES = 200
 _DEFAULT_SETTINGS = GraphSettings()
 
 
@@ -40,8 +45,10 @@ def find_similar_vectors(
 
     For each row this returns ``vec_id``; ``n_links``, the other rows linked to it; ``component_id``, the smallest id
     that links lead to; ``kept``; and the ``recall`` of the run. Every link is verified, but the search may miss
-    some. So ``audit_rows`` vectors, chosen by hash, are compared with all others by brute force. If less than
-    ``min_recall`` of their links was found, the search is run again with more overlap and a wider beam.
+    some. So probes are compared with all other vectors by brute force: every ``vec_id`` divisible by 100 and about
+    ``audit_rows`` more, chosen by hash, but no less than a hundredth of the vectors. Too few links say nothing about
+    the recall, so the audit grows until it has seen enough isolated ones or every vector. If less than ``min_recall``
+    of all links or of the isolated ones was found, the search is run again with more overlap and a wider beam.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and so does a
     null label. Vectors of different lengths do not link. Equal vectors are searched once. Every row counts whatever
@@ -51,8 +58,9 @@ def find_similar_vectors(
     rows = embeddings.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
     rows = rows.withColumn("digest", F.when(_is_comparable(), _digest()))
     distinct = rows.where("digest IS NOT NULL").groupBy("digest", "label", "vector")
+    is_probe = (F.count_if(F.col("vec_id").try_cast("long") % _AUDIT_EVERY == 0) > 0).alias("is_probe")
     points = materialize(
-        distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")).withColumns(
+        distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), is_probe).withColumns(
             {
                 "node": F.monotonically_increasing_id(),
                 "lot": F.col("digest.low"),
@@ -95,21 +103,57 @@ def _digest() -> Column:
 
 
 def _audit(points: DataFrame, counts: DataFrame, min_cosine: float, audit_rows: int) -> float:
-    """The share of the probes' links that was found: in all, or on average per probe, whichever is less."""
-    probes = points.join(counts, "node", "left").orderBy(F.xxhash64("lot")).limit(audit_rows)
-    probes = probes.select("node", "shard", "vector", F.coalesce("found", F.lit(0)).alias("found")).toArrow()
-    count = partial(_count_links, points.sparkSession.sparkContext.broadcast(probes), min_cosine)
-    exact = map_batches(points.select("node", "shard", "vector", "copies"), count, "probe long, links long")
-    exact = exact.groupBy("probe").agg(F.sum("links").alias("links")).toArrow().sort_by("probe")
-    if not len(exact):
-        return 1.0
-    found, links = probes["found"].to_numpy()[exact["probe"].to_numpy()], exact["links"].to_numpy()
-    return float(min(found.sum() / links.sum(), (found / links).mean()))
+    """The least share of links found: in all or on average per probe, among all probes or among the sparse ones."""
+    size, by_id = points.agg(F.count("*"), F.count_if("is_probe")).first()
+    turn = F.when(F.col("is_probe"), 0).otherwise(F.pmod(F.xxhash64("lot"), F.lit(size)))
+    overall, sparse = _Tally(), _Tally()
+    done, wanted = 0, max(audit_rows, size // _AUDIT_EVERY - by_id, 1)
+    while done < size and sparse.probes < _MIN_SPARSE_PROBES:
+        probes = points.where(turn.between(done, wanted - 1)).join(counts, "node", "left")
+        for found, links, degrees in _brute_force(points, probes, min_cosine):
+            overall.add(found, links)
+            sparse.add(found[degrees <= _SPARSE_DEGREE], links[degrees <= _SPARSE_DEGREE])
+        done, wanted = wanted, 4 * (wanted + by_id)
+    # Without any link, every vector has been a probe, so there was nothing to find.
+    return min((tally.recall() for tally in (overall, sparse) if tally.probes), default=1.0)
+
+
+@dataclass
+class _Tally:
+    """Sums over probes that have links."""
+
+    probes: int = 0
+    found: int = 0
+    links: int = 0
+    shares: float = 0.0
+
+    def add(self, found: np.ndarray, links: np.ndarray) -> None:
+        self.probes += len(links)
+        self.found += int(found.sum())
+        self.links += int(links.sum())
+        self.shares += float((found / links).sum())
+
+    def recall(self) -> float:
+        return min(self.found / self.links, self.shares / self.probes)
+
+
+def _brute_force(points: DataFrame, probes: DataFrame, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Block by block, the found links, the true links and the distinct neighbours of the probes that have any."""
+    probes = materialize(probes.select("node", "shard", "vector", F.coalesce("found", F.lit(0)).alias("found")))
+    rows, steps = points.select("node", "shard", "vector", "copies"), math.ceil(probes.count() / _PROBES_IN_STEP)
+    for step in range(steps):
+        block = probes.where(F.pmod(F.xxhash64("node"), F.lit(steps)) == step).toArrow()
+        shared = points.sparkSession.sparkContext.broadcast(block)
+        exact = map_batches(rows, partial(_count_links, shared, min_cosine), "probe long, links long, degree long")
+        exact = exact.groupBy("probe").sum("links", "degree").toArrow()
+        shared.destroy()
+        linked, links, degrees = (column.to_numpy() for column in exact.columns)
+        yield block["found"].to_numpy()[linked], links, degrees
 
 
 def _count_links(probes: Broadcast[pa.Table], min_cosine: float, batch: pa.RecordBatch) -> Iterator[Columns]:
     probe_shards, shards = probes.value["shard"].to_numpy(), batch["shard"].to_numpy()
-    links = np.zeros(len(probe_shards), np.int64)
+    links, degrees = np.zeros((2, len(probe_shards)), np.int64)
     for shard in np.intersect1d(probe_shards, shards):
         chosen, rows = np.flatnonzero(probe_shards == shard), batch.filter(shards == shard)
         nodes = probes.value["node"].to_numpy()[chosen, None]
@@ -117,5 +161,8 @@ def _count_links(probes: Broadcast[pa.Table], min_cosine: float, batch: pa.Recor
         for first in range(0, len(rows), _AUDIT_BLOCK_ROWS):
             block = rows[first : first + _AUDIT_BLOCK_ROWS]
             is_close = vectors @ unit_rows(as_matrix(block["vector"])).T >= min_cosine
-            links[chosen] += (is_close & (nodes != block["node"].to_numpy())) @ block["copies"].to_numpy()
-    yield {"probe": np.flatnonzero(links), "links": links[links > 0]}
+            is_close &= nodes != block["node"].to_numpy()
+            linked = np.flatnonzero(is_close.any(axis=1))
+            links[chosen[linked]] += is_close[linked] @ block["copies"].to_numpy()
+            degrees[chosen[linked]] += is_close[linked].sum(axis=1)
+    yield {"probe": np.flatnonzero(links), "links": links[links > 0], "degree": degrees[links > 0]}

@@ -35,7 +35,10 @@ _RANGE_MARGIN = 0.03
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """The most vectors in a shard, the shards a vector joins at each split, its edges in each, and the search width."""
+    """The most vectors in a shard, the shards a vector joins at each split, its edges in each, and the search width.
+
+    A split adds to ``overlap`` according to its number of centres.
+    """
 
     shard_rows: int = 2_048
     overlap: int = 2

@@ -1,5 +1,6 @@
 """Cuts any number of vectors into overlapping clusters of bounded size."""
 
+from bisect import bisect_left
 from functools import partial
 
 import numpy as np
@@ -14,11 +15,14 @@ from tollmark.llm.support.tasks import Columns, map_groups
 from tollmark.operators.joins import stack
 from tollmark.workspace import materialize
 
+_CENTRE = "shard long, count long, overlap long, lot long, vector array<double>"
 _MOST_CENTRES = 512
 _SAMPLE_ROWS = 16_384
 _BLOCK_ROWS = 4_096
 _ITERATIONS = 6
 _LARGEST_SHARE = 0.8
+# More centres put more borders between two near vectors. Above each of these counts, a vector joins one more centre.
+_OVERLAP_STEPS = (4, 16, 128)
 
 
 def assign_shards(points: DataFrame, shard_rows: int, overlap: int) -> DataFrame:
@@ -26,7 +30,8 @@ def assign_shards(points: DataFrame, shard_rows: int, overlap: int) -> DataFrame
 
     ``points`` has the first three, with a hash of the vector as ``lot``, and as ``shard`` the set within which
     vectors are compared. A shard above ``shard_rows`` is split around k-means centres, fitted on about
-    ``_SAMPLE_ROWS`` of its vectors, and each of its vectors goes to the ``overlap`` nearest. This repeats as needed.
+    ``_SAMPLE_ROWS`` of its vectors, and each of its vectors goes to the nearest: ``overlap`` of them, and more the
+    more centres there are. This repeats as needed.
     """
     members = points.select("node", "lot", "vector", "shard", F.lit(True).alias("is_home"))
     fields = "node long, lot long, vector array<double>, shard long, is_home boolean"
@@ -36,9 +41,9 @@ def assign_shards(points: DataFrame, shard_rows: int, overlap: int) -> DataFrame
         members = lookup_join(members, large, ["shard"])
         sample = members.where(F.pmod(F.xxhash64("lot", "shard"), F.col("count")) < _SAMPLE_ROWS)
         fit = partial(_fit_centres, shard_rows, overlap)
-        centres = map_groups(sample, ["shard"], fit, "shard long, count long, lot long, vector array<double>")
+        centres = map_groups(sample, ["shard"], fit, _CENTRE)
         blocks = stack(*in_blocks(members, centres, F.ceil(F.col("count") / _BLOCK_ROWS)))
-        members = materialize(map_groups(blocks, ["shard", "block"], partial(_assign, overlap), fields))
+        members = materialize(map_groups(blocks, ["shard", "block"], _assign, fields))
     return stack(members, *finished)
 
 
@@ -56,23 +61,28 @@ def split_block(block: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     return block[: block["is_shared"].false_count], block[block["is_shared"].false_count :]
 
 
+def _centre_count(rows: int, shard_rows: int, overlap: int) -> int:
+    """Aim at half-full shards, so that few have to be split again."""
+    return min(-(-2 * overlap * rows // shard_rows), _MOST_CENTRES)
+
+
 def _fit_centres(shard_rows: int, overlap: int, sample: pa.RecordBatch) -> Columns:
     sample = sample.sort_by("lot")
     shard, count = sample["shard"][0].as_py(), sample["count"][0].as_py()
     vectors = unit_rows(as_matrix(sample["vector"]))
-    # Aim at half-full shards, so that few have to be split again.
-    centres = vectors[: min(-(-2 * overlap * count // shard_rows), _MOST_CENTRES)].copy()
+    overlap += bisect_left(_OVERLAP_STEPS, _centre_count(count, shard_rows, overlap))
+    centres = vectors[: _centre_count(count, shard_rows, overlap)].copy()
     for _ in range(_ITERATIONS):
         nearest = np.concatenate([(part @ centres.T).argmax(axis=1) for part in np.array_split(vectors, 8)])
         # Keeping a trace of the old centre leaves one without members where it is.
         centres *= 1e-6
         np.add.at(centres, nearest, vectors)
         centres = unit_rows(centres)
-    lots = np.arange(len(centres))
-    return {"shard": [shard] * len(lots), "count": [count] * len(lots), "lot": lots, "vector": matrix_column(centres)}
+    split = {name: [value] * len(centres) for name, value in (("shard", shard), ("count", count), ("overlap", overlap))}
+    return split | {"lot": np.arange(len(centres)), "vector": matrix_column(centres)}
 
 
-def _assign(overlap: int, block: pa.RecordBatch) -> Columns:
+def _assign(block: pa.RecordBatch) -> Columns:
     members, centres = split_block(block)
     if not len(members):
         return {name: [] for name in ("node", "lot", "vector", "shard", "is_home")}
@@ -81,7 +91,7 @@ def _assign(overlap: int, block: pa.RecordBatch) -> Columns:
     chance = scramble(members["lot"].to_numpy().view(np.uint64)[:, None] ^ children) / 2.0**64
     # A trace of chance spreads vectors of one direction over the centres that they tie for.
     closeness = unit_rows(as_matrix(members["vector"])) @ as_matrix(centres["vector"]).T + 1e-9 * chance
-    nearest = np.argsort(-closeness, axis=1)[:, :overlap]
+    nearest = np.argsort(-closeness, axis=1)[:, : centres["overlap"][0].as_py()]
     rows, choice = np.indices(nearest.shape).reshape(2, -1)
     nearest = nearest.ravel()
     # A centre that draws nearly everything is halved at random, so that splitting always ends.
