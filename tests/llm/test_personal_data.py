@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm import plain
 from tests.llm.corpus import CLASHING, ODD_TEXTS, numbered, prose, table, with_clashes
+from tollmark.llm.personal_data import screening
 from tollmark.llm.personal_data.examples import invent_examples
 from tollmark.llm.personal_data.formats import Span, find_fixed_formats
 from tollmark.llm.personal_data.model import SegmentModel, _describe
@@ -70,6 +71,44 @@ def test_held_out_sentences():
     assert len(found & truth) >= 0.93 * max(len(found), len(truth))
 
 
+@pytest.mark.parametrize(
+    ("before", "value", "after", "kind"),
+    [
+        ("", "John Smith", " wrote the letter.", "person"),
+        ("Gestern kam Herr ", "Meier", " zu uns.", "person"),
+        ("Log in with password: ", "correcthorse", "", "secret"),
+        ('token = "', "0a1b2c3d" * 16, '"', "secret"),
+        ("token = ", "9f86d081884c7d65" * 8, "", "secret"),
+    ],
+    ids=["no title", "German title", "letters only", "long key", "long key without quotes"],
+)
+def test_entities_need_no_digit_and_may_be_long(before, value, after, kind):
+    assert default_model().find(before + value + after) == [(len(before), len(before + value), kind)]
+
+
+def test_a_fitted_model_learns_plain_words_in_long_lines():
+    random = Random(6)
+    texts = [f"{' '.join(random.choices(['a', 'be', 'sea'], k=size))} alias zorro" for size in [1_000, *[3] * 200]]
+    model = SegmentModel.fit((text, [Span(len(text) - 5, len(text), "alias")]) for text in texts)
+    assert model.find("be a alias zorro") == [(11, 16, "alias")]
+    with pytest.raises(ValueError, match="tokens of a line"):
+        SegmentModel.fit([("alias zorro", [Span(7, 11, "alias")])])
+
+
+@pytest.mark.parametrize("noise", [0, 0.3, 1])
+def test_screening_changes_no_division(monkeypatch, noise):
+    monkeypatch.setattr(screening, "_BLOCK_TOKENS", 50)
+    learned, random = default_model(), np.random.default_rng(7)
+    weights, transitions = (old + random.normal(0, noise, old.shape) for old in (learned.weights, learned.transitions))
+    weights[0] = 0
+    model = SegmentModel(learned.kinds, learned.rows, weights, transitions)
+    pieces = [*"  \n.,:@_+(-½Ⓐ²é😀7", "Dr. ", "Ann", " wrote", "dead:beef::cafe", "(555)", "password: "]
+    texts = [text for text, _ in invent_examples(200, seed=8)] + ["", "\n", "..."]
+    texts += ["".join(random.choice(pieces, 25)) for _ in range(150)]
+    expected = [sorted(span for region in find_regions(text) for span in model.decode(region)) for text in texts]
+    assert model.find_all(texts) == [model.find(text) for text in texts] == expected
+
+
 def test_masking_covers_personal_data_and_nothing_else(spark):
     harmless = "Version 2.0 came out in 1998, has 350 pages and costs 12.50. Licensed under CC BY-NC 4.0."
     cases = {

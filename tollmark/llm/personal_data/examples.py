@@ -8,7 +8,8 @@ from random import Random
 from tollmark.llm.personal_data.formats import Span, iban_remainder, luhn_sum
 
 # Each row has a kind, or None for a harmless look-alike; the words that may lead up to it; and its layouts. In a
-# layout, # is a digit, % a digit from 1, and a name in braces one of the parts in ``_part``.
+# layout, # is a digit, % a digit from 1, and a name in braces one of the parts in ``_part``. What follows
+# a > is ordinary text behind the value.
 _FORMS = (
     ("email", "|mail|write to|contact:", "{mailbox}@{word}.{ending}|{mailbox}@{word}#.{word}.{ending}"),
     ("ip", "|from|host|address", "{octet}.{octet}.{octet}.{octet}|{ipv6}"),
@@ -17,9 +18,12 @@ _FORMS = (
     ("phone", "call|tel.|phone:|mobile|fax", "0%## ######|0% ## ## ## ##|%##.###.####|%## ### ####"),
     ("national_id", "|SSN|CPF|tax id", "###-##-####|###.###.###-##"),
     ("bank_account", "|IBAN|account", "{iban}"),
-    ("secret", 'token = "|api_key=|secret: |password |Bearer |access key \'', "{hex}|{key}"),
+    ("secret", 'token = "|token = |api_key=|secret: |password |Bearer |access key \'', "{hex}|{key}"),
     ("birth_date", "born on|born|DOB:|date of birth", "19##-0%-1#|1#/0%/19##|2#.0%.200#|% {month} 19##"),
     ("person", "Mr.|Mrs.|Ms|Dr.|Prof.|Dear|my name is|Name:", "{Word}|{Word} {Word}|{Word} {Word}"),
+    ("person", "Herr|Frau|Monsieur|Madame|Señor|Señora", "{Word}|{Word}|{Word} {Word}"),
+    ("person", "", "{Word} {Word}> {speech}"),
+    ("secret", 'password: |password=|password = "|passphrase: ', "{word}|{word}{word}|{Word}{Word}|{letters}"),
     ("address", "|lives at|ship to", "%# {Word} {street}|%## {Word} {street}|% {Word} {Word} {street}"),
     (None, "|version|v|section|under CC BY|License, Version", "%|%.#|%.#.#|%.##.#"),
     (None, "|in|since|page|about|costs|room", "%#|%##|19##|20##|%,###|%#.##|%##,###,###|19##-20##|%# {Word}"),
@@ -29,8 +33,14 @@ _FORMS = (
     (None, "|commit|checksum|sha256:", "{hex}"),
     (None, "|model|follow", "{word}#|{word}##|{Word}-%#|@{word}|%th"),
     (None, "Dear|the name is|Dr", "{word}"),
+    (None, "||in|the", "{Word}|{Word} {Word}|{Word} {Word}|{Word} {Word} {Word}|{Word} {Word} {Word} {Word}"),
+    (None, "", "{word}{word}|{Word}{word}|{word}{word}{word}|{WORD}|{WORD}{WORD} {WORD}|{word}: {word}|{word}. {Word}"),
+    (None, "", "{Word} {Word} {word}|{Word} {Word} {word} {word}|{Word} {Word} {Word} {word}"),
+    (None, "", "{Word}{word} {Word}{word} {word}|{Word} {Word}{word} {word}|{Word}{word} {Word} {word}"),
+    (None, "", "He {speech}|She {speech}|The {word} {speech}|{word} {speech}|password {word}|a password"),
 )
 _COMMON_WORDS = "the of and to a in is it for on with was at by from or an as this that please our".split()
+_SPEECH = "wrote said asked replied".split()
 _STREETS = "Street St Avenue Ave Road Lane Drive Boulevard".split()
 _MONTHS = "January February March April May June July August September October November December".split()
 _FIELD = re.compile(r"[#%]|\{\w+\}")
@@ -45,8 +55,9 @@ def invent_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]
         opening = f"{_filler(random)}{random.choice(['', '', '.', ','])} {lead}".lstrip("., ")
         opening += "" if not opening or opening[-1] in " \"'=" else " "
         value = _FIELD.sub(lambda field: _part(random, field[0].strip("{}")), random.choice(layouts.split("|")))
+        value, _, tail = value.partition(">")
         closing = lead[-1] if lead.endswith(("'", '"')) else random.choice(["", "", "", ".", ",", "!!", ";"])
-        text = f"{opening}{value}{closing} {_filler(random, capitalize=closing == '.')}".rstrip()
+        text = f"{opening}{value}{tail}{closing} {_filler(random, capitalize=closing == '.')}".rstrip()
         yield text, [Span(len(opening), len(opening) + len(value), kind)] if kind else []
 
 
@@ -73,6 +84,12 @@ def _part(random: Random, name: str) -> str:
             return random.choice(string.digits[name == "%" :])
         case "word" | "Word":
             return _word(random) if name.islower() else _word(random).capitalize()
+        case "WORD":
+            return _word(random).upper()
+        case "letters":
+            return _draw(random, string.ascii_letters, random.randint(8, 24))
+        case "speech":
+            return random.choice(_SPEECH)
         case "mailbox":
             return _word(random) + random.choice(["", f".{_word(random)}", f".{random.randrange(99)}", "7"])
         case "octet":

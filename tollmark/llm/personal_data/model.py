@@ -4,14 +4,18 @@ A region is divided into segments: single ordinary tokens, and entities of up to
 scores the weights of each entity's features for its kind, plus a weight for each pair of neighbouring labels.
 """
 
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple, Self
 
 import numpy as np
 
 from tollmark.llm.personal_data.formats import Span
+from tollmark.llm.personal_data.screening import Screen
 from tollmark.llm.personal_data.segments import MAX_TOKENS, Region, find_regions
 
 _ORDINARY = 0
@@ -40,11 +44,13 @@ class SegmentModel:
 
     @classmethod
     def fit(cls, annotated: Iterable[tuple[str, list[Span]]], epochs: int = 6, seed: int = 0) -> Self:
-        """Maximise the likelihood of texts' true spans by AdaGrad. A span that is no candidate counts as ordinary."""
+        """Maximise the likelihood of texts' true spans by AdaGrad.
+
+        A span must be up to ``MAX_TOKENS`` whole tokens of one line and overlap no other, or it is refused.
+        """
         annotated = list(annotated)
         kinds = sorted({span.kind for _, spans in annotated for span in spans})
-        examples = [_describe(region, spans, kinds) for text, spans in annotated for region in find_regions(text)]
-        examples = [example for example in examples if example.features]
+        examples = list(_examples(annotated, kinds))
         sightings = Counter(feature for example in examples for features in example.features for feature in features)
         known = [feature for feature, count in sightings.items() if count >= _MIN_SIGHTINGS]
         rows = {feature: row for row, feature in enumerate(known, 1)}
@@ -63,15 +69,26 @@ class SegmentModel:
         return model
 
     def find(self, text: str) -> list[Span]:
-        """The entities of the best division of each region, in order."""
-        return sorted(span for region in find_regions(text) for span in self.decode(region))
+        """The entities of the best division of each line, in order."""
+        return sorted(span for region, firsts in self._screen.regions(text) for span in self.decode(region, firsts))
+
+    def find_all(self, texts: Sequence[str]) -> list[list[Span]]:
+        """What ``find`` gives for each text, in one pass over them all."""
+        offsets, found = [0, *accumulate(len(text) + 1 for text in texts)], [[] for _ in texts]
+        for start, end, kind in self.find("\n".join(texts)):
+            owner = bisect_right(offsets, start) - 1
+            found[owner].append(Span(start - offsets[owner], end - offsets[owner], kind))
+        return found
 
     def scores(self, region: Region, firsts: list[int], stop: int) -> np.ndarray:
         """For each of these candidates, its score as an entity of each kind."""
         return self.weights[self._rows_of([region.features(first, stop) for first in firsts])].sum(axis=1)
 
-    def decode(self, region: Region) -> Iterator[Span]:
-        """Choose boundaries and kinds together, by dynamic programming over where each segment starts."""
+    def decode(self, region: Region, remaining: Mapping[int, list[int]] | None = None) -> Iterator[Span]:
+        """Choose boundaries and kinds together, by dynamic programming over where each segment starts.
+
+        ``remaining`` has the first tokens of the candidates to try, by where they stop. The default is all of them.
+        """
         size = len(region.tokens) + 1, len(self.transitions)
         # The best score up to each token if a segment with each label starts there, and the choices behind it.
         entering, label_before, first_token = np.zeros(size), np.zeros(size, int), np.zeros(size, int)
@@ -79,7 +96,7 @@ class SegmentModel:
         for stop in range(1, size[0]):
             ending = np.full(size[1], -np.inf)
             ending[_ORDINARY], first_token[stop, _ORDINARY] = entering[stop - 1, _ORDINARY], stop - 1
-            if firsts := list(region.candidates(stop)):
+            if firsts := list(region.candidates(stop)) if remaining is None else remaining.get(stop):
                 totals = entering[firsts, 1:] + self.scores(region, firsts, stop)
                 ending[1:], first_token[stop, 1:] = totals.max(axis=0), np.take(firsts, totals.argmax(axis=0))
             onward = ending[:, None] + self.transitions
@@ -93,6 +110,10 @@ class SegmentModel:
                 yield Span(region.tokens[first][0], region.tokens[stop - 1][1], self.kinds[label - 1])
             stop = first
 
+    @cached_property
+    def _screen(self) -> Screen:
+        return Screen(self.rows, self.weights, self.transitions)
+
     def _rows_of(self, features: list[list[tuple]]) -> np.ndarray:
         return np.array([[self.rows.get(feature, 0) for feature in segment] for segment in features])
 
@@ -108,9 +129,15 @@ class SegmentModel:
         ending, entering, ahead = np.zeros((3, tokens + 1, len(batch), labels))
         ending[0, :, _ORDINARY] = ahead[tokens, :, _ORDINARY] = 1
         firsts = np.maximum(np.arange(tokens)[:, None] - np.arange(MAX_TOKENS), 0)
+        # Each token divides the segments that cover it by one scale, so that long lines do not overflow.
+        shrink = np.ones((MAX_TOKENS, len(batch), 1))
         for last in range(tokens):
             entering[last] = ending[last] @ moves
-            ending[last + 1] = (entering[firsts[last]] * potentials[last]).sum(axis=0)
+            reached = (entering[firsts[last]] * potentials[last] * shrink).sum(axis=0)
+            scale = reached.sum(axis=1, keepdims=True)
+            ending[last + 1] = reached / scale
+            potentials[last] *= shrink / scale
+            shrink[1:] = shrink[:-1] / scale
         ahead[tokens] /= ending[tokens] @ moves[:, [_ORDINARY]]
         for last in reversed(range(tokens)):
             potentials[last] *= ahead[last + 1] @ moves.T
@@ -129,6 +156,22 @@ class SegmentModel:
         return weights, transitions
 
 
+def _examples(annotated: list[tuple[str, list[Span]]], kinds: list[str]) -> Iterator[_Example]:
+    """An example for each line. Equal features share one object, since most occur very often."""
+    shared: dict[tuple, tuple] = {}
+    for number, (text, spans) in enumerate(annotated):
+        missed = set(spans)
+        for region in find_regions(text):
+            example = _describe(region, spans, kinds)
+            for last, extent, label in example.division[example.division[:, 2] != _ORDINARY]:
+                missed.remove(Span(region.tokens[last - extent][0], region.tokens[last][1], kinds[label - 1]))
+            yield example._replace(features=[list(map(shared.setdefault, own, own)) for own in example.features])
+        if missed:
+            raise ValueError(
+                f"In text {number}, {min(missed)} overlaps another span or is not up to {MAX_TOKENS} tokens of a line."
+            )
+
+
 def _describe(region: Region, spans: list[Span], kinds: list[str]) -> _Example:
     labels = {(span.start, span.end): kinds.index(span.kind) + 1 for span in spans}
     candidates, features, division = [], [], []

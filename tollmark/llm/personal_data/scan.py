@@ -1,6 +1,7 @@
 """Applies the personal data model to a corpus in one pass, without a shuffle."""
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import cache, partial
 from itertools import accumulate
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollmark.llm.personal_data.examples import invent_examples
-from tollmark.llm.personal_data.formats import find_fixed_formats
+from tollmark.llm.personal_data.formats import Span, find_fixed_formats
 from tollmark.llm.personal_data.model import SegmentModel
 from tollmark.llm.support.tasks import Columns, text_bytes, text_fields
 
@@ -43,22 +44,27 @@ def mask_personal_data(documents: DataFrame, model: SegmentModel | None = None)
     return documents.withColumn("text", F.when(F.col("text").isNotNull(), masked))
 
 
-def _spans(model: SegmentModel, text: str) -> list[tuple[int, int, str, bool]]:
+def _scan(model: SegmentModel, texts: list[bytes]) -> Iterator[tuple[str, list[tuple[int, int, str, bool]]]]:
+    decoded = [text.decode(errors="replace") for text in texts]
+    return ((text, _spans(text, entities)) for text, entities in zip(decoded, model.find_all(decoded), strict=True))
+
+
+def _spans(text: str, entities: list[Span]) -> list[tuple[int, int, str, bool]]:
     fixed = find_fixed_formats(text)
     starts, reach = [span.start for span in fixed], [0, *accumulate((span.end for span in fixed), max)]
-    further = [span for span in model.find(text) if reach[bisect_left(starts, span.end)] <= span.start]
+    further = [span for span in entities if reach[bisect_left(starts, span.end)] <= span.start]
     return sorted([(*span, True) for span in fixed] + [(*span, False) for span in further], key=lambda span: span[0])
 
 
 def _list_spans(model: Broadcast[SegmentModel], texts: list[bytes]) -> Columns:
-    return {"personal_data": [_spans(model.value, text.decode(errors="replace")) for text in texts]}
+    return {"personal_data": [spans for _, spans in _scan(model.value, texts)]}
 
 
 def _mask_spans(model: Broadcast[SegmentModel], texts: list[bytes]) -> Columns:
     masked = []
-    for text in (text.decode(errors="replace") for text in texts):
+    for text, spans in _scan(model.value, texts):
         pieces, done = [], 0
-        for start, end, kind, _ in _spans(model.value, text):
+        for start, end, kind, _ in spans:
             if start >= done:
                 pieces += [text[done:start], f"<{kind.upper()}>"]
             done = max(done, end)

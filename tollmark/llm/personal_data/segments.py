@@ -1,7 +1,7 @@
-"""Proposes the segments of a text that could be personal data, and describes each as a whole.
+"""Lists the segments of a text that could be personal data, and describes each as a whole.
 
-A token is a run of letters and digits. A candidate is a short run of tokens around a cue: a token with a digit, one
-beside an at sign, or one after a word that introduces a name. All other text is certain to be ordinary.
+A token is a run of letters and digits, of any length. Every run of up to ``MAX_TOKENS`` tokens in a line is a
+candidate. ``screening`` bounds the score of these features from above, so it has to know each of them.
 """
 
 import ipaddress
@@ -9,17 +9,12 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
-from tollmark.llm.personal_data.formats import digits_of, has_octets, iban_remainder, is_card
+from tollmark.llm.personal_data.formats import has_octets, iban_remainder, is_card
 
 MAX_TOKENS = 9
+WORDS_BEFORE = 3
+TOKEN = re.compile(r"((?:(?<!\w)(?:\+(?=[0-9])|\((?=[0-9]+\))))?[^\W_]+)")
 
-_MAX_CHARACTERS = 80
-_REACH_TOKENS = 2
-_CONTEXT_CHARACTERS = _MAX_CHARACTERS + 40
-_NAME_OPENERS = r"(?:Mr|Mrs|Ms|Dr|Prof|Dear|[Nn]ame is|[Nn]ame:)"
-_CUE = re.compile(rf"[0-9]+|@|{_NAME_OPENERS}\W")
-_AFTER_OPENER = re.compile(rf"\b{_NAME_OPENERS}\W+")
-_TOKEN = re.compile(r"(?:(?<!\w)(?:\+(?=[0-9])|\((?=[0-9]+\))))?[^\W_]+")
 _LINE = re.compile(r"[^\n]+")
 _RUNS = re.compile(r"(.)\1+")
 _LETTER_RUNS = re.compile(r"([aA])\1+")
@@ -28,82 +23,97 @@ _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
 
 class Region:
-    """The tokens of one stretch of a line that has cues in it."""
+    """Consecutive tokens of one line."""
 
-    def __init__(self, text: str, start: int, end: int):
+    def __init__(self, text: str, tokens: list[tuple[int, int]]):
         self._text = text
-        self.tokens = [token.span() for token in _TOKEN.finditer(text, start, end)]
-        self._words = [text[start:end] for start, end in self.tokens]
-        introduced = {opener.end() for opener in _AFTER_OPENER.finditer(text, start, end)}
-        self._is_cue = [
-            bool(digits_of(word)) or start in introduced or "@" in text[max(start - 1, 0) : end + 1]
-            for word, (start, end) in zip(self._words, self.tokens, strict=True)
-        ]
+        self.tokens = tokens
+        self._words = [word_key(text[start:end]) for start, end in tokens]
 
-    def candidates(self, stop: int) -> Iterator[int]:
+    def candidates(self, stop: int) -> range:
         """The first token of each candidate that ends before the token ``stop``."""
-        for first in range(max(stop - MAX_TOKENS, 0), stop):
-            cues = self._is_cue[first:stop]
-            is_near_cues = any(cues[: _REACH_TOKENS + 1]) and any(cues[-_REACH_TOKENS - 1 :])
-            if is_near_cues and self.tokens[stop - 1][1] - self.tokens[first][0] <= _MAX_CHARACTERS:
-                yield first
+        return range(max(stop - MAX_TOKENS, 0), stop)
 
     def features(self, first: int, stop: int) -> list[tuple]:
-        """A segment's shape, checks and surroundings. Every segment has the same number of features."""
+        """A segment's shape, checks and surroundings in its line. Every segment has the same number of features."""
         start, end = self.tokens[first][0], self.tokens[stop - 1][1]
         span = self._text[start:end]
-        shape = _shape(span)
-        outline, frame = _RUNS.sub(r"\1", shape), _ALPHANUMERIC_RUNS.sub("x", shape)
-        alphabet, digits = "".join(sorted(set(shape))), shape.count("0")
-        before, after = _shape(self._text[max(start - 2, 0) : start]), _shape(self._text[end : end + 2])
-        family = (digits > 0, "a" in shape.lower(), " " in shape)
+        family = family_of(shape := shape_of(span))
         return [
-            ("any",),
-            ("shape", _LETTER_RUNS.sub(r"\1", shape)),
-            ("outline", outline),
-            ("frame", frame),
-            ("alphabet", alphabet),
-            ("digits", digits, family),
-            ("length", min(len(span) // 6, 4), frame == "x", family),
+            *shape_features(shape),
             ("check", _passed_check(span), family),
-            ("before", before),
-            ("after", after),
+            before_feature(self._text[max(start - 2, 0) : start]),
+            after_feature(self._text[end : end + 2]),
             ("first", self._word(first), stop - first == 1),
             ("last", self._word(stop - 1), stop - first == 1),
             ("previous", self._word(first - 1), family),
             ("next", self._word(stop)),
-            *[("earlier", self._word(first - back)) for back in (1, 2, 3)],
+            *[("earlier", self._word(token)) for token in range(first - WORDS_BEFORE, first)],
         ]
 
     def _word(self, token: int) -> str:
-        if not 0 <= token < len(self._words):
-            return ""
-        word = self._words[token]
-        return word.lower() if word.isalpha() else _shape(word[:5])
+        return self._words[token] if 0 <= token < len(self._words) else ""
 
 
 def find_regions(text: str) -> Iterator[Region]:
-    """The stretches around all cues, wide enough that no candidate touches a token that was cut."""
-    stretches: list[list[int]] = []
-    for cue in _CUE.finditer(text):
-        start, end = max(cue.start() - _CONTEXT_CHARACTERS, 0), cue.end() + _CONTEXT_CHARACTERS
-        if stretches and start <= stretches[-1][1]:
-            stretches[-1][1] = end
-        else:
-            stretches.append([start, end])
-    for start, end in stretches:
-        yield from (Region(text, *line.span()) for line in _LINE.finditer(text, start, end) if _CUE.search(line[0]))
+    """Every line that has a token."""
+    for line in _LINE.finditer(text):
+        if tokens := [token.span() for token in TOKEN.finditer(text, *line.span())]:
+            yield Region(text, tokens)
 
 
-@lru_cache(maxsize=1 << 12)
-def _shape_of_character(character: str) -> str:
-    return "0" if character.isdigit() else "A" if character.isupper() else "a" if character.isalpha() else character
+def shape_features(shape: str) -> list[tuple]:
+    """The features that follow from a segment's shape alone."""
+    frame, family = _ALPHANUMERIC_RUNS.sub("x", shape), family_of(shape)
+    return [
+        ("any",),
+        ("shape", _LETTER_RUNS.sub(r"\1", shape)),
+        ("outline", _RUNS.sub(r"\1", shape)),
+        ("frame", frame),
+        ("alphabet", "".join(sorted(set(shape)))),
+        ("digits", shape.count("0"), family),
+        ("length", min(len(shape) // 6, 4), frame == "x", family),
+    ]
+
+
+def before_feature(characters: str) -> tuple:
+    """The feature of the two characters before a segment."""
+    return "before", shape_of(characters.rpartition("\n")[2])
+
+
+def after_feature(characters: str) -> tuple:
+    """The feature of the two characters after a segment."""
+    return "after", shape_of(characters.partition("\n")[0])
+
+
+def word_key(word: str) -> str:
+    """What features know a token by."""
+    return word.lower() if word.isalpha() else shape_of(word[:5])
 
 
-def _shape(text: str) -> str:
+def shape_of(text: str) -> str:
+    """The text with 0 for each digit, A for each capital and a for each other letter."""
     return "".join(map(_shape_of_character, text))
 
 
+def family_of(shape: str) -> tuple[bool, bool, bool]:
+    """Whether a shape has digits, letters and spaces."""
+    return "0" in shape, "a" in shape or "A" in shape, " " in shape
+
+
+def possible_checks(alphabet: str) -> list[str]:
+    """The outcomes that the checks can have for a segment whose shape is made of these characters."""
+    passed = ["iban", "address", "luhn"] if "0" in alphabet else ["address"] if ":" in alphabet else []
+    return [*passed, "at sign" if "@" in alphabet else ""]
+
+
+@lru_cache(maxsize=1 << 12)
+def _shape_of_character(character: str) -> str:
+    if not character.isalpha():
+        return "0" if character.isdigit() else character
+    return "A" if character.isupper() else "a"
+
+
 def _passed_check(span: str) -> str:
     if _IBAN.fullmatch(account := span.replace(" ", "")) and iban_remainder(account) == 1:
         return "iban"
