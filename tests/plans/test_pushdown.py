@@ -6,6 +6,8 @@ import pytest
 
 from tests.support.compare import assert_matches_definition, physical_plan
 from tollmark.catalog import REPORTS
+from tollmark.operators import partitions
+from tollmark.plans.ledger.charges import read_charges
 from tollmark.sources import SCHEMAS, read_table
 
 
@@ -63,3 +65,8 @@ def test_tables_bucketed_by_transaction_meet_without_a_shuffle(spark, sample, bu
     assert "SortMergeJoin [transaction_id" in plan
     assert "Exchange hashpartitioning(transaction_id" not in plan
     assert_matches_definition(result, report, sample)
+
+
+def test_a_bucketed_ledger_is_not_shuffled_however_long_it_is(spark, bucketed, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+    assert "Exchange" not in physical_plan(read_charges(spark, bucketed))

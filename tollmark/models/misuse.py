@@ -69,14 +69,19 @@ def _habits(charges: DataFrame, recent_from: date) -> DataFrame:
         F.floor(F.hour(used_at) / 3) + F.when(F.weekday(used_at) >= 5, 8).otherwise(0),
         (F.signum("amount") * F.ceil(F.log2(F.abs("amount") + 1))).cast("long"),
     )
-    is_recent = F.col("posted_at") >= recent_from
+    is_recent = F.col("day") >= recent_from
     return (
-        charges.select("subscription_id", "posted_at", F.posexplode(values).alias("facet", "value"))
+        charges.select("subscription_id", day_of("posted_at").alias("day"), values.alias("values"))
+        # A subscription's charges combine into few counts only where they meet. They are routed by a column that
+        # is no grouping key, because Spark could otherwise not split a large fleet.
+        .withColumn("_route", F.hash("subscription_id"))
+        .hint("rebalance", "_route")
+        .select("subscription_id", "day", F.posexplode("values").alias("facet", "value"))
         .groupBy("subscription_id", "facet", "value")
         .agg(
             F.count_if(~is_recent).alias("earlier"),
             F.count_if(is_recent).alias("recent"),
-            day_of(F.max("posted_at")).alias("last_charged"),
+            F.max("day").alias("last_charged"),
         )
         # In a struct, a null value joins like any other.
         .withColumn("value", F.struct("value"))

@@ -5,19 +5,24 @@ from pyspark.sql import functions as F
 
 from tollmark.functions.dates import day_of
 from tollmark.functions.money import TOTAL, total_or_zero
+from tollmark.operators.partitions import spread
 from tollmark.operators.ranking import ascending
 from tollmark.operators.running import Running, with_running
-from tollmark.sources import Source, read_table
+from tollmark.sources import Source, bucket_columns, read_table
 
 
 def read_charges(spark: SparkSession, source: Source, *conditions: Column) -> DataFrame:
     """One row per transaction that meets the conditions; the ledger delivers some more than once.
 
-    The result is partitioned by ``transaction_id``, so a join on it needs no further shuffle of this side.
+    The result is partitioned by ``transaction_id``, so a join on it needs no further shuffle of this side. A task
+    holds an entry for each of its transactions, so their number decides the number of tasks, unless the table's own
+    buckets do.
     """
     transactions = read_table(spark, source, "tag_transactions")
     for condition in conditions:
         transactions = transactions.where(condition)
+    if bucket_columns(spark, source, "tag_transactions") != ["transaction_id"]:
+        transactions = spread(transactions, ["transaction_id"])
     return transactions.dropDuplicates(["transaction_id"])
 
 

@@ -1,6 +1,23 @@
 """Readers for the source tables and for delimited files, always against a declared schema."""
 
 from tollmark.sources.schemas import SCHEMAS
-from tollmark.sources.tables import SchemaMismatch, Source, check_tables, read_checked_table, read_stream, read_table
+from tollmark.sources.tables import (
+    SchemaMismatch,
+    Source,
+    bucket_columns,
+    check_tables,
+    read_checked_table,
+    read_stream,
+    read_table,
+)
 
-__all__ = ["SCHEMAS", "SchemaMismatch", "Source", "check_tables", "read_checked_table", "read_stream", "read_table"]
+__all__ = [
+    "SCHEMAS",
+    "SchemaMismatch",
+    "Source",
+    "bucket_columns",
+    "check_tables",
+    "read_checked_table",
+    "read_stream",
+    "read_table",
+]
