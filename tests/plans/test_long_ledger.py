@@ -1,12 +1,14 @@
 """A longer ledger takes more tasks rather than larger ones, and gives the same results."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, physical_plan
 from tollmark.models import misuse
 from tollmark.operators import partitions
-from tollmark.plans.ledger.charges import read_charges
+from tollmark.plans.ledger.charges import read_charges, subscription_rolling_spend
 from tollmark.settings import RUN_DATE
 
 CHARGES = 900_000
@@ -50,3 +52,13 @@ def test_misuse_scores_do_not_depend_on_the_size_of_tasks(spark, awkward, one_sh
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", read_charges(spark, awkward).count() // 8)
     assert expected.num_rows
     assert_same_rows(misuse.tag_misuse_scores(spark, awkward), expected)
+
+
+def test_rolling_spend_over_a_ledger_that_needs_three_tasks(spark, one_shuffle_partition):
+    spend = subscription_rolling_spend(spark, ledger(spark, CHARGES))
+    assert sorted((row.subscription_id, row.day.day, *row[2:]) for row in spend.collect()) == [
+        (subscription, day, 1_800, 1_800 * day, 900 * day, 1 if day > 1 else None)
+        for subscription in range(100)
+        for day in range(1, 11)
+    ]
+    assert set(re.findall(r"hashpartitioning\(transaction_id#\w+, (\d+)\)", physical_plan(spend))) == {"3"}
