@@ -1,6 +1,7 @@
 """A longer ledger takes more tasks rather than larger ones, and gives the same results."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +63,17 @@ def test_rolling_spend_over_a_ledger_that_needs_three_tasks(spark, one_shuffle_p
         for day in range(1, 11)
     ]
     assert set(re.findall(r"hashpartitioning\(transaction_id#\w+, (\d+)\)", physical_plan(spend))) == {"3"}
+
+
+def test_no_task_holds_more_than_its_share_of_daily_totals(spark, one_shuffle_partition, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 2_000)
+    source = ledger(spark, 8_000, subscription="id DIV 1000 * 100 + id % 100")
+    spend = subscription_rolling_spend(spark, source)
+    rows = spend.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.subscription_id, row.day.day, *row[2:-1]) for row in rows) == [
+        (subscription, day, 2, 2 * day, day, 1 if day > 1 else None)
+        for subscription in range(800)
+        for day in range(1, 11)
+    ]
+    assert max(Counter(row.task for row in rows).values()) <= partitions.ROWS_PER_TASK
+    assert set(re.findall(r"hashpartitioning\([^)]+, (\d+)\)", physical_plan(spend))) == {"5"}

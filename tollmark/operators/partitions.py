@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame
 ROWS_PER_TASK = 400_000
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str], most_rows: int | None = None) -> DataFrame:
     """The same rows, such that a grouping or join on ``keys`` gives a task up to about ``ROWS_PER_TASK`` of them.
 
-    The rows are counted at once. If one task per core is enough for them, their partitioning is left to Spark.
+    The rows are counted at once, unless ``most_rows`` gives an upper bound on their number, which saves computing them
+    twice. If one task per core is enough for them, their partitioning is left to Spark.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = -(-rows.count() // ROWS_PER_TASK)
+    count = rows.count() if most_rows is None else most_rows
+    needed = -(-count // ROWS_PER_TASK)
     if needed <= min(configured, spark.sparkContext.defaultParallelism):
         return rows
     # The other side of a join takes on this number, and that side may be the larger one.

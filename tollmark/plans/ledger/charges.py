@@ -44,17 +44,20 @@ def transaction_sequence(spark: SparkSession, source: Source) -> DataFrame:
 def subscription_rolling_spend(spark: SparkSession, source: Source) -> DataFrame:
     """Each subscription's spend per day of use and over the 30 days up to it, for setting credit limits.
 
-    The windows run over daily totals, so a fleet is no larger in them than a daily commuter.
+    The windows run over daily totals, so a fleet is no larger in them than a daily commuter. There can be as many
+    totals as charges, so the ledger's length decides how many tasks add them up and sort them.
     """
+    ledger_rows = read_table(spark, source, "tag_transactions").count()
+    charges = read_charges(spark, source, is_attributable()).withColumn("day", day_of("posted_at"))
     daily = (
-        read_charges(spark, source, is_attributable())
-        .groupBy("subscription_id", day_of("posted_at").alias("day"))
+        spread(charges, ["subscription_id", "day"], ledger_rows)
+        .groupBy("subscription_id", "day")
         .agg(total_or_zero("amount").alias("day_amount"), F.count("*").alias("transactions"))
         .withColumn("day_number", F.unix_date("day"))
     )
     days = Window.partitionBy("subscription_id").orderBy("day_number")
     trailing = days.rangeBetween(-29, Window.currentRow)
-    return daily.select(
+    return spread(daily, ["subscription_id"], ledger_rows).select(
         "subscription_id",
         "day",
         "day_amount",
